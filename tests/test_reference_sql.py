@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tracksmith.plans import labelling, reports
+from tracksmith.plans import estimates, labelling, reports
 
 CASES = [
     ("classify_names", labelling.classify_names, labelling.CLASSIFY_NAMES_SQL),
@@ -29,6 +29,7 @@ CASES = [
     ("gender_year_pivot", reports.gender_year_pivot, reports.GENDER_YEAR_PIVOT_SQL),
     ("imputed_share_by_year", reports.imputed_share_by_year, reports.IMPUTED_SHARE_BY_YEAR_SQL),
     ("join_loss_by_year", reports.join_loss_by_year, reports.JOIN_LOSS_BY_YEAR_SQL),
+    ("sample_tracks_by_year", estimates.sample_tracks_by_year, estimates.SAMPLE_TRACKS_BY_YEAR_SQL),
 ]
 
 

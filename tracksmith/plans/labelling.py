@@ -66,7 +66,7 @@ runs AS (
   FROM labelled r, seeds s
 ),
 per_run AS (SELECT seed, gender, count(*) AS n FROM runs GROUP BY 1, 2),
-genders AS (SELECT DISTINCT gender FROM per_run UNION SELECT DISTINCT gender FROM labelled),
+genders AS (SELECT DISTINCT gender FROM per_run),
 grid AS (SELECT g.gender, s.s AS seed, coalesce(p.n, 0) AS n
          FROM genders g CROSS JOIN seeds s
          LEFT JOIN per_run p ON p.seed = s.s AND p.gender IS NOT DISTINCT FROM g.gender)
