@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tracksmith.plans import estimates, labelling, reports
+from tracksmith.plans import audits, estimates, labelling, reports
 
 CASES = [
     ("classify_names", labelling.classify_names, labelling.CLASSIFY_NAMES_SQL),
@@ -30,6 +30,26 @@ CASES = [
     ("imputed_share_by_year", reports.imputed_share_by_year, reports.IMPUTED_SHARE_BY_YEAR_SQL),
     ("join_loss_by_year", reports.join_loss_by_year, reports.JOIN_LOSS_BY_YEAR_SQL),
     ("sample_tracks_by_year", estimates.sample_tracks_by_year, estimates.SAMPLE_TRACKS_BY_YEAR_SQL),
+    ("catalog_profile", audits.catalog_profile, audits.CATALOG_PROFILE_SQL),
+    ("duplicate_artist_ids", audits.duplicate_artist_ids, audits.DUPLICATE_ARTIST_IDS_SQL),
+    ("canonical_artists", audits.canonical_artists, audits.CANONICAL_ARTISTS_SQL),
+    ("mbid_conflicts", audits.mbid_conflicts, audits.MBID_CONFLICTS_SQL),
+    ("conflicting_track_years", audits.conflicting_track_years, audits.CONFLICTING_TRACK_YEARS_SQL),
+    ("invalid_song_years", audits.invalid_song_years, audits.INVALID_SONG_YEARS_SQL),
+    ("orphan_year_tracks", audits.orphan_year_tracks, audits.ORPHAN_YEAR_TRACKS_SQL),
+    ("track_title_mismatch", audits.track_title_mismatch, audits.TRACK_TITLE_MISMATCH_SQL),
+    ("song_versions", audits.song_versions, audits.SONG_VERSIONS_SQL),
+    ("shared_artist_names", audits.shared_artist_names, audits.SHARED_ARTIST_NAMES_SQL),
+    ("artist_track_counts", audits.artist_track_counts, audits.ARTIST_TRACK_COUNTS_SQL),
+    ("name_variants", audits.name_variants, audits.NAME_VARIANTS_SQL),
+    ("similar_artist_names", audits.similar_artist_names, audits.SIMILAR_ARTIST_NAMES_SQL),
+    ("duplicate_songs_by_title", audits.duplicate_songs_by_title, audits.DUPLICATE_SONGS_BY_TITLE_SQL),
+    ("guest_credits", audits.guest_credits, audits.GUEST_CREDITS_SQL),
+    ("normalized_name_join_counts", audits.normalized_name_join_counts, audits.NORMALIZED_NAME_JOIN_COUNTS_SQL),
+    ("unmatched_track_names", audits.unmatched_track_names, audits.UNMATCHED_TRACK_NAMES_SQL),
+    ("lexicon_conflicts", audits.lexicon_conflicts, audits.LEXICON_CONFLICTS_SQL),
+    ("unknown_first_tokens", audits.unknown_first_tokens, audits.UNKNOWN_FIRST_TOKENS_SQL),
+    ("label_coverage", audits.label_coverage, audits.LABEL_COVERAGE_SQL),
 ]
 
 
