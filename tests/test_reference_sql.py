@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tracksmith.plans import audits, estimates, labelling, reports
+from tracksmith.plans import audits, estimates, labelling, lookups, reports
 
 CASES = [
     ("classify_names", labelling.classify_names, labelling.CLASSIFY_NAMES_SQL),
@@ -50,6 +50,14 @@ CASES = [
     ("lexicon_conflicts", audits.lexicon_conflicts, audits.LEXICON_CONFLICTS_SQL),
     ("unknown_first_tokens", audits.unknown_first_tokens, audits.UNKNOWN_FIRST_TOKENS_SQL),
     ("label_coverage", audits.label_coverage, audits.LABEL_COVERAGE_SQL),
+    ("search_first_hits", lookups.search_first_hits, lookups.SEARCH_FIRST_HITS_SQL),
+    ("entity_first_claims", lookups.entity_first_claims, lookups.ENTITY_FIRST_CLAIMS_SQL),
+    ("entity_redirects", lookups.entity_redirects, lookups.ENTITY_REDIRECTS_SQL),
+    ("lookup_health_daily", lookups.lookup_health_daily, lookups.LOOKUP_HEALTH_DAILY_SQL),
+    ("lookup_artist_entities", lookups.lookup_artist_entities, lookups.LOOKUP_ARTIST_ENTITIES_SQL),
+    ("label_artists_combined", lookups.label_artists_combined, lookups.LABEL_ARTISTS_COMBINED_SQL),
+    ("lookup_work_list", lookups.lookup_work_list, lookups.LOOKUP_WORK_LIST_SQL),
+    ("search_request_urls", lookups.search_request_urls, lookups.SEARCH_REQUEST_URLS_SQL),
 ]
 
 
