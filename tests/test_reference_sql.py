@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tracksmith.plans import audits, estimates, labelling, lookups, reports
+from tracksmith.plans import audits, catalog_jobs, deliveries, estimates, labelling, landing, lookups, reports
 
 CASES = [
     ("classify_names", labelling.classify_names, labelling.CLASSIFY_NAMES_SQL),
@@ -58,6 +58,18 @@ CASES = [
     ("label_artists_combined", lookups.label_artists_combined, lookups.LABEL_ARTISTS_COMBINED_SQL),
     ("lookup_work_list", lookups.lookup_work_list, lookups.LOOKUP_WORK_LIST_SQL),
     ("search_request_urls", lookups.search_request_urls, lookups.SEARCH_REQUEST_URLS_SQL),
+    ("ingest_catalog", catalog_jobs.ingest_catalog, catalog_jobs.INGEST_CATALOG_SQL),
+    ("enrich_artists", catalog_jobs.enrich_artists, catalog_jobs.ENRICH_ARTISTS_SQL),
+    ("build_reports", catalog_jobs.build_reports, catalog_jobs.BUILD_REPORTS_SQL),
+    ("refresh_song_reports", catalog_jobs.refresh_song_reports, catalog_jobs.REFRESH_SONG_REPORTS_SQL),
+    ("validate_delivery_lines", deliveries.validate_delivery_lines, deliveries.VALIDATE_DELIVERY_LINES_SQL),
+    ("merge_artist_delivery", deliveries.merge_artist_delivery, deliveries.MERGE_ARTIST_DELIVERY_SQL),
+    ("merge_track_delivery", deliveries.merge_track_delivery, deliveries.MERGE_TRACK_DELIVERY_SQL),
+    ("merge_year_delivery", deliveries.merge_year_delivery, deliveries.MERGE_YEAR_DELIVERY_SQL),
+    ("delivery_change_summary", deliveries.delivery_change_summary, deliveries.DELIVERY_CHANGE_SUMMARY_SQL),
+    ("late_delivery_lines", deliveries.late_delivery_lines, deliveries.LATE_DELIVERY_LINES_SQL),
+    ("plan_downloads", landing.plan_downloads, landing.PLAN_DOWNLOADS_SQL),
+    ("landing_audit", landing.landing_audit, landing.LANDING_AUDIT_SQL),
 ]
 
 

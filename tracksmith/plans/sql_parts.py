@@ -24,9 +24,11 @@ TOKEN_EXPR = """CASE WHEN {name} IS NULL OR trim({name}) = '' THEN NULL
 DRAW_EXPR = "CAST(('0x' || substr(md5('{seed}:' || {key}), 1, 8)) AS BIGINT) / 4294967296.0"
 
 # Artist rows with raw label, draw, normalized gender and imputation flag (seed 42).
-LABELLED_ARTISTS_CTE = LEXICON_CTE + """,
+def labelled_artists_cte(source: str = "unique_artists") -> str:
+    """CTEs ``lex, tok, raw, labelled`` over the artist rows of ``source``."""
+    return LEXICON_CTE + """,
 tok AS (
-  SELECT a.*, """ + TOKEN_EXPR.format(name="a.artistname") + """ AS token FROM unique_artists a
+  SELECT a.*, """ + TOKEN_EXPR.format(name="a.artistname") + """ AS token FROM """ + source + """ a
 ),
 raw AS (
   SELECT t.*, CASE WHEN t.token IS NULL THEN 'unknown' ELSE coalesce(l.label, 'unknown') END AS raw_label
@@ -44,6 +46,29 @@ labelled AS (
   FROM raw
 )"""
 
+
+LABELLED_ARTISTS_CTE = labelled_artists_cte("unique_artists")
+
+# Delivered lines split by the catalogue rule: one trailing CR removed, cut at '<SEP>'.
+SPLIT_LINES_CTE = """
+split AS (
+  SELECT line_id, file_name, received_at,
+         string_split(CASE WHEN suffix(value, chr(13)) THEN substr(value, 1, length(value) - 1) ELSE value END,
+                      '<SEP>') AS parts
+  FROM delivery_lines
+)"""
+
+# The three published reports over ``labelled`` artists and a dated-track relation.
+REPORTS_SELECT = """
+SELECT 'gender_count' AS report, gender, CAST(NULL AS VARCHAR) AS songyear, count(*) AS count
+FROM labelled GROUP BY gender
+UNION ALL
+SELECT 'gender_yearly', l.gender, t.songyear, count(*)
+FROM labelled l JOIN {dated} t ON l.artistname = t.artistname GROUP BY l.gender, t.songyear
+UNION ALL
+SELECT 'yearly_track_count_sorted', NULL, songyear, count(*) FROM {dated} GROUP BY songyear
+"""
+
 # Normal form of a name (trim, lower-case, NFC).
 NORM_EXPR = "nfc_normalize(" + ULOWER.format(x="trim({x})") + ")"
 

@@ -17,6 +17,7 @@ local-mode session without that setting falls back to a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -196,3 +197,19 @@ def content_fingerprint(df: DataFrame, *cols: str) -> str:
         F.coalesce(F.bit_xor(F.xxhash64(*columns)), F.lit(0)).alias("h"),
     ).first()
     return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+def input_fingerprint(*dfs: DataFrame) -> str:
+    """Fingerprint of the files behind file-based DataFrames (paths, sizes, times).
+
+    Reads only file metadata, so it is cheap at any scale; a changed input
+    gives a new fingerprint and therefore a fresh output location.
+    """
+    parts = []
+    for df in dfs:
+        spark = df.sparkSession
+        for f in sorted(df.inputFiles()):
+            fs, jpath = _fs(spark, f)
+            st = fs.getFileStatus(jpath)
+            parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
