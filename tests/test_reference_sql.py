@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tracksmith.plans import audits, catalog_jobs, deliveries, estimates, labelling, landing, lookups, reports
+from tracksmith.plans import audits, catalog_jobs, deliveries, estimates, labelling, landing, lookups, models, reports, streams
 
 CASES = [
     ("classify_names", labelling.classify_names, labelling.CLASSIFY_NAMES_SQL),
@@ -70,6 +70,13 @@ CASES = [
     ("late_delivery_lines", deliveries.late_delivery_lines, deliveries.LATE_DELIVERY_LINES_SQL),
     ("plan_downloads", landing.plan_downloads, landing.PLAN_DOWNLOADS_SQL),
     ("landing_audit", landing.landing_audit, landing.LANDING_AUDIT_SQL),
+    ("stream_ingest_deliveries", streams.stream_ingest_deliveries, streams.STREAM_INGEST_DELIVERIES_SQL),
+    ("stream_yearly_track_count", streams.stream_yearly_track_count, streams.STREAM_YEARLY_TRACK_COUNT_SQL),
+    ("stream_gender_yearly_count", streams.stream_gender_yearly_count, streams.STREAM_GENDER_YEARLY_COUNT_SQL),
+    ("stream_delivery_dedupe", streams.stream_delivery_dedupe, streams.STREAM_DELIVERY_DEDUPE_SQL),
+    ("stream_hourly_arrivals", streams.stream_hourly_arrivals, streams.STREAM_HOURLY_ARRIVALS_SQL),
+    ("stream_latest_lookup_status", streams.stream_latest_lookup_status, streams.STREAM_LATEST_LOOKUP_STATUS_SQL),
+    ("artist_identity_clusters", models.artist_identity_clusters, models.ARTIST_IDENTITY_CLUSTERS_SQL),
 ]
 
 

@@ -1,0 +1,63 @@
+"""An exactly-once changelog sink for streaming aggregations.
+
+Aggregations run in ``update`` mode: each micro-batch emits the new value of
+every key it changed. :func:`changelog_sink` appends those rows, tagged with
+the batch id, as one committed folder per batch. A batch that is replayed
+after a restart finds its committed folder and writes nothing; a partial
+folder from a crash lacks its commit marker and is ignored, and the replay
+writes a fresh one. :func:`current_view` reads the committed batches and keeps
+the newest row per key, which is the aggregation's current result.
+
+State lives in the query's checkpoint (offsets, state store), so a restarted
+query resumes where it stopped and counts every input row once.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tracksmith.sinks.storage import child_dirs, is_complete
+
+_BATCH = re.compile(r"^batch=(\d{12})-[0-9a-f]+$")
+
+
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    found: dict[int, str] = {}
+    for name in child_dirs(spark, root):
+        m = _BATCH.match(name)
+        if m and is_complete(spark, f"{root}/{name}"):
+            found.setdefault(int(m.group(1)), f"{root}/{name}")
+    return found
+
+
+def changelog_sink(root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's rows under ``root``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in _committed(spark, root):
+            return
+        path = f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex}"
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
+
+    return write
+
+
+def committed_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All committed changelog rows (with ``batch_id``); empty when none."""
+    paths = list(_committed(spark, root).values())
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch_id long")
+    return spark.read.parquet(*paths)
+
+
+def current_view(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
+    """The newest committed row per key: the aggregation's current result."""
+    rows = committed_rows(spark, root, schema)
+    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
