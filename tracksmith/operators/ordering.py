@@ -22,7 +22,7 @@ def _bucketize(df: DataFrame, order: str, buckets: int) -> DataFrame:
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
     with_double = df.withColumn("__order_d", F.col(order).cast("double"))
     b = Bucketizer(splits=splits, inputCol="__order_d", outputCol="__bucket", handleInvalid="keep")
-    return b.transform(with_double).drop("__order_d")
+    return b.transform(with_double).drop("__order_d").withColumn("__bucket", F.col("__bucket").cast("int"))
 
 
 def max_before(df: DataFrame, order: str, value: str, out: str = "lead", buckets: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ trip through :func:`read_csv_export`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracksmith.sinks.storage import publish_version, read_latest
 
@@ -41,9 +42,16 @@ def export_csv(df: DataFrame, root: str, name: str, tag: str | None = None) -> s
     )
 
 
+# Quoted empty fields are read as this marker first: Spark would otherwise turn
+# them into NULL, since it compares every parsed value with ``nullValue``.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (
-        spark.read.schema(schema)
-        .options(**{**CSV_OPTIONS, "emptyValue": ""})
-        .csv(path)
-    )
+    """Read an exported report back with ``''`` and NULL kept apart."""
+    raw = spark.read.schema(schema).options(**{**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in raw.schema.fields
+    ])
