@@ -66,12 +66,14 @@ def resolve_path(doc: Column, steps: list) -> Column:
     return F.struct(value.alias("value"), status.alias("status"))
 
 
-def first_claim(body: Column, entity_id: Column, prop: str = "P21") -> Column:
+def first_claim(body: Column, entity_id: Column, prop: str = "P21", parsed: bool = False) -> Column:
     """Struct(value_id, status, claims) for the first claim of ``prop`` of ``entity_id``.
 
     ``claims`` is the length of the property's claim list when it is an array.
+    ``body`` is JSON text, or an already parsed variant when ``parsed`` is true
+    (parse once into a column when several expressions read one document).
     """
-    doc = F.try_parse_json(body)
+    doc = body if parsed else F.try_parse_json(body)
     steps = ["entities", entity_id] + [prop if s == "{prop}" else s for s in CLAIM_TAIL]
     resolved = resolve_path(doc, steps)
     claims_path = F.concat(
@@ -85,14 +87,15 @@ def first_claim(body: Column, entity_id: Column, prop: str = "P21") -> Column:
     )
 
 
-def first_search_hit(body: Column) -> Column:
+def first_search_hit(body: Column, parsed: bool = False) -> Column:
     """Struct(hits, first_id, status) for a search response body.
 
     ``hits`` is the length of the top-level ``search`` array (NULL when the body
     is not JSON or has no such array); ``first_id`` is the string ``id`` of its
     first element; status is ``ok``, ``empty`` (an empty array) or ``failed``.
+    ``body`` may be an already parsed variant (``parsed=True``).
     """
-    doc = F.try_parse_json(body)
+    doc = body if parsed else F.try_parse_json(body)
     hits = F.size(F.try_variant_get(doc, "$.search", "array<variant>"))
     first = F.try_variant_get(doc, "$.search[0].id", "variant")
     first_id = F.when(_is_string(first), F.try_variant_get(first, "$", "string"))

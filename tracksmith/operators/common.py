@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None
+) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
 
-    Counting runs one job over the (expected small) side. Beyond the bound the
-    side is returned as is and Spark plans a shuffle join, which AQE may still
-    turn into a broadcast from the measured shuffle size.
+    ``bound_by`` is an input whose row count bounds ``df``'s (for example the
+    raw table ``df`` aggregates); counting it is a plain scan, so the check
+    does not run ``df``'s own work twice. Beyond the bound the side is returned
+    as is and Spark plans a shuffle join, which AQE may still turn into a
+    broadcast from the measured shuffle size.
     """
-    limited = df.limit(max_rows + 1).count()
+    probe = df if bound_by is None else bound_by
+    limited = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if limited <= max_rows else df
 
 

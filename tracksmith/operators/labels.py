@@ -41,7 +41,7 @@ def classify(df: DataFrame, lexicon: DataFrame, name: str = "artistname", out: s
     broadcast after its size is checked, so classification adds no shuffle.
     Row count and order of columns of ``df`` are kept.
     """
-    lex = broadcast_if_small(lexicon_table(lexicon).withColumnRenamed("label", "__label"))
+    lex = broadcast_if_small(lexicon_table(lexicon).withColumnRenamed("label", "__label"), bound_by=lexicon)
     with_token = df.withColumn("token", first_token(F.col(name)))
     joined = with_token.join(lex, "token", "left")
     return joined.select(

@@ -37,20 +37,24 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]
     return agg.select(key, *[F.col(f"__best.{c}").alias(c) for c in dict.fromkeys(order + payload)], "attempts")
 
 
+def _expand(df: DataFrame, packed: F.Column, fields: list[str]) -> DataFrame:
+    """Compute a struct once in its own projection, then read its fields.
+
+    Catalyst keeps a non-trivial expression that is referenced several times
+    in its own projection, so each document is parsed and navigated once.
+    """
+    with_struct = df.withColumn("__packed", packed)
+    return with_struct.select(*df.columns, *[F.col(f"__packed.{f}").alias(f) for f in fields])
+
+
 def parse_search_responses(responses: DataFrame) -> DataFrame:
     """Every logged response with ``hits``, ``first_id`` and ``status``."""
-    hit = first_search_hit(F.col("body"))
-    return responses.select(
-        "*", hit["hits"].alias("hits"), hit["first_id"].alias("first_id"), hit["status"].alias("status")
-    )
+    return _expand(responses, first_search_hit(F.col("body")), ["hits", "first_id", "status"])
 
 
 def entity_claims(docs: DataFrame, prop: str = "P21") -> DataFrame:
     """Every entity document with the first claim's ``value_id``, ``status`` and ``claims``."""
-    claim = first_claim(F.col("body"), F.col("entity_id"), prop)
-    return docs.select(
-        "*", claim["value_id"].alias("value_id"), claim["status"].alias("status"), claim["claims"].alias("claims")
-    )
+    return _expand(docs, first_claim(F.col("body"), F.col("entity_id"), prop), ["value_id", "status", "claims"])
 
 
 def redirects(docs: DataFrame) -> DataFrame:
@@ -97,10 +101,11 @@ def resolve_names(
         names.join(latest_resp, name, "left")
         .join(latest_doc, "entity_id", "left")
     )
-    claim = first_claim(F.col("doc"), F.col("entity_id"), prop)
-    status = F.when(F.col("doc").isNull(), F.lit("failed")).otherwise(claim["status"])
-    value_id = F.when(status == "ok", claim["value_id"])
-    with_claim = resolved.select(name, "entity_id", value_id.alias("value_id"), status.alias("status"))
+    claimed = _expand(resolved, first_claim(F.col("doc"), F.col("entity_id"), prop), ["value_id", "status"])
+    status = F.when(F.col("doc").isNull(), F.lit("failed")).otherwise(F.col("status"))
+    with_claim = claimed.select(
+        name, "entity_id", F.when(status == "ok", F.col("value_id")).alias("value_id"), status.alias("status")
+    )
     vl = broadcast_if_small(value_labels.select(F.col("value_id").alias("__vid"), F.col("label").alias("__label")))
     labelled = with_claim.join(vl, with_claim["value_id"] == vl["__vid"], "left")
     ok = F.col("status") == "ok"

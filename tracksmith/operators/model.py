@@ -58,6 +58,9 @@ def train_and_predict(
     examples = name_features(
         labelled_names.where(F.col("label").isin(MALE, FEMALE)).select(name, "label").distinct()
     ).withColumn("y", F.when(F.col("label") == FEMALE, 1.0).otherwise(0.0)).withColumn("held", held_out(F.col(name)))
+    # Fitting, the baseline and the metrics all read the examples: store them
+    # once in the checkpoint folder instead of resolving the lookups each time.
+    examples = examples.checkpoint()
     tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
     train = tf.transform(examples.where(~F.col("held")))
     test = tf.transform(examples.where(F.col("held")))

@@ -28,13 +28,10 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """
     stacked = None
     for name, df in tables.items():
-        cols = df.columns
-        long = df.select(
-            F.lit(name).alias("table_name"),
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-            ).alias("cell"),
-        ).select("table_name", "cell.column_name", "cell.value")
+        cells = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+        long = cells.unpivot([], cells.columns, "column_name", "value").select(
+            F.lit(name).alias("table_name"), "column_name", "value"
+        )
         stacked = long if stacked is None else stacked.unionByName(long)
     per_value = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
