@@ -56,7 +56,8 @@ def change_status(delivered: DataFrame, stored: DataFrame, table: str) -> DataFr
     """For each delivered key: ``new``, ``unchanged`` (some stored row equal) or ``changed``."""
     cols = CATALOG_LAYOUTS[table]
     key = key_of(table)
-    s = stored.select(*[F.col(c).alias(f"__s_{c}") for c in cols])
+    # Distinct stored rows: repeats of one row add nothing to the comparison.
+    s = stored.select(*[F.col(c).alias(f"__s_{c}") for c in cols]).distinct()
     joined = delivered.join(s, delivered[key] == s[f"__s_{key}"], "left")
     same = None
     for c in cols:

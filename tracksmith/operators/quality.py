@@ -121,7 +121,8 @@ def invalid_years(dated: DataFrame, low: int = 1900, high: int = 2099) -> DataFr
 
 def orphans(dated: DataFrame, tracks: DataFrame) -> DataFrame:
     """Dated rows whose track id is on no stored track row (NULL ids included)."""
-    ids = tracks.select(F.col("trackid").alias("__id")).where(F.col("__id").isNotNull())
+    # Distinct ids: a track id repeated on many stored rows is one build-side row.
+    ids = tracks.select(F.col("trackid").alias("__id")).where(F.col("__id").isNotNull()).distinct()
     return dated.join(ids, dated["uniqueID"] == ids["__id"], "left_anti")
 
 

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracksmith.operators.quality import trim_ws
@@ -33,9 +33,10 @@ def manifest_urls(manifest: DataFrame) -> DataFrame:
 def plan_downloads(manifest: DataFrame, landed: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     """Per URL: ``invalid`` (no basename), ``conflict`` (basename shared), ``skipped`` or ``download``."""
     urls = manifest_urls(manifest)
-    shared = F.count(F.lit(1)).over(Window.partitionBy("basename"))
+    # URLs per basename as an aggregate (combines map-side even for a hot basename).
+    shared = urls.groupBy("basename").agg(F.count(F.lit(1)).alias("__n"))
     present = landed.where(F.col("length") > 0).select(F.col("path").alias("__path")).distinct()
-    with_path = urls.withColumn("__n", shared).withColumn("__want", F.concat(F.lit(prefix), F.col("basename")))
+    with_path = urls.join(shared, "basename").withColumn("__want", F.concat(F.lit(prefix), F.col("basename")))
     joined = with_path.join(present, F.col("__want") == F.col("__path"), "left")
     status = (
         F.when(F.col("basename") == "", "invalid")
