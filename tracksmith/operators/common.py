@@ -30,3 +30,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     r = right.withColumnRenamed(key, "__rkey")
     joined = left.join(r, left[key].eqNullSafe(r["__rkey"]), how)
     return joined.drop("__rkey")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy per-row work, when needed.
+
+    A table stored as a few large row groups is read by a few tasks. When the
+    input has fewer partitions than the cluster's default parallelism, rows
+    are hash-partitioned on ``keys`` (all columns by default) so JSON parsing
+    uses every core; hashing needs no sort and is deterministic on retry. A
+    large input, already split finer, is left untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(k) for k in (keys or df.columns)])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tracksmith.functions.json_paths import first_claim, first_search_hit
 from tracksmith.functions.urls import DEFAULT_DOCS_PREFIX, DEFAULT_SEARCH_API, entity_doc_url, search_url
-from tracksmith.operators.common import broadcast_if_small, null_safe_join
+from tracksmith.operators.common import broadcast_if_small, null_safe_join, spread
 from tracksmith.operators.quality import trim_ws
 
 
@@ -49,12 +49,12 @@ def _expand(df: DataFrame, packed: F.Column, fields: list[str]) -> DataFrame:
 
 def parse_search_responses(responses: DataFrame) -> DataFrame:
     """Every logged response with ``hits``, ``first_id`` and ``status``."""
-    return _expand(responses, first_search_hit(F.col("body")), ["hits", "first_id", "status"])
+    return _expand(spread(responses, "artistname", "fetched_at"), first_search_hit(F.col("body")), ["hits", "first_id", "status"])
 
 
 def entity_claims(docs: DataFrame, prop: str = "P21") -> DataFrame:
     """Every entity document with the first claim's ``value_id``, ``status`` and ``claims``."""
-    return _expand(docs, first_claim(F.col("body"), F.col("entity_id"), prop), ["value_id", "status", "claims"])
+    return _expand(spread(docs, "entity_id", "fetched_at"), first_claim(F.col("body"), F.col("entity_id"), prop), ["value_id", "status", "claims"])
 
 
 def redirects(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracksmith.operators.common import spread
+
 WHITESPACE_EDGE = r"^\s|\s$"
 
 
@@ -28,7 +30,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """
     stacked = None
     for name, df in tables.items():
-        cells = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+        cells = spread(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]))
         long = cells.unpivot([], cells.columns, "column_name", "value").select(
             F.lit(name).alias("table_name"), "column_name", "value"
         )
