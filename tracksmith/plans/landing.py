@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracksmith.sinks.storage import input_fingerprint, shared_dir, workspace, write_once
+from tracksmith.sinks.storage import input_fingerprint, workspace, write_once
 from tracksmith.sources import landing
 from tracksmith.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def fetch_manifest(spark: SparkSession, root: str, dest: str | None = None, fetc
     manifest = read_table(spark, root, "file_manifest")
     landed = read_table(spark, root, "landed_files")
     run = workspace(spark, "fetch_manifest", input_fingerprint(manifest, landed))
-    target = dest or _local_path(f"{shared_dir(spark)}/tracksmith/landing")
+    target = dest or _local_path(workspace(spark, "landing"))
     return write_once(landing.fetch_manifest(manifest, landed, target, fetch, partitions=16), f"{run}/status")
 
 

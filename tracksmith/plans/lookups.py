@@ -240,11 +240,11 @@ def batch_lookup(spark: SparkSession, root: str, fetch=lookups.default_fetch, pa
     Both fetch rounds are stored once under the shared folder (keyed by a
     fingerprint of the names), so retries and reruns never refetch.
     """
-    from tracksmith.sinks.storage import content_fingerprint
+    from tracksmith.sinks.storage import input_fingerprint
 
     artists = read_table(spark, root, "unique_artists")
     names = artists.select("artistname").where(F.col("artistname").isNotNull()).distinct()
-    run = workspace(spark, "batch_lookup", content_fingerprint(names))
+    run = workspace(spark, "batch_lookup", input_fingerprint(artists))
     searches = write_once(
         lookups.batch_lookup(names, "artistname", search_url(F.col("artistname")), fetch, partitions),
         f"{run}/search_responses",

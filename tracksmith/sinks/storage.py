@@ -48,9 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+# Version of the stored layouts (tables, stream state, report rows). Raise it
+# when a job's output columns or streaming plan change, so new runs never
+# resume from state or reuse write-once output of an older layout.
+LAYOUT_VERSION = 1
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder for this library's stored outputs."""
-    return "/".join([shared_dir(spark), "tracksmith", *parts])
+    return "/".join([shared_dir(spark), "tracksmith", f"v{LAYOUT_VERSION}", *parts])
 
 
 def _fs(spark: SparkSession, path: str):
