@@ -86,9 +86,11 @@ def gender_year_stream(
     dated = lines.where(F.col("file_name") == "tracks_per_year.txt").select(
         F.get(pieces, 0).alias("songyear"), F.get(pieces, 2).alias("artistname")
     ).where(F.col("artistname").isNotNull())
+    # Stored once in the checkpoint folder: every micro-batch joins the stored
+    # counts instead of relabelling the artist table.
     per_name = labelled.where(F.col("artistname").isNotNull()).groupBy("artistname", "gender").agg(
         F.count(F.lit(1)).alias("n")
-    )
+    ).checkpoint()
     pairs = dated.join(per_name, "artistname")
     agg = pairs.groupBy("gender", "songyear").agg(F.sum("n").alias("count"))
     return _update(agg, out_root, checkpoint, once)
