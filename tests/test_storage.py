@@ -74,3 +74,14 @@ def test_csv_export_round_trip_keeps_spaces_empties_and_nulls(spark, scratch_dir
         assert f.readline().strip() == "name,count"
     back = read_csv_export(spark, path, "name string, count long").orderBy("count").collect()
     assert [(r.name, r["count"]) for r in back] == rows
+
+
+def test_suggested_settings_scale_with_input(spark):
+    from tracksmith.plans.tuning import input_bytes, suggested_settings
+    from tests.conftest import data_dir
+    from tracksmith.sources.tables import read_table
+
+    n = input_bytes(read_table(spark, data_dir("sf0.001"), "unique_tracks"))
+    assert n > 0
+    assert suggested_settings(n)["spark.sql.shuffle.partitions"] == "200"
+    assert suggested_settings(100 * 1024**4)["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (256 * 1024**2))
