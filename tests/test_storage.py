@@ -84,4 +84,5 @@ def test_suggested_settings_scale_with_input(spark):
     n = input_bytes(read_table(spark, data_dir("sf0.001"), "unique_tracks"))
     assert n > 0
     assert suggested_settings(n)["spark.sql.shuffle.partitions"] == "200"
-    assert suggested_settings(100 * 1024**4)["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (256 * 1024**2))
+    assert suggested_settings(10 * 1024**4)["spark.sql.shuffle.partitions"] == str(10 * 1024**4 // (2048 * 1024**2))
+    assert suggested_settings(100 * 1024**4)["spark.sql.shuffle.partitions"] == "50000"

@@ -1,8 +1,10 @@
 """Session settings sized from the input, for runs far larger than a laptop's.
 
-Shuffle partitions are set so that each reduce task receives about
-``target_partition_bytes`` of input-equivalent data; AQE then coalesces small
-partitions and splits skewed ones at run time. File splits stay near the
+Shuffle partitions are set so that each reduce task covers about
+``target_partition_bytes`` of input (shuffled data is usually much smaller,
+after map-side aggregation), capped so that map tasks times reduce partitions
+stays manageable; AQE then coalesces small partitions and splits skewed ones
+at run time. File splits stay near the
 default 128 MiB so scan tasks fit in executor memory. Only SQL settings that
 may change at run time are touched; apply them before building a job.
 """
@@ -29,9 +31,13 @@ def input_bytes(*dfs: DataFrame) -> int:
     return total
 
 
-def suggested_settings(total_input_bytes: int, target_partition_bytes: int = 256 * MIB) -> dict[str, str]:
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def suggested_settings(total_input_bytes: int, target_partition_bytes: int = 2048 * MIB) -> dict[str, str]:
     """SQL settings for an input of ``total_input_bytes``."""
-    partitions = max(200, math.ceil(total_input_bytes / target_partition_bytes))
+    wanted = math.ceil(total_input_bytes / target_partition_bytes)
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, wanted))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
