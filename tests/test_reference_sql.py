@@ -77,6 +77,7 @@ CASES = [
     ("stream_hourly_arrivals", streams.stream_hourly_arrivals, streams.STREAM_HOURLY_ARRIVALS_SQL),
     ("stream_latest_lookup_status", streams.stream_latest_lookup_status, streams.STREAM_LATEST_LOOKUP_STATUS_SQL),
     ("artist_identity_clusters", models.artist_identity_clusters, models.ARTIST_IDENTITY_CLUSTERS_SQL),
+    ("label_agreement", lookups.label_agreement, lookups.LABEL_AGREEMENT_SQL),
 ]
 
 

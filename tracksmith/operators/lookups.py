@@ -253,3 +253,22 @@ def enrich_with_udf(
 
     mapping = df.select(column).distinct().withColumn(out, apply(F.col(column)))
     return null_safe_join(df, mapping, column, "left")
+
+
+def label_agreement(lexicon_labelled: DataFrame, resolved: DataFrame, artist_rows: DataFrame) -> DataFrame:
+    """Cross-tabulate lexicon classes against mapped lookup labels.
+
+    One row per (lexicon label, lookup label) over names with a mapped lookup
+    label: distinct names and the artist rows holding them. Shows how often
+    the first-name lexicon agrees with what entity lookups say.
+    """
+    lookup = resolved.where(F.col("mapped")).select("artistname", F.col("label").alias("lookup_label"))
+    rows = artist_rows.where(F.col("artistname").isNotNull()).groupBy("artistname").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    both = lexicon_labelled.select("artistname", F.col("label").alias("lexicon_label")).join(
+        lookup, "artistname"
+    ).join(rows, "artistname")
+    return both.groupBy("lexicon_label", "lookup_label").agg(
+        F.count(F.lit(1)).alias("names"), F.sum("rows").alias("artist_rows")
+    )

@@ -169,6 +169,26 @@ LEFT JOIN lexl x ON x.artistname IS NOT DISTINCT FROM a.artistname
 """
 
 
+def label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How the lexicon's class of a name compares with its mapped lookup label."""
+    artists = read_table(spark, root, "unique_artists")
+    lexicon = read_table(spark, root, "name_lexicon")
+    lex = labels.classify_names(artists, lexicon).select("artistname", "label")
+    return lookups.label_agreement(lex, _resolved(spark, root), artists)
+
+
+LABEL_AGREEMENT_SQL = "WITH " + RESOLVED_CTE + ", " + LEXICON_CTE + """,
+lexn AS (SELECT artistname, """ + TOKEN_EXPR.format(name="artistname") + """ AS token
+         FROM (SELECT DISTINCT artistname FROM unique_artists WHERE artistname IS NOT NULL)),
+lexl AS (SELECT n.artistname, CASE WHEN n.token IS NULL THEN 'unknown' ELSE coalesce(l.label, 'unknown') END AS label
+         FROM lexn n LEFT JOIN lex l ON n.token = l.token),
+rows AS (SELECT artistname, count(*) AS rows FROM unique_artists WHERE artistname IS NOT NULL GROUP BY 1)
+SELECT x.label AS lexicon_label, r.label AS lookup_label, count(*) AS names, CAST(sum(w.rows) AS BIGINT) AS artist_rows
+FROM lexl x JOIN resolved r ON r.artistname = x.artistname AND r.mapped JOIN rows w ON w.artistname = x.artistname
+GROUP BY 1, 2
+"""
+
+
 def lookup_work_list(spark: SparkSession, root: str) -> DataFrame:
     """Distinct names still lacking a usable search response."""
     return lookups.work_list(read_table(spark, root, "unique_artists"), read_table(spark, root, "search_responses"))
