@@ -15,7 +15,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracksmith.sinks.storage import _fs
+from tracksmith.sinks.storage import file_system
 
 MIB = 1 << 20
 
@@ -26,7 +26,7 @@ def input_bytes(*dfs: DataFrame) -> int:
     for df in dfs:
         spark = df.sparkSession
         for f in df.inputFiles():
-            fs, jpath = _fs(spark, f)
+            fs, jpath = file_system(spark, f)
             total += fs.getFileStatus(jpath).getLen()
     return total
 

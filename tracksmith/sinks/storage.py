@@ -59,13 +59,14 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tracksmith", f"v{LAYOUT_VERSION}", *parts])
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (any supported scheme)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -75,7 +76,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
@@ -83,7 +84,7 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers and run notes), replacing none."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     out = fs.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -215,7 +216,7 @@ def input_fingerprint(*dfs: DataFrame) -> str:
     for df in dfs:
         spark = df.sparkSession
         for f in sorted(df.inputFiles()):
-            fs, jpath = _fs(spark, f)
+            fs, jpath = file_system(spark, f)
             st = fs.getFileStatus(jpath)
             parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]

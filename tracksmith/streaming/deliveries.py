@@ -23,14 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracksmith.functions.json_paths import first_search_hit
 from tracksmith.functions.text import split_pieces, strip_one_cr
+from tracksmith.sinks.storage import file_system
 from tracksmith.sources.tables import CATALOG_LAYOUTS
 from tracksmith.streaming.changelog import changelog_sink
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files under ``path`` (a folder, or one file)."""
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, fs_path = file_system(spark, path)
     if fs.exists(fs_path) and fs.getFileStatus(fs_path).isFile():
         # A single file is read through a one-file glob (a file cannot be a stream base path).
         path = f"{path[:-1]}[{path[-1]}]"
