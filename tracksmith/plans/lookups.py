@@ -96,7 +96,7 @@ LOOKUP_HEALTH_DAILY_SQL = """
 WITH p AS (SELECT artistname, fetched_at, http_status, """ + _J + """ AS j FROM search_responses),
 h AS (SELECT *, CASE WHEN json_type(j, '$.search') = 'ARRAY' THEN json_array_length(j, '$.search') END AS hits,
              json_type(j, '$.search[0].id') = 'VARCHAR' AS has_id FROM p)
-SELECT CAST(fetched_at AS DATE) AS day,
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day,
        CASE WHEN coalesce(has_id, false) THEN 'ok' WHEN hits = 0 THEN 'empty' ELSE 'failed' END AS status,
        http_status, count(*) AS responses, count(DISTINCT artistname) AS names
 FROM h GROUP BY 1, 2, 3
