@@ -41,7 +41,19 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     uses every core; hashing needs no sort and is deterministic on retry. A
     large input, already split finer, is left untouched.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = default_parallelism(df.sparkSession)
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as is
+        return df
+    if target is None or current >= target:
         return df
     return df.repartition(target, *[F.col(k) for k in (keys or df.columns)])
+
+
+def default_parallelism(spark) -> int | None:
+    """The cluster's default parallelism, or None when the session does not expose it."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions have no local SparkContext
+        return None

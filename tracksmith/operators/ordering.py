@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracksmith.operators.common import default_parallelism
+
 MAX_BUCKETS = 4096
 
 
@@ -31,8 +33,7 @@ def max_before(df: DataFrame, order: str, value: str, out: str = "lead", buckets
     ``order`` must be unique (ties would see each other's values in one
     bucket but not across a bucket boundary).
     """
-    spark = df.sparkSession
-    n = buckets or min(MAX_BUCKETS, max(1, spark.sparkContext.defaultParallelism * 4))
+    n = buckets or min(MAX_BUCKETS, max(1, (default_parallelism(df.sparkSession) or 64) * 4))
     bucketed = _bucketize(df, order, n)
     per_bucket = bucketed.groupBy("__bucket").agg(F.max(value).alias("__bmax"))
     # One row per bucket: the scan over buckets is bounded by the bucket count.
