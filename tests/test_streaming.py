@@ -31,15 +31,14 @@ def test_ingest_stream_survives_restart_without_duplicates(spark, scratch_dir):
     out, cps = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "cp")
     _deliver(arrivals[0], src, 0)
     stream = streams.file_stream(spark, src, max_files_per_trigger=1)
-    for q in streams.ingest_stream(stream, out, cps):
-        q.awaitTermination()
+    streams.ingest_stream(stream, out, cps).awaitTermination()
     _deliver(arrivals[1], src, 1)
     _deliver(arrivals[2], src, 2)
     for _ in range(2):  # a second restart with nothing new must add nothing
         stream = streams.file_stream(spark, src, max_files_per_trigger=1)
-        for q in streams.ingest_stream(stream, out, cps):
-            q.awaitTermination()
-    stored = spark.read.parquet(os.path.join(out, "unique_tracks")).select("line_id")
+        streams.ingest_stream(stream, out, cps).awaitTermination()
+    stored = streams.ingested_table(spark, out, "unique_tracks").select("line_id")
+    assert streams.ingested_rows(spark, out).count() == lines.count()
     want = lines.where("file_name = 'unique_tracks.txt'").count()
     assert stored.count() == want
     assert stored.distinct().count() == want

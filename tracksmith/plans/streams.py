@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracksmith.operators import labels
-from tracksmith.plans.catalog_jobs import as_fields
 from tracksmith.plans.sql_parts import SPLIT_LINES_CTE, labelled_artists_cte
 from tracksmith.sinks.storage import input_fingerprint, workspace
-from tracksmith.sources.tables import CATALOG_LAYOUTS, read_table, table_path
+from tracksmith.sources.tables import read_table, table_path
 from tracksmith.streaming import deliveries as streams
 from tracksmith.streaming.changelog import current_view
 
@@ -31,9 +30,8 @@ def stream_ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Delivered lines appended to the three stored tables by a restartable stream."""
     stream, batch = _lines(spark, root)
     base = _base(spark, "ingest", batch)
-    for q in streams.ingest_stream(stream, f"{base}/tables", f"{base}/checkpoints"):
-        q.awaitTermination()
-    return as_fields({t: spark.read.parquet(f"{base}/tables/{t}") for t in CATALOG_LAYOUTS})
+    streams.ingest_stream(stream, f"{base}/tables", f"{base}/checkpoint").awaitTermination()
+    return streams.ingested_rows(spark, f"{base}/tables")
 
 
 def stream_yearly_track_count(spark: SparkSession, root: str) -> DataFrame:

@@ -4,8 +4,8 @@ Sources are file streams over a folder of Parquet files (new files are new
 arrivals). Every job keeps its progress in a checkpoint folder, so stopping
 and restarting resumes after the last committed micro-batch:
 
-* :func:`ingest_stream` appends split lines to three Parquet file sinks,
-  whose commit log makes each line land exactly once;
+* :func:`ingest_stream` appends split lines to one Parquet file sink
+  partitioned by table, whose commit log makes each line land exactly once;
 * the aggregations (:func:`yearly_count_stream`, :func:`gender_year_stream`,
   :func:`dedupe_stream`, :func:`hourly_stream`, :func:`latest_status_stream`)
   run in update mode into a changelog (:mod:`tracksmith.streaming.changelog`).
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracksmith.functions.json_paths import first_search_hit
 from tracksmith.functions.text import split_pieces, strip_one_cr
 from tracksmith.sinks.storage import file_system
+from tracksmith.sources.deliveries import split_lines
 from tracksmith.sources.tables import CATALOG_LAYOUTS
 from tracksmith.streaming.changelog import changelog_sink
 
@@ -48,17 +49,35 @@ def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def ingest_stream(lines: DataFrame, out_root: str, checkpoint_root: str, once: bool = True) -> list[StreamingQuery]:
-    """Append delivered lines to ``<out_root>/<table>`` with the table's column names."""
-    queries = []
-    pieces = split_pieces(F.col("value"))
-    for table, cols in CATALOG_LAYOUTS.items():
-        rows = lines.where(F.col("file_name") == f"{table}.txt").select(
-            "line_id", *[F.get(pieces, i).alias(c) for i, c in enumerate(cols)]
-        )
-        writer = rows.writeStream.format("parquet").outputMode("append").option("path", f"{out_root}/{table}")
-        queries.append(_run(writer, f"{checkpoint_root}/{table}", once))
-    return queries
+def ingest_stream(lines: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append split delivered lines to the stored tables under ``out_root``.
+
+    One query reads each arrival once and writes a Parquet file sink
+    partitioned by ``table_name``, so every table is its own folder
+    (``table_name=unique_tracks`` ...) and the sink's commit log makes each
+    line appear exactly once, across restarts included.
+    """
+    writer = (
+        split_lines(lines)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("table_name")
+        .option("path", out_root)
+    )
+    return _run(writer, checkpoint, once)
+
+
+def ingested_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Committed rows of the ingest sink: ``line_id, table_name, field1..field4``."""
+    rows = spark.read.parquet(out_root)
+    return rows.select("line_id", "table_name", "field1", "field2", "field3", "field4")
+
+
+def ingested_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
+    """One stored table of the ingest sink with its column names (the partition is pruned)."""
+    cols = CATALOG_LAYOUTS[table]
+    rows = spark.read.parquet(out_root).where(F.col("table_name") == table)
+    return rows.select("line_id", *[F.col(f"field{i + 1}").alias(c) for i, c in enumerate(cols)])
 
 
 def _update(agg: DataFrame, out_root: str, checkpoint: str, once: bool) -> StreamingQuery:
