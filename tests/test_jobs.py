@@ -145,3 +145,31 @@ def test_enrich_with_udf_keeps_rows(spark):
     df = spark.createDataFrame([("x", 1), ("x", 2), (None, 3), ("y", 4)], "n string, i int")
     out = lookups.enrich_with_udf(df, "n", lambda v: None if v is None else v.upper(), "u")
     assert sorted((r.i, r.u) for r in out.collect()) == [(1, "X"), (2, "X"), (3, None), (4, "Y")]
+
+
+def test_batch_lookup_answers_from_cache_and_fetches_the_rest(spark):
+    keys = spark.createDataFrame([("a",), ("b",), ("c",)], "name string")
+    # Made-up response log: "a" answered twice (the later one wins), "b" once.
+    cache = spark.createDataFrame(
+        [("a", '{"search":[]}', 200, "2024-01-01 00:00:00"), ("a", '{"search":[{"id":"Q1"}]}', 200, "2024-01-02 00:00:00"),
+         ("b", "<html>", 503, "2024-01-01 00:00:00")],
+        "name string, body string, http_status int, fetched_at string",
+    ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    calls = spark.sparkContext.accumulator(0)
+
+    def fake_fetch(url):
+        calls.add(1)
+        return 200, '{"search":[]}'
+
+    out = {r.name: r for r in lookups.batch_lookup(keys, "name", F.concat(F.lit("mem://"), F.col("name")),
+                                                  fake_fetch, cache=cache).collect()}
+    assert out["a"].source == "cache" and "Q1" in out["a"].body
+    assert out["b"].source == "cache" and out["b"].http_status == 503
+    assert out["c"].source == "fetch" and out["c"].http_status == 200
+    assert calls.value == 1
+
+
+def test_offline_fetch_reports_misses_as_failed(spark):
+    keys = spark.createDataFrame([("zzz",)], "name string")
+    row = lookups.batch_lookup(keys, "name", F.lit("https://example.invalid/x"), lookups.offline_fetch).first()
+    assert row.body is None and row.error.startswith("ConnectionError: offline")

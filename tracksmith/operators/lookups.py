@@ -213,26 +213,45 @@ def _fetcher(fetch: Callable[[str], tuple[int | None, str | None]]):
     return run
 
 
+def offline_fetch(url: str) -> tuple[int | None, str | None]:
+    """A fetch function for runs without network access: every request fails."""
+    raise ConnectionError(f"offline: no cached response for {url}")
+
+
 def batch_lookup(
     keys: DataFrame,
     key: str,
     url: F.Column,
     fetch: Callable[[str], tuple[int | None, str | None]] = default_fetch,
     partitions: int | None = None,
+    cache: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch one response per distinct key in parallel, one output row per key.
 
-    ``partitions`` bounds the number of concurrent requests. The result holds
-    ``key, url, http_status, body, error, fetched_at``; store it once, since a
-    retried task fetches again.
+    ``cache`` (``key, body, http_status, fetched_at``, e.g. a response log)
+    answers keys it holds with their latest logged response; only the other
+    keys are fetched. ``partitions`` bounds the number of concurrent requests.
+    The result holds ``key, url, http_status, body, error, fetched_at,
+    source``; store it once, since a retried task fetches again.
     """
     work = keys.select(F.col(key).alias("key"), url.alias("url")).where(F.col("url").isNotNull()).distinct()
+    cached = None
+    if cache is not None:
+        latest = latest_per_key(
+            cache.withColumnRenamed(key, "key"), "key", ["fetched_at", "body"], ["body", "http_status"]
+        ).drop("attempts")
+        cached = work.join(latest, "key").select(
+            "key", "url", F.col("http_status").cast("int").alias("http_status"), "body",
+            F.lit(None).cast("string").alias("error"), "fetched_at", F.lit("cache").alias("source"),
+        )
+        work = work.join(latest.select("key"), "key", "left_anti")
     if partitions:
         work = work.repartition(partitions, "key")
-    out = work.mapInPandas(
+    fetched = work.mapInPandas(
         _fetcher(fetch),
         schema="key string, url string, http_status int, body string, error string, fetched_at timestamp",
-    )
+    ).withColumn("source", F.lit("fetch"))
+    out = fetched if cached is None else fetched.unionByName(cached)
     return out.withColumnRenamed("key", key)
 
 

@@ -254,29 +254,37 @@ def enrich_with_udf(spark: SparkSession, root: str) -> DataFrame:
     return lookups.enrich_with_udf(artists, "artistname", _script_of, "script")
 
 
-def batch_lookup(spark: SparkSession, root: str, fetch=lookups.default_fetch, partitions: int = 64) -> DataFrame:
-    """Fetch a search response per distinct name and a document per first hit.
+def batch_lookup(
+    spark: SparkSession, root: str, fetch=lookups.offline_fetch, partitions: int = 64
+) -> DataFrame:
+    """Search response per distinct name and entity document per first hit, stored once.
 
-    Both fetch rounds are stored once under the shared folder (keyed by a
-    fingerprint of the names), so retries and reruns never refetch.
+    The logged search responses and entity documents serve as a response
+    cache; keys they lack go to ``fetch``. By default nothing is sent over the
+    network (those keys are reported as failed rows); pass
+    ``lookups.default_fetch`` to query the live endpoints. Both rounds are
+    stored write-once under the shared folder, keyed by the input files.
     """
     artists = read_table(spark, root, "unique_artists")
+    responses = read_table(spark, root, "search_responses")
+    docs = read_table(spark, root, "entity_docs")
     names = artists.select("artistname").where(F.col("artistname").isNotNull()).distinct()
-    run = workspace(spark, "batch_lookup", input_fingerprint(artists))
+    run = workspace(spark, "batch_lookup", input_fingerprint(artists, responses, docs))
     searches = write_once(
-        lookups.batch_lookup(names, "artistname", search_url(F.col("artistname")), fetch, partitions),
+        lookups.batch_lookup(names, "artistname", search_url(F.col("artistname")), fetch, partitions, cache=responses),
         f"{run}/search_responses",
     )
     hits = lookups.parse_search_responses(searches).where(F.col("first_id").isNotNull())
-    docs = write_once(
+    doc_cache = docs.withColumn("http_status", F.lit(200))
+    fetched_docs = write_once(
         lookups.batch_lookup(
             hits.select(F.col("first_id").alias("entity_id")), "entity_id",
             F.concat(F.lit(DEFAULT_DOCS_PREFIX), F.col("entity_id"), F.lit(".json")), fetch, partitions,
+            cache=doc_cache,
         ),
         f"{run}/entity_docs",
     )
-    return searches.select(
-        F.lit("search").alias("kind"), F.col("artistname").alias("key"), "url", "http_status", "error", "fetched_at"
-    ).unionByName(
-        docs.select(F.lit("entity").alias("kind"), F.col("entity_id").alias("key"), "url", "http_status", "error", "fetched_at")
+    cols = ["url", "http_status", "error", "fetched_at", "source"]
+    return searches.select(F.lit("search").alias("kind"), F.col("artistname").alias("key"), *cols).unionByName(
+        fetched_docs.select(F.lit("entity").alias("kind"), F.col("entity_id").alias("key"), *cols)
     )
