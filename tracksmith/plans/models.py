@@ -34,12 +34,7 @@ SELECT x AS artistid, min(y) AS cluster_id, count(DISTINCT y) AS size FROM reach
 """
 
 
-def name_gender_model(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted gender for names the lexicon cannot classify, from a model of looked-up names.
-
-    Held-out accuracy and the majority baseline are logged and written as
-    ``metrics.json`` under the shared folder.
-    """
+def _fit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     artists = read_table(spark, root, "unique_artists")
     lexicon = read_table(spark, root, "name_lexicon")
     responses = read_table(spark, root, "search_responses")
@@ -51,9 +46,24 @@ def name_gender_model(spark: SparkSession, root: str) -> DataFrame:
         (F.col("label") == labels.UNKNOWN) & F.col("artistname").isNotNull()
     )
     predictions, metrics = model.train_and_predict(resolved.select("artistname", "label"), targets)
+    return predictions, metrics, [artists, lexicon, responses, docs, value_labels]
+
+
+def name_gender_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted gender for names the lexicon cannot classify, from a model of looked-up names.
+
+    Held-out accuracy and the majority baseline are logged and written as
+    ``metrics.json`` under the shared folder.
+    """
+    predictions, metrics, inputs = _fit(spark, root)
     row = metrics.first().asDict()
     log.info("name model held-out metrics: %s", row)
-    run = workspace(spark, "name_gender_model", input_fingerprint(artists, lexicon, responses, docs, value_labels))
+    run = workspace(spark, "name_gender_model", input_fingerprint(*inputs))
     if not path_exists(spark, f"{run}/metrics.json"):
         write_text(spark, f"{run}/metrics.json", json.dumps(row, default=str))
     return predictions
+
+
+def name_model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out size, accuracy and majority baseline of the name model."""
+    return _fit(spark, root)[1]
