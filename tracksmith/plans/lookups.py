@@ -255,14 +255,15 @@ def enrich_with_udf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_lookup(
-    spark: SparkSession, root: str, fetch=lookups.offline_fetch, partitions: int = 64
+    spark: SparkSession, root: str, fetch=lookups.offline_fetch, partitions: int | None = None
 ) -> DataFrame:
     """Search response per distinct name and entity document per first hit, stored once.
 
     The logged search responses and entity documents serve as a response
     cache; keys they lack go to ``fetch``. By default nothing is sent over the
     network (those keys are reported as failed rows); pass
-    ``lookups.default_fetch`` to query the live endpoints. Both rounds are
+    ``lookups.default_fetch`` to query the live endpoints, and ``partitions``
+    to bound the number of concurrent requests. Both rounds are
     stored write-once under the shared folder, keyed by the input files.
     """
     artists = read_table(spark, root, "unique_artists")
