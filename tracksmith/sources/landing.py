@@ -66,14 +66,24 @@ def audit_landing(manifest: DataFrame, landed: DataFrame, prefix: str = LANDING_
 
 
 def copy_url(url: str, target: str, timeout: float = 60.0) -> int:
-    """Stream ``url`` into ``target`` through a temporary name; returns the byte count."""
+    """Stream ``url`` into ``target`` through a temporary name; returns the byte count.
+
+    An existing ``target`` is never replaced (the URL fails instead), and the
+    temporary file this call made is removed if the download breaks off.
+    """
     import urllib.request
 
+    if os.path.exists(target):
+        raise FileExistsError(f"{target} is already present")
     tmp = f"{target}.part-{uuid.uuid4().hex}"
-    with urllib.request.urlopen(url, timeout=timeout) as src, open(tmp, "wb") as dst:
-        shutil.copyfileobj(src, dst, 1 << 20)
-    size = os.path.getsize(tmp)
-    os.replace(tmp, target)
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as src, open(tmp, "wb") as dst:
+            shutil.copyfileobj(src, dst, 1 << 20)
+        size = os.path.getsize(tmp)
+        os.link(tmp, target)  # fails instead of overwriting a file landed meanwhile
+    finally:
+        if os.path.exists(tmp):
+            os.remove(tmp)
     return size
 
 
