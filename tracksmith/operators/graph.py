@@ -25,7 +25,9 @@ def components(links: DataFrame, node: str, via: str, max_rounds: int = 64) -> D
     """``node, cluster_id, size`` for every distinct non-NULL node.
 
     ``cluster_id`` is the smallest node id (binary order) in the component;
-    rows whose ``via`` is NULL or empty create no link.
+    rows whose ``via`` is NULL or empty create no link. Pointer jumping needs
+    about log2(diameter) rounds; if ``max_rounds`` is reached before labels
+    settle, an error is raised rather than returning partial components.
     """
     spark = links.sparkSession
     shared_dir(spark)  # makes sure a checkpoint folder is configured
@@ -53,6 +55,8 @@ def components(links: DataFrame, node: str, via: str, max_rounds: int = 64) -> D
         label = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds; raise max_rounds")
     sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return label.join(sizes, "label").select(
         F.col("n").alias(node), F.col("label").alias("cluster_id"), "size"
