@@ -103,20 +103,28 @@ FROM h GROUP BY 1, 2, 3
 """
 
 
-def _resolved(spark: SparkSession, root: str) -> DataFrame:
+def resolved_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct artist name resolved through the logged lookups, stored once.
+
+    Parsing every logged response and document is the expensive part of the
+    lookup jobs, so the resolution is written once per input (write-once,
+    keyed by the input files) and shared by every job that needs it.
+    """
     artists = read_table(spark, root, "unique_artists")
+    responses = read_table(spark, root, "search_responses")
+    docs = read_table(spark, root, "entity_docs")
+    value_labels = read_table(spark, root, "value_labels")
     names = artists.select("artistname").where(F.col("artistname").isNotNull()).distinct()
-    return lookups.resolve_names(
-        names,
-        read_table(spark, root, "search_responses"),
-        read_table(spark, root, "entity_docs"),
-        read_table(spark, root, "value_labels"),
-    )
+    path = workspace(spark, "resolved_entities", input_fingerprint(artists, responses, docs, value_labels))
+    return write_once(lookups.resolve_names(names, responses, docs, value_labels), path)
+
+
+
 
 
 def lookup_artist_entities(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct artist name resolved to a gender value id, label and status."""
-    return _resolved(spark, root).select("artistname", "entity_id", "value_id", "label", "status")
+    return resolved_entities(spark, root).select("artistname", "entity_id", "value_id", "label", "status")
 
 
 _DOC_VALUE, _DOC_STATUS, _ = _claim_status_sql("d.j", "r.entity_id")
@@ -153,7 +161,7 @@ def label_artists_combined(spark: SparkSession, root: str) -> DataFrame:
     artists = read_table(spark, root, "unique_artists")
     lexicon = read_table(spark, root, "name_lexicon")
     lex = labels.classify_names(artists, lexicon).select("artistname", "label")
-    return lookups.combined_labels(artists, lex, _resolved(spark, root))
+    return lookups.combined_labels(artists, lex, resolved_entities(spark, root))
 
 
 LABEL_ARTISTS_COMBINED_SQL = "WITH " + RESOLVED_CTE + ", " + LEXICON_CTE + """,
@@ -174,7 +182,7 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
     artists = read_table(spark, root, "unique_artists")
     lexicon = read_table(spark, root, "name_lexicon")
     lex = labels.classify_names(artists, lexicon).select("artistname", "label")
-    return lookups.label_agreement(lex, _resolved(spark, root), artists)
+    return lookups.label_agreement(lex, resolved_entities(spark, root), artists)
 
 
 LABEL_AGREEMENT_SQL = "WITH " + RESOLVED_CTE + ", " + LEXICON_CTE + """,

@@ -8,7 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksmith.operators import graph, labels, lookups, model
+from tracksmith.operators import graph, labels, model
+from tracksmith.plans.lookups import resolved_entities
 from tracksmith.sinks.storage import input_fingerprint, path_exists, workspace, write_text
 from tracksmith.sources.tables import read_table
 
@@ -40,8 +41,7 @@ def _fit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[Dat
     responses = read_table(spark, root, "search_responses")
     docs = read_table(spark, root, "entity_docs")
     value_labels = read_table(spark, root, "value_labels")
-    names = artists.select("artistname").where(F.col("artistname").isNotNull()).distinct()
-    resolved = lookups.resolve_names(names, responses, docs, value_labels)
+    resolved = resolved_entities(spark, root)
     targets = labels.classify_names(artists, lexicon).where(
         (F.col("label") == labels.UNKNOWN) & F.col("artistname").isNotNull()
     )
