@@ -8,25 +8,29 @@ from pyspark.sql import functions as F
 from tracksmith.operators import merges, ordering
 from tracksmith.plans.sql_parts import SPLIT_LINES_CTE
 from tracksmith.sinks.storage import (
+    committed_attempt,
     content_fingerprint,
     input_fingerprint,
     latest_version,
     publish_version,
     read_latest,
+    stage_once,
     workspace,
-    write_once,
 )
 from tracksmith.sources.deliveries import QUARANTINE_STATUSES, validate_lines
 from tracksmith.sources.tables import CATALOG_LAYOUTS, read_table
 
 
-def validate_to(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Status of every delivered line; lines that cannot be loaded are stored in quarantine."""
+def validate_to(lines: DataFrame, quarantine_root: str) -> DataFrame:
+    """Status of every delivered line; lines that cannot be loaded are stored in quarantine.
+
+    The quarantine is stored once under ``quarantine_root``; a rerun keeps it.
+    """
     checked = validate_lines(lines)
     bad = checked.where(F.col("status").isin(*QUARANTINE_STATUSES)).join(
         lines.select("line_id", "value", "received_at"), "line_id"
     )
-    write_once(bad, quarantine_path)
+    stage_once(lines.sparkSession, lambda: bad, quarantine_root)
     return checked
 
 
@@ -65,15 +69,15 @@ def merge_delivery(
     spark = lines.sparkSession
     relevant = lines.where(F.col("file_name") == f"{table}.txt")
     tag = "d" + content_fingerprint(relevant, "line_id", "value", "received_at").replace("-", "_")
-    quarantine_path = f"{store_root}/_quarantine/{tag}"
+    quarantine_root = f"{store_root}/_quarantine/{tag}"
     current = latest_version(spark, store_root)
     if current is not None and current[1] == tag:
-        return spark.read.parquet(current[2]), spark.read.parquet(quarantine_path)
+        return spark.read.parquet(current[2]), spark.read.parquet(committed_attempt(spark, quarantine_root))
     if current is None and base is None:
         raise FileNotFoundError(f"no stored version under {store_root} and no base table given")
     stored = spark.read.parquet(current[2]) if current is not None else base
     good, quarantine = merges.split_delivery(relevant, table)
-    quarantined = write_once(quarantine, quarantine_path)
+    quarantined, _ = stage_once(spark, lambda: quarantine, quarantine_root)
     merged = merges.upsert(stored.select(*CATALOG_LAYOUTS[table]), merges.winners(good, table), table)
     publish_version(merged, store_root, tag=tag)
     return read_latest(spark, store_root), quarantined

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracksmith.sinks.storage import input_fingerprint, workspace, write_once
+from tracksmith.sinks.storage import input_fingerprint, stage_once, workspace
 from tracksmith.sources import landing
 from tracksmith.sources.tables import read_table
 
@@ -47,6 +47,8 @@ SELECT 'unexpected', f.path, f.length FROM landed_files f WHERE f.path NOT IN (S
 def fetch_manifest(spark: SparkSession, root: str, dest: str | None = None, fetch=landing.copy_url) -> DataFrame:
     """Land every manifest URL not yet landed; one status row per URL, stored once.
 
+    A stopped run resumes: a partially written status table is ignored.
+
     ``dest`` defaults to a ``landing`` folder under the shared folder; it must
     be a path every executor can write through the local file system.
     """
@@ -54,7 +56,8 @@ def fetch_manifest(spark: SparkSession, root: str, dest: str | None = None, fetc
     landed = read_table(spark, root, "landed_files")
     run = workspace(spark, "fetch_manifest", input_fingerprint(manifest, landed))
     target = dest or _local_path(workspace(spark, "landing"))
-    return write_once(landing.fetch_manifest(manifest, landed, target, fetch, partitions=16), f"{run}/status")
+    status, _ = stage_once(spark, lambda: landing.fetch_manifest(manifest, landed, target, fetch, partitions=16), f"{run}/status")
+    return status
 
 
 def _local_path(uri: str) -> str:

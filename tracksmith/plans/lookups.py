@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracksmith.functions.urls import DEFAULT_DOCS_PREFIX, DEFAULT_SEARCH_API, search_url
 from tracksmith.operators import labels, lookups
 from tracksmith.plans.sql_parts import LEXICON_CTE, TOKEN_EXPR
-from tracksmith.sinks.storage import input_fingerprint, workspace, write_once
+from tracksmith.sinks.storage import input_fingerprint, stage_once, workspace
 from tracksmith.sources.tables import read_table
 
 
@@ -115,8 +115,9 @@ def resolved_entities(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "entity_docs")
     value_labels = read_table(spark, root, "value_labels")
     names = artists.select("artistname").where(F.col("artistname").isNotNull()).distinct()
-    path = workspace(spark, "resolved_entities", input_fingerprint(artists, responses, docs, value_labels))
-    return write_once(lookups.resolve_names(names, responses, docs, value_labels), path)
+    root_dir = workspace(spark, "resolved_entities", input_fingerprint(artists, responses, docs, value_labels))
+    stored, _ = stage_once(spark, lambda: lookups.resolve_names(names, responses, docs, value_labels), root_dir)
+    return stored
 
 
 
@@ -279,14 +280,16 @@ def batch_lookup(
     docs = read_table(spark, root, "entity_docs")
     names = artists.select("artistname").where(F.col("artistname").isNotNull()).distinct()
     run = workspace(spark, "batch_lookup", input_fingerprint(artists, responses, docs))
-    searches = write_once(
-        lookups.batch_lookup(names, "artistname", search_url(F.col("artistname")), fetch, partitions, cache=responses),
+    searches, _ = stage_once(
+        spark,
+        lambda: lookups.batch_lookup(names, "artistname", search_url(F.col("artistname")), fetch, partitions, cache=responses),
         f"{run}/search_responses",
     )
     hits = lookups.parse_search_responses(searches).where(F.col("first_id").isNotNull())
     doc_cache = docs.withColumn("http_status", F.lit(200))
-    fetched_docs = write_once(
-        lookups.batch_lookup(
+    fetched_docs, _ = stage_once(
+        spark,
+        lambda: lookups.batch_lookup(
             hits.select(F.col("first_id").alias("entity_id")), "entity_id",
             F.concat(F.lit(DEFAULT_DOCS_PREFIX), F.col("entity_id"), F.lit(".json")), fetch, partitions,
             cache=doc_cache,
