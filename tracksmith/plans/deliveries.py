@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tracksmith.operators import merges, ordering
 from tracksmith.plans.sql_parts import SPLIT_LINES_CTE
 from tracksmith.sinks.storage import (
-    committed_attempt,
     content_fingerprint,
     input_fingerprint,
     latest_version,
@@ -70,14 +69,14 @@ def merge_delivery(
     relevant = lines.where(F.col("file_name") == f"{table}.txt")
     tag = "d" + content_fingerprint(relevant, "line_id", "value", "received_at").replace("-", "_")
     quarantine_root = f"{store_root}/_quarantine/{tag}"
+    good, quarantine = merges.split_delivery(relevant, table)
+    quarantined, _ = stage_once(spark, lambda: quarantine, quarantine_root)
     current = latest_version(spark, store_root)
     if current is not None and current[1] == tag:
-        return spark.read.parquet(current[2]), spark.read.parquet(committed_attempt(spark, quarantine_root))
+        return spark.read.parquet(current[2]), quarantined
     if current is None and base is None:
         raise FileNotFoundError(f"no stored version under {store_root} and no base table given")
     stored = spark.read.parquet(current[2]) if current is not None else base
-    good, quarantine = merges.split_delivery(relevant, table)
-    quarantined, _ = stage_once(spark, lambda: quarantine, quarantine_root)
     merged = merges.upsert(stored.select(*CATALOG_LAYOUTS[table]), merges.winners(good, table), table)
     publish_version(merged, store_root, tag=tag)
     return read_latest(spark, store_root), quarantined

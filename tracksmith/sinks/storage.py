@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the stored layouts (tables, stream state, report rows). Raise it
 # when a job's output columns or streaming plan change, so new runs never
 # resume from state or reuse write-once output of an older layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
