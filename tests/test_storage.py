@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracksmith.sinks.reports import export_csv, publish_report, read_csv_export, read_report
 from tracksmith.sinks.storage import (
     IncompleteOutputError,
+    content_fingerprint,
     latest_version,
     stage_once,
     write_once,
@@ -30,6 +31,19 @@ def test_write_once_keeps_first_output_and_file_count(spark, scratch_dir):
     assert again.count() == 1500 and again.where("v = 'b'").count() == 0
 
 
+def test_content_fingerprint_ignores_order_but_keeps_repeats(spark):
+    rows = [(1, "a"), (2, "b"), (3, None)]
+    base = content_fingerprint(spark.createDataFrame(rows, "k int, v string"))
+    shuffled = content_fingerprint(spark.createDataFrame(rows[::-1], "k int, v string").repartition(3))
+    assert base == shuffled
+    # A repeated pair of rows cancels out of an XOR of hashes; the count
+    # alone cannot tell these two tables apart either.
+    twice_a = spark.createDataFrame([(1, "a"), (1, "a"), (3, None)], "k int, v string")
+    twice_b = spark.createDataFrame([(2, "b"), (2, "b"), (3, None)], "k int, v string")
+    assert content_fingerprint(twice_a) != content_fingerprint(twice_b)
+    assert content_fingerprint(spark.createDataFrame([], "k int, v string")).startswith("0-")
+
+
 def test_write_once_rejects_incomplete_output(spark, scratch_dir):
     path = os.path.join(scratch_dir, "partial")
     os.makedirs(path)

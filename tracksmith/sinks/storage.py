@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the stored layouts (tables, stream state, report rows). Raise it
 # when a job's output columns or streaming plan change, so new runs never
 # resume from state or reuse write-once output of an older layout.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
@@ -194,16 +194,22 @@ def read_latest(spark: SparkSession, root: str, fmt: str = "parquet", **options)
 
 
 def content_fingerprint(df: DataFrame, *cols: str) -> str:
-    """Order-independent fingerprint of a table's rows (count and XOR of row hashes).
+    """Order-independent fingerprint of a table's rows.
 
-    One distributed aggregation; the driver receives a single row.
+    Count, XOR and exact sum of the row hashes. XOR alone cancels a repeated
+    row, so two tables differing only in duplicated rows would share it; the
+    decimal sum keeps multiplicity and cannot overflow. One distributed
+    aggregation; the driver receives a single row.
     """
     columns = [F.col(c) for c in (cols or df.columns)]
+    h = F.xxhash64(*columns)
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.bit_xor(F.xxhash64(*columns)), F.lit(0)).alias("h"),
+        F.coalesce(F.bit_xor(h), F.lit(0)).alias("h"),
+        F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0)).alias("s"),
     ).first()
-    return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
+    s = int(row["s"]) % (1 << 64)
+    return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}{s:016x}"
 
 
 def input_fingerprint(*dfs: DataFrame) -> str:
