@@ -177,3 +177,38 @@ def test_offline_fetch_reports_misses_as_failed(spark):
     keys = spark.createDataFrame([("zzz",)], "name string")
     row = lookups.batch_lookup(keys, "name", F.lit("https://example.invalid/x"), lookups.offline_fetch).first()
     assert row.body is None and row.error.startswith("ConnectionError: offline")
+
+
+def test_retry_plan_backoff_and_failure_kinds(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1, 12, 0, 0)
+    artists = spark.createDataFrame(
+        [(n,) for n in ["throttled", "throttled", "down", "slow", "answered", "capped", "never", "  ", None]],
+        "artistname string",
+    )
+    ok = '{"search": [{"id": "Q1"}]}'
+    rows = [
+        ("throttled", "<html>503</html>", t0, 503),
+        ("throttled", '{"error": "rate"}', t0 + dt.timedelta(minutes=5), 429),
+        ("down", "<html>503</html>", t0, 503),
+        # A response logged twice is one attempt.
+        ("down", "<html>503</html>", t0, 503),
+        ("slow", None, t0, None),
+        ("answered", ok, t0, 200),
+        ("answered", None, t0 + dt.timedelta(hours=1), None),
+        ("unlisted", '{"search": [', t0, 200),
+    ] + [("capped", '{"search": [', t0 + dt.timedelta(minutes=i), 200) for i in range(12)]
+    responses = spark.createDataFrame(rows, "artistname string, body string, fetched_at timestamp, http_status int")
+    got = {r["artistname"]: r for r in lookups.retry_plan(artists, responses, base_seconds=60, max_seconds=3600).collect()}
+    assert set(got) == {"throttled", "down", "slow", "capped", "never"}
+    assert (got["throttled"]["attempts"], got["throttled"]["last_failure"], got["throttled"]["delay_seconds"]) == (2, "throttled", 120)
+    assert got["throttled"]["artist_rows"] == 2
+    assert got["throttled"]["retry_at"] == t0 + dt.timedelta(minutes=7)
+    assert (got["down"]["attempts"], got["down"]["last_failure"], got["down"]["delay_seconds"]) == (1, "unavailable", 60)
+    assert (got["slow"]["last_failure"], got["slow"]["retry_at"]) == ("timeout", t0 + dt.timedelta(minutes=1))
+    capped = got["capped"]
+    assert (capped["attempts"], capped["last_failure"], capped["delay_seconds"]) == (12, "unreadable", 3600)
+    assert capped["retry_at"] == t0 + dt.timedelta(minutes=11, hours=1)
+    never = got["never"]
+    assert (never["attempts"], never["last_attempt"], never["delay_seconds"], never["retry_at"]) == (0, None, None, None)

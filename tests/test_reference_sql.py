@@ -57,6 +57,7 @@ CASES = [
     ("lookup_artist_entities", lookups.lookup_artist_entities, lookups.LOOKUP_ARTIST_ENTITIES_SQL),
     ("label_artists_combined", lookups.label_artists_combined, lookups.LABEL_ARTISTS_COMBINED_SQL),
     ("lookup_work_list", lookups.lookup_work_list, lookups.LOOKUP_WORK_LIST_SQL),
+    ("lookup_retry_plan", lookups.lookup_retry_plan, lookups.LOOKUP_RETRY_PLAN_SQL),
     ("search_request_urls", lookups.search_request_urls, lookups.SEARCH_REQUEST_URLS_SQL),
     ("ingest_catalog", catalog_jobs.ingest_catalog, catalog_jobs.INGEST_CATALOG_SQL),
     ("enrich_artists", catalog_jobs.enrich_artists, catalog_jobs.ENRICH_ARTISTS_SQL),

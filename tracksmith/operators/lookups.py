@@ -134,6 +134,54 @@ def work_list(artists: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_plan(
+    artists: DataFrame, responses: DataFrame, base_seconds: int = 60, max_seconds: int = 86400
+) -> DataFrame:
+    """When each name without a usable search response is next due for a lookup.
+
+    Per distinct non-blank name: ``attempts`` (distinct logged fetch times, so
+    a response logged twice is one attempt), the latest attempt's time and
+    why it failed (``timeout`` for no status, ``throttled`` for 429,
+    ``unavailable`` for 503, ``unreadable`` for any other body without a
+    ``search`` array), and ``retry_at``: the last attempt plus an exponential
+    backoff of ``base_seconds * 2^(attempts - 1)``, at most ``max_seconds``.
+    Names never tried have no attempt time and a NULL ``retry_at`` (due now).
+    The latest attempt is a ``max`` of a struct, which combines map-side, so a
+    name retried many times never gathers its rows in one task.
+    """
+    names = artists.where(F.col("artistname").isNotNull() & (trim_ws(F.col("artistname")) != "")).groupBy(
+        "artistname"
+    ).agg(F.count(F.lit(1)).alias("artist_rows"))
+    code = F.col("http_status")
+    failure = (
+        F.when(code.isNull(), F.lit("timeout"))
+        .when(code == 429, F.lit("throttled"))
+        .when(code == 503, F.lit("unavailable"))
+        .otherwise(F.lit("unreadable"))
+    )
+    parsed = parse_search_responses(responses).withColumn("failure", failure)
+    per_name = parsed.groupBy("artistname").agg(
+        F.count_distinct("fetched_at").alias("attempts"),
+        F.max(F.struct("fetched_at", "failure")).alias("last"),
+        F.max(F.col("hits").isNotNull()).alias("answered"),
+    )
+    pending = names.join(per_name, "artistname", "left").where(~F.coalesce(F.col("answered"), F.lit(False)))
+    attempts = F.coalesce(F.col("attempts"), F.lit(0))
+    exponent = F.least(F.greatest(attempts - 1, F.lit(0)), F.lit(40)).cast("int")
+    delay = F.least(F.lit(base_seconds).cast("bigint") * F.pow(F.lit(2), exponent).cast("bigint"), F.lit(max_seconds).cast("bigint"))
+    delay = F.when(attempts > 0, delay)
+    last_attempt = F.col("last.fetched_at")
+    return pending.select(
+        "artistname",
+        "artist_rows",
+        attempts.alias("attempts"),
+        last_attempt.alias("last_attempt"),
+        F.col("last.failure").alias("last_failure"),
+        delay.alias("delay_seconds"),
+        F.timestamp_micros(F.unix_micros(last_attempt) + delay * F.lit(1_000_000)).alias("retry_at"),
+    )
+
+
 def request_urls(
     artists: DataFrame,
     responses: DataFrame,

@@ -215,6 +215,34 @@ WHERE NOT coalesce(s.answered, false)
 """
 
 
+def lookup_retry_plan(spark: SparkSession, root: str, base_seconds: int = 60, max_seconds: int = 86400) -> DataFrame:
+    """Names still lacking a usable search response, with their last failure and when to retry."""
+    return lookups.retry_plan(
+        read_table(spark, root, "unique_artists"), read_table(spark, root, "search_responses"), base_seconds, max_seconds
+    )
+
+
+LOOKUP_RETRY_PLAN_SQL = """
+WITH n AS (SELECT artistname, count(*) AS artist_rows FROM unique_artists
+           WHERE artistname IS NOT NULL AND regexp_replace(artistname, '^\\s+|\\s+$', '', 'g') <> '' GROUP BY 1),
+r AS (SELECT artistname, fetched_at,
+             CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status = 429 THEN 'throttled'
+                  WHEN http_status = 503 THEN 'unavailable' ELSE 'unreadable' END AS failure,
+             CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.search') = 'ARRAY', false) ELSE false END AS usable
+      FROM search_responses),
+s AS (SELECT artistname, count(DISTINCT fetched_at) AS attempts, max(fetched_at) AS last_attempt,
+             max(failure) FILTER (WHERE fetched_at = last_at) AS last_failure, bool_or(usable) AS answered
+      FROM (SELECT *, max(fetched_at) OVER (PARTITION BY artistname) AS last_at FROM r) GROUP BY 1),
+p AS (SELECT n.artistname, n.artist_rows, coalesce(s.attempts, 0) AS attempts, s.last_attempt, s.last_failure
+      FROM n LEFT JOIN s ON n.artistname = s.artistname WHERE NOT coalesce(s.answered, false)),
+d AS (SELECT *, CASE WHEN attempts > 0
+                     THEN least(60 * (CAST(1 AS BIGINT) << least(attempts - 1, 40)), 86400) END AS delay_seconds FROM p)
+SELECT artistname, artist_rows, attempts, last_attempt, last_failure, delay_seconds,
+       last_attempt + to_seconds(delay_seconds) AS retry_at
+FROM d
+"""
+
+
 def search_request_urls(
     spark: SparkSession, root: str, api: str = DEFAULT_SEARCH_API, docs: str = DEFAULT_DOCS_PREFIX
 ) -> DataFrame:
