@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 from tracksmith.operators import labels
 from tracksmith.sources.tables import read_table
 from tracksmith.streaming import deliveries as streams
-from tracksmith.streaming.changelog import changelog_sink, committed_rows, current_view
+from tracksmith.streaming.changelog import changelog_sink, committed_rows, compact, current_view
 
 
 def _deliver(lines, folder: str, part: int) -> None:
@@ -100,3 +100,33 @@ def test_changelog_replay_of_committed_batch_writes_nothing(spark, scratch_dir):
     assert committed_rows(spark, root, "songyear string, count long").count() == 2
     view = current_view(spark, root, ["songyear"], ["count"], "songyear string, count long").collect()
     assert [(r.songyear, r["count"]) for r in view] == [("1999", 5)]
+
+
+def test_changelog_compaction_keeps_the_newest_row_per_key(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "compacted")
+    schema = "songyear string, count long"
+    sink = changelog_sink(root, ["songyear"], compact_every=2)
+    batches = [
+        [("1999", 1), ("2000", 1)],
+        [("1999", 2)],
+        [("2001", 7), (None, 3)],
+        [("2000", 4)],
+        [("1999", 9), (None, 5)],
+    ]
+    newest = {}
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, schema), i)
+        newest.update(dict(rows))
+        view = current_view(spark, root, ["songyear"], ["count"], schema).collect()
+        assert {r.songyear: r["count"] for r in view} == newest
+    snapshots = sorted(d for d in os.listdir(root) if d.startswith("snapshot="))
+    assert [d.split("-")[0] for d in snapshots] == ["snapshot=000000000001", "snapshot=000000000003"]
+    # An unfinished snapshot (no commit marker) is never read.
+    os.makedirs(os.path.join(root, "snapshot=000000000009-0000"))
+    sink(spark.createDataFrame([("1999", 100)], schema), 4)  # a replay writes nothing
+    view = current_view(spark, root, ["songyear"], ["count"], schema).collect()
+    assert {r.songyear: r["count"] for r in view} == newest
+    assert compact(spark, root, ["songyear"], ["count"]).split("/")[-1].startswith("snapshot=000000000004")
+    view = current_view(spark, root, ["songyear"], ["count"], schema).collect()
+    assert {r.songyear: r["count"] for r in view} == newest
+    assert current_view(spark, os.path.join(scratch_dir, "empty"), ["songyear"], ["count"], schema).count() == 0

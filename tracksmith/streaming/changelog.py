@@ -8,6 +8,13 @@ folder from a crash lacks its commit marker and is ignored, and the replay
 writes a fresh one. :func:`current_view` reads the committed batches and keeps
 the newest row per key, which is the aggregation's current result.
 
+A long-running stream would make that read grow with every batch, so the
+view is compacted: :func:`compact` writes the current view (with each key's
+batch id) as a committed snapshot covering every batch up to the newest one,
+and later reads take the newest snapshot plus only the batches after it. The
+sink compacts by itself every ``compact_every`` batches when given the keys.
+Older folders are left in place; nothing is deleted.
+
 State lives in the query's checkpoint (offsets, state store), so a restarted
 query resumes where it stopped and counts every input row once.
 """
@@ -24,6 +31,7 @@ from pyspark.sql import functions as F
 from tracksmith.sinks.storage import child_dirs, is_complete
 
 _BATCH = re.compile(r"^batch=(\d{12})-[0-9a-f]+$")
+_SNAPSHOT = re.compile(r"^snapshot=(\d{12})-[0-9a-f]+$")
 
 
 def _committed(spark: SparkSession, root: str) -> dict[int, str]:
@@ -35,15 +43,36 @@ def _committed(spark: SparkSession, root: str) -> dict[int, str]:
     return found
 
 
-def changelog_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's rows under ``root``."""
+def _latest_snapshot(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    best: tuple[int, str] | None = None
+    for name in child_dirs(spark, root):
+        m = _SNAPSHOT.match(name)
+        if m and is_complete(spark, f"{root}/{name}") and (best is None or int(m.group(1)) > best[0]):
+            best = (int(m.group(1)), f"{root}/{name}")
+    return best
+
+
+def changelog_sink(
+    root: str, keys: list[str] | None = None, compact_every: int = 100
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's rows under ``root``.
+
+    With ``keys``, the view is compacted into a snapshot once ``compact_every``
+    batches have been committed since the last one.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _committed(spark, root):
-            return
-        path = f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex}"
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
+        committed = _committed(spark, root)
+        if batch_id not in committed:
+            path = f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex}"
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
+            committed[batch_id] = path
+        if keys:
+            snapshot = _latest_snapshot(spark, root)
+            since = [b for b in committed if snapshot is None or b > snapshot[0]]
+            if len(since) >= compact_every:
+                _write_snapshot(spark, root, keys, [c for c in batch.columns if c not in keys], committed, snapshot)
 
     return write
 
@@ -56,8 +85,58 @@ def committed_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def _newest_rows(
+    spark: SparkSession,
+    keys: list[str],
+    values: list[str],
+    committed: dict[int, str],
+    snapshot: tuple[int, str] | None,
+    upto: int | None = None,
+) -> DataFrame | None:
+    """Newest row per key (with its ``batch_id``) from a snapshot and the batches after it."""
+    paths = [p for b, p in committed.items() if (snapshot is None or b > snapshot[0]) and (upto is None or b <= upto)]
+    cols = [*keys, "batch_id", *values]
+    parts = [spark.read.parquet(snapshot[1]).select(*cols)] if snapshot is not None else []
+    if paths:
+        parts.append(spark.read.parquet(*paths).select(*cols))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("__v"))
+    return latest.select(*keys, "__v.batch_id", *[F.col(f"__v.{v}").alias(v) for v in values])
+
+
+def _write_snapshot(
+    spark: SparkSession,
+    root: str,
+    keys: list[str],
+    values: list[str],
+    committed: dict[int, str],
+    snapshot: tuple[int, str] | None,
+) -> str:
+    upto = max(committed)
+    rows = _newest_rows(spark, keys, values, committed, snapshot, upto)
+    path = f"{root}/snapshot={upto:012d}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return path
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> str | None:
+    """Write the current view as a snapshot of every committed batch; its path, or None when empty.
+
+    Readers switch to a snapshot only once it is complete, so a crash while
+    compacting leaves the view as it was.
+    """
+    committed = _committed(spark, root)
+    snapshot = _latest_snapshot(spark, root)
+    if not committed or (snapshot is not None and snapshot[0] >= max(committed)):
+        return snapshot[1] if snapshot is not None else None
+    return _write_snapshot(spark, root, keys, values, committed, snapshot)
+
+
 def current_view(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     """The newest committed row per key: the aggregation's current result."""
-    rows = committed_rows(spark, root, schema)
-    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+    rows = _newest_rows(spark, keys, values, _committed(spark, root), _latest_snapshot(spark, root))
+    if rows is None:
+        return spark.createDataFrame([], schema).select(*keys, *values)
+    return rows.select(*keys, *values)
