@@ -15,6 +15,7 @@ def test_every_job_is_listed():
 
 def test_runs_a_job_and_stores_it(spark, scratch_dir, capsys):
     out = f"{scratch_dir}/yearly"
-    assert main(["yearly_track_count", data_dir("sf0.001"), "--out", out]) == 0
+    # The shared test session keeps its own settings; sizing is tested on its own.
+    assert main(["yearly_track_count", data_dir("sf0.001"), "--out", out, "--no-tune"]) == 0
     assert spark.read.parquet(out).count() > 0
     assert "stored at" in capsys.readouterr().out

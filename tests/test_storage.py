@@ -100,3 +100,27 @@ def test_suggested_settings_scale_with_input(spark):
     assert suggested_settings(n)["spark.sql.shuffle.partitions"] == "200"
     assert suggested_settings(10 * 1024**4)["spark.sql.shuffle.partitions"] == str(10 * 1024**4 // (2048 * 1024**2))
     assert suggested_settings(100 * 1024**4)["spark.sql.shuffle.partitions"] == "50000"
+
+
+def test_input_size_lists_folders_and_launch_settings_are_kept(spark, scratch_dir):
+    from tracksmith.plans.tuning import apply_settings, input_bytes, root_bytes, suggested_settings
+
+    path = os.path.join(scratch_dir, "sized")
+    stored = write_once(spark.range(5000).withColumn("v", F.lit("x")), path, files=3)
+    on_disk = sum(os.path.getsize(os.path.join(path, f)) for f in _parts(path))
+    assert input_bytes(stored) == on_disk
+    assert root_bytes(spark, path) >= on_disk
+    keys = list(suggested_settings(0))
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        applied = apply_settings(spark, total_bytes=10 * 1024**4)
+        # Set when the test session was launched, so left alone.
+        assert "spark.sql.shuffle.partitions" not in applied
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert applied["spark.sql.files.maxPartitionBytes"] == str(128 * 1024**2)
+    finally:
+        for k in applied:
+            if before[k] is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, before[k])

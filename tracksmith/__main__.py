@@ -4,6 +4,8 @@
     python -m tracksmith gender_yearly_count /data/catalogue
     python -m tracksmith refresh_song_reports /data/catalogue --out /data/out/reports
 
+Shuffle partitions and AQE settings are sized from the size of the input folder
+(``--no-tune`` keeps the session's own); settings given at launch are kept.
 Without ``--out`` the first rows are printed; with it the result is written as
 Parquet (write-once: an existing complete output is kept). The Spark session
 comes from the environment (``spark-submit`` or a local default).
@@ -29,6 +31,7 @@ from tracksmith.plans import (
     reports,
     streams,
 )
+from tracksmith.plans.tuning import apply_settings, root_bytes
 
 MODULES = (reports, labelling, estimates, audits, lookups, catalog_jobs, deliveries, landing, streams, models)
 
@@ -53,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument(
+        "--no-tune", action="store_true", help="keep the session's SQL settings instead of sizing them from the input"
+    )
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
@@ -62,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root; see --list")
     spark = SparkSession.builder.appName(f"tracksmith-{args.job}").getOrCreate()
+    if not args.no_tune:
+        apply_settings(spark, total_bytes=root_bytes(spark, args.root))
     result = registry[args.job](spark, args.root)
     if args.out:
         from tracksmith.sinks.storage import write_once

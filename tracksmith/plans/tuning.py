@@ -12,6 +12,7 @@ may change at run time are touched; apply them before building a job.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,16 +22,30 @@ MIB = 1 << 20
 
 
 def input_bytes(*dfs: DataFrame) -> int:
-    """Total size of the files behind file-based DataFrames (metadata only)."""
+    """Total size of the files behind file-based DataFrames (metadata only).
+
+    Files are grouped by folder and each folder is listed once, so a table of
+    a million files costs one listing per folder, not a call per file.
+    """
     total = 0
     for df in dfs:
         spark = df.sparkSession
+        names_by_dir: dict[str, set[str]] = defaultdict(set)
         for f in df.inputFiles():
-            fs, jpath = file_system(spark, f)
-            total += fs.getFileStatus(jpath).getLen()
+            folder, _, name = f.rpartition("/")
+            names_by_dir[folder].add(name)
+        for folder, names in names_by_dir.items():
+            fs, jpath = file_system(spark, folder)
+            total += sum(st.getLen() for st in fs.listStatus(jpath) if st.getPath().getName() in names)
     return total
 
 
+def root_bytes(spark: SparkSession, root: str) -> int:
+    """Total size of everything under ``root``, from one content summary."""
+    fs, jpath = file_system(spark, root)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 MAX_SHUFFLE_PARTITIONS = 50_000
 
 
@@ -49,9 +64,22 @@ def suggested_settings(total_input_bytes: int, target_partition_bytes: int = 204
     }
 
 
-def apply_settings(spark: SparkSession, *inputs: DataFrame) -> dict[str, str]:
-    """Set :func:`suggested_settings` for the given inputs on the session."""
-    settings = suggested_settings(input_bytes(*inputs))
-    for key, value in settings.items():
+def apply_settings(spark: SparkSession, *inputs: DataFrame, total_bytes: int | None = None) -> dict[str, str]:
+    """Set :func:`suggested_settings` for the given inputs (or ``total_bytes``) on the session.
+
+    Settings given explicitly when the application was launched (for example
+    ``spark-submit --conf``) are kept; only the others are set. Returns what
+    was set.
+    """
+    size = total_bytes if total_bytes is not None else input_bytes(*inputs)
+    try:
+        launched = spark.sparkContext.getConf()
+    except Exception:  # sessions without a SparkContext (Spark Connect) set everything
+        launched = None
+    applied = {}
+    for key, value in suggested_settings(size).items():
+        if launched is not None and launched.contains(key):
+            continue
         spark.conf.set(key, value)
-    return settings
+        applied[key] = value
+    return applied
