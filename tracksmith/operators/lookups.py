@@ -146,23 +146,29 @@ def retry_plan(
     ``search`` array), and ``retry_at``: the last attempt plus an exponential
     backoff of ``base_seconds * 2^(attempts - 1)``, at most ``max_seconds``.
     Names never tried have no attempt time and a NULL ``retry_at`` (due now).
-    The latest attempt is a ``max`` of a struct, which combines map-side, so a
-    name retried many times never gathers its rows in one task.
+    The latest attempt is one ``max`` over a ``bigint`` packing the fetch time
+    (microseconds, shifted left by 3) with a failure code: a fixed-width
+    buffer, so the aggregation stays hash-based and combines map-side, and a
+    name retried many times never gathers its rows in one task. Equal times
+    resolve to the failure name that sorts last.
     """
     names = artists.where(F.col("artistname").isNotNull() & (trim_ws(F.col("artistname")) != "")).groupBy(
         "artistname"
     ).agg(F.count(F.lit(1)).alias("artist_rows"))
-    code = F.col("http_status")
-    failure = (
-        F.when(code.isNull(), F.lit("timeout"))
-        .when(code == 429, F.lit("throttled"))
-        .when(code == 503, F.lit("unavailable"))
-        .otherwise(F.lit("unreadable"))
+    status = F.col("http_status")
+    # Failure names, numbered in their sort order.
+    kinds = ["throttled", "timeout", "unavailable", "unreadable"]
+    code = (
+        F.when(status.isNull(), F.lit(1))
+        .when(status == 429, F.lit(0))
+        .when(status == 503, F.lit(2))
+        .otherwise(F.lit(3))
     )
-    parsed = parse_search_responses(responses).withColumn("failure", failure)
+    packed = F.shiftleft(F.unix_micros("fetched_at"), 3) + code
+    parsed = parse_search_responses(responses).withColumn("packed", packed)
     per_name = parsed.groupBy("artistname").agg(
         F.count_distinct("fetched_at").alias("attempts"),
-        F.max(F.struct("fetched_at", "failure")).alias("last"),
+        F.max("packed").alias("last"),
         F.max(F.col("hits").isNotNull()).alias("answered"),
     )
     pending = names.join(per_name, "artistname", "left").where(~F.coalesce(F.col("answered"), F.lit(False)))
@@ -170,13 +176,17 @@ def retry_plan(
     exponent = F.least(F.greatest(attempts - 1, F.lit(0)), F.lit(40)).cast("int")
     delay = F.least(F.lit(base_seconds).cast("bigint") * F.pow(F.lit(2), exponent).cast("bigint"), F.lit(max_seconds).cast("bigint"))
     delay = F.when(attempts > 0, delay)
-    last_attempt = F.col("last.fetched_at")
+    last_attempt = F.timestamp_micros(F.shiftright("last", 3))
+    last_failure = F.when(
+        F.col("last").isNotNull(),
+        F.element_at(F.array(*[F.lit(k) for k in kinds]), (F.col("last").bitwiseAND(7) + 1).cast("int")),
+    )
     return pending.select(
         "artistname",
         "artist_rows",
         attempts.alias("attempts"),
         last_attempt.alias("last_attempt"),
-        F.col("last.failure").alias("last_failure"),
+        last_failure.alias("last_failure"),
         delay.alias("delay_seconds"),
         F.timestamp_micros(F.unix_micros(last_attempt) + delay * F.lit(1_000_000)).alias("retry_at"),
     )
