@@ -68,6 +68,7 @@ CASES = [
     ("merge_track_delivery", deliveries.merge_track_delivery, deliveries.MERGE_TRACK_DELIVERY_SQL),
     ("merge_year_delivery", deliveries.merge_year_delivery, deliveries.MERGE_YEAR_DELIVERY_SQL),
     ("delivery_change_summary", deliveries.delivery_change_summary, deliveries.DELIVERY_CHANGE_SUMMARY_SQL),
+    ("label_drift_by_delivery", deliveries.label_drift_by_delivery, deliveries.LABEL_DRIFT_BY_DELIVERY_SQL),
     ("late_delivery_lines", deliveries.late_delivery_lines, deliveries.LATE_DELIVERY_LINES_SQL),
     ("plan_downloads", landing.plan_downloads, landing.PLAN_DOWNLOADS_SQL),
     ("landing_audit", landing.landing_audit, landing.LANDING_AUDIT_SQL),

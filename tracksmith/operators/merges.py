@@ -69,3 +69,17 @@ def change_status(delivered: DataFrame, stored: DataFrame, table: str) -> DataFr
     )
     status = F.when(~F.col("found"), "new").when(F.col("equal"), "unchanged").otherwise("changed")
     return per_key.select(key, "line_id", status.alias("status"))
+
+
+def count_drift(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per ``keys`` before and after a change, and the difference.
+
+    Each side is counted first (map-side combined), so the outer join sees one
+    row per key and side whatever the table size.
+    """
+    b = before.groupBy(*keys).agg(F.count(F.lit(1)).alias("before"))
+    a = after.groupBy(*keys).agg(F.count(F.lit(1)).alias("after"))
+    joined = b.join(a, keys, "full_outer")
+    before_n = F.coalesce(F.col("before"), F.lit(0))
+    after_n = F.coalesce(F.col("after"), F.lit(0))
+    return joined.select(*keys, before_n.alias("before"), after_n.alias("after"), (after_n - before_n).alias("change"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksmith.operators import merges, ordering
-from tracksmith.plans.sql_parts import SPLIT_LINES_CTE
+from tracksmith.operators import labels, merges, ordering
+from tracksmith.plans.sql_parts import SPLIT_LINES_CTE, labelled_artists_cte
 from tracksmith.sinks.storage import (
     content_fingerprint,
     input_fingerprint,
@@ -127,6 +127,38 @@ MERGE_TRACK_DELIVERY_SQL = _merge_sql("unique_tracks")
 MERGE_YEAR_DELIVERY_SQL = _merge_sql("tracks_per_year")
 
 
+def label_drift_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Artist rows per gender before and after merging the delivered artist lines.
+
+    Shows how much a pending delivery would move the first published report
+    before it is merged: the stored artists and the artists with the delivery
+    upserted (newest good line per id winning) are labelled the same way
+    (lexicon, keyed imputation with seed 42) and counted per gender.
+    """
+    lines = read_table(spark, root, "delivery_lines")
+    artists = read_table(spark, root, "unique_artists").select(*CATALOG_LAYOUTS["unique_artists"])
+    lexicon = read_table(spark, root, "name_lexicon")
+    good, _ = merges.split_delivery(lines, "unique_artists")
+    merged = merges.upsert(artists, merges.winners(good, "unique_artists"), "unique_artists")
+    return merges.count_drift(
+        labels.normalized_artists(artists, lexicon, seed=42),
+        labels.normalized_artists(merged, lexicon, seed=42),
+        ["gender"],
+    )
+
+
+LABEL_DRIFT_BY_DELIVERY_SQL = f"""
+SELECT coalesce(b.gender, a.gender) AS gender, coalesce(b.n, 0) AS before, coalesce(a.n, 0) AS after,
+       coalesce(a.n, 0) - coalesce(b.n, 0) AS change
+FROM (WITH {labelled_artists_cte("unique_artists")}
+      SELECT gender, count(*) AS n FROM labelled GROUP BY gender) b
+FULL JOIN (WITH merged_artists AS ({MERGE_ARTIST_DELIVERY_SQL}),
+           {labelled_artists_cte("merged_artists")}
+           SELECT gender, count(*) AS n FROM labelled GROUP BY gender) a
+ON b.gender = a.gender
+"""
+
+
 def delivery_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Which delivered track ids are new, changed or unchanged against the stored tracks."""
     lines = read_table(spark, root, "delivery_lines")
