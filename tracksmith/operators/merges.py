@@ -71,15 +71,23 @@ def change_status(delivered: DataFrame, stored: DataFrame, table: str) -> DataFr
     return per_key.select(key, "line_id", status.alias("status"))
 
 
-def count_drift(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per ``keys`` before and after a change, and the difference.
-
-    Each side is counted first (map-side combined), so the outer join sees one
-    row per key and side whatever the table size.
+def upsert_drift(stored: DataFrame, delivered: DataFrame, key: str, keys: list[str]) -> DataFrame:
+    """Rows per ``keys`` before and after upserting ``delivered`` into ``stored``, and the change.
+
+    ``delivered`` has one row per ``key``; it replaces every stored row of
+    that key. Both inputs carry ``keys`` already, so per-row work on the
+    stored side (labelling) runs once: stored rows are marked as replaced or
+    kept and counted both ways in one aggregation, delivered rows are counted
+    on their own, and the small per-key counts are joined.
     """
-    b = before.groupBy(*keys).agg(F.count(F.lit(1)).alias("before"))
-    a = after.groupBy(*keys).agg(F.count(F.lit(1)).alias("after"))
-    joined = b.join(a, keys, "full_outer")
-    before_n = F.coalesce(F.col("before"), F.lit(0))
-    after_n = F.coalesce(F.col("after"), F.lit(0))
+    replaced = delivered.select(F.col(key).alias("__k"))
+    marked = stored.join(replaced, stored[key] == replaced["__k"], "left")
+    s = marked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__before"),
+        F.count(F.when(F.col("__k").isNull(), F.lit(1))).alias("__kept"),
+    )
+    d = delivered.groupBy(*keys).agg(F.count(F.lit(1)).alias("__delivered"))
+    joined = s.join(d, keys, "full_outer")
+    before_n = F.coalesce(F.col("__before"), F.lit(0))
+    after_n = F.coalesce(F.col("__kept"), F.lit(0)) + F.coalesce(F.col("__delivered"), F.lit(0))
     return joined.select(*keys, before_n.alias("before"), after_n.alias("after"), (after_n - before_n).alias("change"))

@@ -139,10 +139,13 @@ def label_drift_by_delivery(spark: SparkSession, root: str) -> DataFrame:
     artists = read_table(spark, root, "unique_artists").select(*CATALOG_LAYOUTS["unique_artists"])
     lexicon = read_table(spark, root, "name_lexicon")
     good, _ = merges.split_delivery(lines, "unique_artists")
-    merged = merges.upsert(artists, merges.winners(good, "unique_artists"), "unique_artists")
-    return merges.count_drift(
+    delivered = merges.winners(good, "unique_artists").select(*CATALOG_LAYOUTS["unique_artists"])
+    # A row's label depends only on the row, so the merged table's labels are
+    # the kept stored rows' labels plus the delivered rows' labels.
+    return merges.upsert_drift(
         labels.normalized_artists(artists, lexicon, seed=42),
-        labels.normalized_artists(merged, lexicon, seed=42),
+        labels.normalized_artists(delivered, lexicon, seed=42),
+        "artistid",
         ["gender"],
     )
 
