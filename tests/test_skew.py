@@ -48,3 +48,20 @@ def test_canonical_rows_with_a_hot_id(spark):
     out = {r.artistid: r for r in quality.canonical_rows(df, "artistid").collect()}
     assert out["AR1"].rows == 2000 and not out["AR1"].conflict and out["AR1"].artistname == "Same"
     assert out["AR2"].conflict and out["AR2"].artistname is None and out["AR2"].trackid is None
+
+
+def test_upsert_drift_matches_counts_over_the_merged_table(spark):
+    from collections import Counter
+
+    cols = "artistid string, gender string"
+    # One id holds a third of the stored rows; a NULL id is never replaced.
+    stored_rows = [("hot", "male")] * 30 + [(f"a{i}", "female" if i % 3 else "male") for i in range(58)] + [(None, "female")] * 2
+    delivered_rows = [("hot", "female"), ("a1", "male"), ("new", "andy")]
+    stored = spark.createDataFrame(stored_rows, cols)
+    delivered = spark.createDataFrame(delivered_rows, cols)
+    got = {r.gender: (r.before, r.after, r.change) for r in merges.upsert_drift(stored, delivered, "artistid", ["gender"]).collect()}
+    replaced = {k for k, _ in delivered_rows}
+    before = Counter(g for _, g in stored_rows)
+    after = Counter(g for k, g in stored_rows if k not in replaced) + Counter(g for _, g in delivered_rows)
+    want = {g: (before[g], after[g], after[g] - before[g]) for g in set(before) | set(after)}
+    assert got == want
