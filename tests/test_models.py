@@ -47,6 +47,21 @@ def test_components_match_brute_force(spark):
     }
 
 
+def test_components_of_a_long_chain_with_adverse_order(spark):
+    # A made-up chain of 1,000 links whose ids alternate between low and high ends.
+    order = [i // 2 if i % 2 == 0 else 1001 - i // 2 for i in range(1001)]
+    rows = [(f"n{order[i + d]:05d}", f"link{i:05d}") for i in range(1000) for d in (0, 1)]
+    df = spark.createDataFrame(rows, "id string, via string")
+    got = {(r.cluster_id, r["size"]) for r in graph.components(df, "id", "via").collect()}
+    assert got == {("n00000", 1001)}
+
+
+def test_components_without_links(spark):
+    df = spark.createDataFrame([("a", None), ("b", "")], "id string, via string")
+    assert sorted(tuple(r) for r in graph.components(df, "id", "via").collect()) == [("a", "a", 1), ("b", "b", 1)]
+    assert graph.components(df.limit(0), "id", "via").count() == 0
+
+
 def test_name_model_beats_majority_on_held_out_names(spark):
     root = data_dir("sf0.1")
     artists = read_table(spark, root, "unique_artists")
