@@ -18,6 +18,8 @@ everything reachable over links.
    test on the full sets.
 5. Members that their hub did not tie to its group are then compared with the
    rest of their buckets, so no link that could join two groups is left out.
+   Shingles that only one of these texts has can be in no overlap; they bound how
+   similar it can be to any other text, and most pairs are ruled out by that.
 """
 
 from __future__ import annotations
@@ -112,6 +114,13 @@ def _sets(k: int):
     return run
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            shingles = np.frombuffer(packed.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), node)), pa.array(shingles)], ["node", "shingle"])
+
+
 def estimate(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """The likeliest Jaccard similarity of sets of ``n`` and ``m`` elements, given their registers."""
     above, below = (a > b).sum(axis=1), (a < b).sum(axis=1)
@@ -221,10 +230,21 @@ def near_duplicates(
         "labelled",
     )
     hub_label = labelled.where("node = hub").select("bucket", F.col("label").alias("hub_label"))
-    apart = labelled.join(hub_label, "bucket").where("label <> hub_label").select("bucket", F.col("node").alias("a"), F.col("label").alias("a_label"))
+    mixed = labelled.join(hub_label, "bucket").where("label <> hub_label").select("bucket").distinct()
+    open_members = scratch.keep(labelled.join(mixed, "bucket"), "open")
+    alone = (
+        full.join(open_members.select("node").distinct(), "node").mapInArrow(_elements, "node long, shingle long")
+        .groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node")).where("texts = 1")
+        .groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
+    )
+    most = classes.select("node", "n").join(alone, "node", "left").selectExpr("node", "n", "n - coalesce(alone, 0) AS common")
+    bounded = open_members.join(most, "node").where(f"100 * common >= {percent} * n").join(hub_label, "bucket")
+    side = lambda c: bounded.select("bucket", "hub_label", *(F.col(x).alias(f"{c}_{x}") for x in ("node", "n", "common", "label")))
+    overlap = "least(a_common, b_common)"
     rest = (
-        apart.join(labelled.where("node <> hub"), "bucket").where("label <> a_label")
-        .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+        side("a").where("a_label <> hub_label").drop("hub_label").join(side("b").drop("hub_label"), "bucket")
+        .where(f"a_label <> b_label AND 100 * {overlap} >= {percent} * (a_n + b_n - {overlap})")
+        .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
     )
     links = stars.union(confirm(rest, "bridges"))
     component = connected(links, "a", "b")
