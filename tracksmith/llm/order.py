@@ -37,11 +37,3 @@ def with_running_sum(ordered: DataFrame, value: Column, name: str, within: list[
         .withColumn(name, F.col(name) + F.col("_before")).drop("_before")
     )
 
-
-def with_rank(ordered: DataFrame, name: str) -> DataFrame:
-    """``ordered`` plus each row's place in the whole order, from 0."""
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_own"))
-    # One row per partition of the stored table, so this window stays small.
-    window = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_part", F.coalesce(F.sum("_own").over(window), F.lit(0)).alias("_before"))
-    return ordered.join(F.broadcast(starts), "_part").withColumn(name, F.col("_before") + F.col("_row")).drop("_before")

@@ -11,10 +11,10 @@ a cut parts at most one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracksmith.llm.order import in_order, with_rank
+from tracksmith.llm.order import in_order, with_running_sum
 from tracksmith.llm.scratch import Scratch
 
 SHARDS = 16
@@ -69,17 +69,21 @@ def balanced_shards(
     several = counted.groupBy("_group").agg(F.sum("n").alias("all")).where("all > 1").select("_group")
     cells = counted.join(several, "_group").withColumn("shard", F.col("_origin"))
     settled = _propagate(scratch, scratch.keep(cells, "linked"), total, shards, rounds)
-    labelled = named.join(settled.select("_group", "_origin", F.col("shard").alias("_label")), ["_group", "_origin"], "left")
+    # Only keys and counts are put in order; the rows themselves move once, to meet their places.
+    keys = named.groupBy("_group", "_key", "_origin").agg(F.count(F.lit(1)).alias("n"))
+    labelled = keys.join(settled.select("_group", "_origin", F.col("shard").alias("_label")), ["_group", "_origin"], "left")
     labelled = labelled.withColumn("_single", F.col("_label").isNull()).withColumn("_label", F.coalesce("_label", "_origin"))
     ordered = in_order(scratch, labelled, "ordered", "_label", "_single", "_group", "_key")
+    places = scratch.keep(with_running_sum(ordered, F.col("n"), "_first", []).select("_group", "_key", "_first"), "places")
+    repeat = F.row_number().over(Window.partitionBy("_group", "_key").orderBy("_first")) - 1
+    ranked = named.join(places, ["_group", "_key"]).withColumn("_rank", F.col("_first") + repeat)
     size, longer = divmod(total, shards)
-    ranked = with_rank(ordered, "_rank")
     edge = longer * (size + 1)  # the first shards hold one row more
     where = F.when(F.col("_rank") < edge, F.expr(f"_rank DIV {size + 1}")).otherwise(F.expr(f"{longer} + (_rank - {edge}) DIV {max(size, 1)}"))
     start = F.col(shard) * size + F.least(F.col(shard), F.lit(longer))
     return (
         ranked.withColumn(shard, where.cast("int")).withColumn(slot, (F.col("_rank") - start).cast("long"))
-        .drop("_group", "_key", "_origin", "_label", "_single", "_part", "_row", "_rank")
+        .drop("_group", "_key", "_origin", "_first", "_rank")
     )
 
 
