@@ -37,6 +37,8 @@ KINDS = (*PATTERNS, "term")
 WINDOW = 100  # characters on each side of an entity in which a term counts as close
 LEAST_TEXTS = 3  # different texts that must show a term close to an entity
 GENERALISE, REMOVE = 0.6, 0.9
+# Terms up to this number are sent to every task that counts them; more are joined by a shuffle.
+BROADCAST_TERMS = 500_000
 # A word of letters between white space, with at most one punctuation mark after it.
 TERM = r"(?<!\S)\p{L}{3,}+(?=[.,;:!?]?(?:\s|$))"
 
@@ -123,6 +125,8 @@ def _disclosing(scratch: Scratch, docs: DataFrame, mentions: DataFrame, close: D
     pairs = scratch.keep(seen, "pairs")
     wanted = scratch.keep(pairs.select("term").distinct(), "terms")
     words = docs.select(F.xxhash64("text").alias("mark"), F.monotonically_increasing_id().alias("row"), F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
+    if wanted.count() <= BROADCAST_TERMS:
+        wanted = F.broadcast(wanted)
     n_term = words.join(wanted, "term").groupBy("term").agg(F.countDistinct("row").alias("n_term"))
     n_entity = mentions.groupBy("kind", "value").agg(F.countDistinct("row").alias("n_entity"))
     n = F.lit(float(docs.count()))
