@@ -19,8 +19,8 @@ from tracksmith.llm.scratch import Scratch
 
 SHARDS = 16
 ROUNDS = 8
-# Rows that a shard may hold during the rounds, against an even share.
-SLACK = 1.05
+# Rows that a shard may hold during the rounds, against an even share; the last cut evens them out.
+SLACK = 1.25
 
 
 def _propagate(scratch: Scratch, cells: DataFrame, rows: int, shards: int, rounds: int) -> DataFrame:

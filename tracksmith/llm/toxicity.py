@@ -152,6 +152,8 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> M
         _fit, "buckets binary, weights binary, slope double, offset double"
     )
     found = fitted.first()
+    if found is None:  # no labelled text at all
+        return fit([], np.zeros(0))
     return Model(np.frombuffer(found.buckets, "<i8"), np.frombuffer(found.weights, "<f8"), found.slope, found.offset)
 
 
