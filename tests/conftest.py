@@ -51,11 +51,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        # A new folder each time: stored jobs must not find what an earlier session wrote.
+        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

@@ -125,9 +125,10 @@ def test_fetch_manifest_lands_skips_and_isolates_failures(spark, scratch_dir):
     out = {r.basename: r.status for r in landing.fetch_manifest(manifest, landed, dest).collect()}
     assert out == {"new.txt": "downloaded", "old.txt": "skipped", "missing.txt": "failed", "dup.txt": "conflict"}
     assert sorted(os.listdir(dest)) == ["new.txt"]
-    # Landing again into the same folder never replaces the file already there.
-    again = {r.basename: (r.status, r.error) for r in landing.fetch_manifest(manifest, landed, dest).collect()}
-    assert again["new.txt"][0] == "failed" and "already present" in again["new.txt"][1]
+    # Landing again into the same folder skips the file already there and tries the missing one again.
+    again = {r.basename: (r.status, r.bytes) for r in landing.fetch_manifest(manifest, landed, dest).collect()}
+    assert again["new.txt"] == ("skipped", os.path.getsize(os.path.join(dest, "new.txt")))
+    assert again["missing.txt"][0] == "failed"
     assert sorted(os.listdir(dest)) == ["new.txt"]
 
 

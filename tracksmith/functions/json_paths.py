@@ -31,10 +31,22 @@ def _is_string(node: Column) -> Column:
     return F.coalesce(F.schema_of_variant(node) == F.lit("STRING"), F.lit(False))
 
 
-def _key_step(key: str | Column) -> Column:
-    # Bracket notation keeps keys with dots or spaces intact.
-    key_col = F.lit(key) if isinstance(key, str) else key
-    return F.concat(F.lit("['"), key_col, F.lit("']"))
+def _member(node: Column, key: Column) -> Column:
+    """The value of ``key`` in an object; the key is looked up as it is, whatever characters it holds."""
+    return F.element_at(F.try_variant_get(node, "$", "map<string, variant>"), key)
+
+
+def _nodes(doc: Column, steps: list) -> list[Column]:
+    """``doc`` and the node that each step leads to."""
+    nodes, base, path = [doc], doc, "$"
+    for step in steps:
+        if isinstance(step, Column):
+            base, path = _member(nodes[-1], step), "$"
+            nodes.append(base)
+        else:
+            path += f"[{step}]" if isinstance(step, int) else f"['{step}']"
+            nodes.append(F.try_variant_get(base, path, "variant"))
+    return nodes
 
 
 def resolve_path(doc: Column, steps: list) -> Column:
@@ -42,11 +54,7 @@ def resolve_path(doc: Column, steps: list) -> Column:
 
     ``doc`` is a variant. ``value`` is the string at the end of the path.
     """
-    prefixes = [F.lit("$")]
-    for step in steps:
-        piece = F.lit(f"[{step}]") if isinstance(step, int) else _key_step(step)
-        prefixes.append(F.concat(prefixes[-1], piece))
-    nodes = [F.try_variant_get(doc, p, "variant") for p in prefixes]
+    nodes = _nodes(doc, steps)
     leaf = nodes[-1]
     value = F.when(_is_string(leaf), F.try_variant_get(leaf, "$", "string"))
     # The deepest resolving prefix is the last node that is not NULL; the path
@@ -76,10 +84,7 @@ def first_claim(body: Column, entity_id: Column, prop: str = "P21", parsed: bool
     doc = body if parsed else F.try_parse_json(body)
     steps = ["entities", entity_id] + [prop if s == "{prop}" else s for s in CLAIM_TAIL]
     resolved = resolve_path(doc, steps)
-    claims_path = F.concat(
-        F.lit("$['entities']"), _key_step(entity_id), F.lit("['claims']"), _key_step(prop)
-    )
-    claims = F.size(F.try_variant_get(doc, claims_path, "array<variant>"))
+    claims = F.size(F.try_variant_get(_member(_nodes(doc, ["entities"])[-1], entity_id), f"$['claims']['{prop}']", "array<variant>"))
     return F.struct(
         resolved["value"].alias("value_id"),
         resolved["status"].alias("status"),

@@ -50,4 +50,4 @@ def field_count(value: Column, sep: str = DEFAULT_SEP, strip_cr: bool = True) ->
 
 def is_plain_year(year: Column) -> Column:
     """True when the string is exactly four ASCII digits."""
-    return F.coalesce(year.rlike("^[0-9]{4}$"), F.lit(False))
+    return F.coalesce(year.rlike(r"\A[0-9]{4}\z"), F.lit(False))

@@ -259,7 +259,7 @@ def _fetcher(fetch: Callable[[str], tuple[int | None, str | None]]):
                 except Exception as exc:  # failures stay on their row
                     statuses.append(None)
                     bodies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
                 times.append(pd.Timestamp.now(tz="UTC"))
             yield batch.assign(
                 http_status=pd.array(statuses, dtype="Int32"),

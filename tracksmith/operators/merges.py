@@ -40,7 +40,20 @@ def winners(good: DataFrame, table: str) -> DataFrame:
     best = good.groupBy(key).agg(
         F.max(F.struct("received_at", "line_id", *[c for c in cols if c != key])).alias("w")
     )
-    return best.select(*[F.col(key) if c == key else F.col(f"w.{c}").alias(c) for c in cols], F.col("w.line_id").alias("line_id"))
+    return best.select(*[F.col(key) if c == key else F.col(f"w.{c}").alias(c) for c in cols], F.col("w.line_id").alias("line_id"), F.col("w.received_at").alias("received_at"))
+
+
+def not_outdated(delivered: DataFrame, newest: DataFrame, key: str) -> DataFrame:
+    """The winners that are no older than the line that last set their key. ``newest``: key, line_id, received_at."""
+    last = newest.select(F.col(key).alias("__k"), F.struct("received_at", "line_id").alias("__last"))
+    joined = delivered.join(last, delivered[key] == last["__k"], "left")
+    return joined.where(F.col("__last").isNull() | (F.struct("received_at", "line_id") >= F.col("__last"))).drop("__k", "__last")
+
+
+def latest_lines(newest: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """Per key, the newest line that has set it: key, line_id, received_at."""
+    both = newest.select(key, "line_id", "received_at").unionByName(delivered.select(key, "line_id", "received_at"))
+    return both.groupBy(key).agg(F.max(F.struct("received_at", "line_id")).alias("m")).select(key, "m.line_id", "m.received_at")
 
 
 def upsert(stored: DataFrame, delivered: DataFrame, table: str) -> DataFrame:

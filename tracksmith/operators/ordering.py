@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from tracksmith.operators.common import default_parallelism
 
-MAX_BUCKETS = 4096
-
-
 def _bucketize(df: DataFrame, order: str, buckets: int) -> DataFrame:
     qs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(order, qs, 1.0 / (4 * buckets)) if qs else []
+    if not cuts:
+        return df.withColumn("__bucket", F.lit(0))
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
     with_double = df.withColumn("__order_d", F.col(order).cast("double"))
     b = Bucketizer(splits=splits, inputCol="__order_d", outputCol="__bucket", handleInvalid="keep")
@@ -33,7 +32,8 @@ def max_before(df: DataFrame, order: str, value: str, out: str = "lead", buckets
     ``order`` must be unique (ties would see each other's values in one
     bucket but not across a bucket boundary).
     """
-    n = buckets or min(MAX_BUCKETS, max(1, (default_parallelism(df.sparkSession) or 64) * 4))
+    # About as many buckets as the input has splits, so buckets do not grow with the input.
+    n = buckets or max((default_parallelism(df.sparkSession) or 64) * 4, df.rdd.getNumPartitions())
     bucketed = _bucketize(df, order, n)
     per_bucket = bucketed.groupBy("__bucket").agg(F.max(value).alias("__bmax"))
     # One row per bucket: the scan over buckets is bounded by the bucket count.

@@ -37,8 +37,12 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         stacked = long if stacked is None else stacked.unionByName(long)
     per_value = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    return per_value.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("rows"),
+    spark = stacked.sparkSession
+    columns = spark.createDataFrame([(name, c) for name, df in tables.items() for c in df.columns], "table_name string, column_name string")
+    # The list of columns keeps those of empty tables in the result.
+    profiled = columns.join(per_value, ["table_name", "column_name"], "left")
+    return profiled.groupBy("table_name", "column_name").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(v == "", F.col("n"))), F.lit(0)).alias("empties"),
         F.coalesce(F.sum(F.when((v != "") & v.rlike(WHITESPACE_EDGE), F.col("n"))), F.lit(0)).alias("padded"),
@@ -112,12 +116,12 @@ def multi_valued(df: DataFrame, key: str, value: str, values_name: str) -> DataF
 def invalid_years(dated: DataFrame, low: int = 1900, high: int = 2099) -> DataFrame:
     """Distinct year strings that are not four ASCII digits in [low, high]."""
     y = F.col("songyear")
-    valid = y.rlike("^[0-9]{4}$") & y.try_cast("int").between(low, high)
+    valid = y.rlike(r"\A[0-9]{4}\z") & y.try_cast("int").between(low, high)
     counts = dated.where(~F.coalesce(valid, F.lit(False))).groupBy("songyear").agg(
         F.count(F.lit(1)).alias("rows")
     )
     trimmed = trim_ws(y)
-    as_int = F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("int"))
+    as_int = F.when(trimmed.rlike(r"\A[0-9]+\z"), trimmed.try_cast("int"))
     return counts.select("songyear", "rows", as_int.alias("as_integer"))
 
 

@@ -31,6 +31,7 @@ from tracksmith.plans.sql_parts import REPORTS_SELECT, SPLIT_LINES_CTE, labelled
 from tracksmith.sinks.reports import export_csv, publish_report
 from tracksmith.sinks.storage import (
     committed_attempt,
+    content_fingerprint,
     input_fingerprint,
     latest_version,
     stage_once,
@@ -122,9 +123,16 @@ def publish_all(rows: DataFrame, reports_root: str, tag: str) -> None:
 
 
 def build_reports_to(labelled: DataFrame, dated: DataFrame, reports_root: str, seed: int = 42) -> DataFrame:
-    """Compute all three reports, store them together, then publish each."""
+    """Compute all three reports, store them together, then publish each.
+
+    Computed rows are kept per input, so new input replaces the published reports
+    and a rerun over the same input computes nothing.
+    """
     spark = labelled.sparkSession
-    computed = f"{reports_root}/_computed"
+    keyed = input_fingerprint(labelled, dated) if labelled.inputFiles() and dated.inputFiles() else (
+        f"{content_fingerprint(labelled)}-{content_fingerprint(dated)}"
+    )
+    computed = f"{reports_root}/_computed/{keyed}"
     rows, _ = stage_once(spark, lambda: report_rows(labelled, dated, seed), computed, files=1)
     tag = committed_attempt(spark, computed).rstrip("/").split("/")[-1].replace("attempt-", "")
     publish_all(rows, reports_root, tag=tag)
@@ -182,7 +190,7 @@ def build_reports(spark: SparkSession, root: str) -> DataFrame:
     lexicon = read_table(spark, root, "name_lexicon")
     dated = read_table(spark, root, "tracks_per_year")
     labelled = labels.label_artists(artists, lexicon, "gender")
-    reports_root = workspace(spark, "build_reports", input_fingerprint(artists, lexicon, dated))
+    reports_root = workspace(spark, "build_reports")
     return build_reports_to(labelled, dated, reports_root)
 
 

@@ -9,6 +9,7 @@ from tracksmith.operators import labels, merges, ordering
 from tracksmith.plans.sql_parts import SPLIT_LINES_CTE, labelled_artists_cte
 from tracksmith.sinks.storage import (
     content_fingerprint,
+    has_version,
     input_fingerprint,
     latest_version,
     publish_version,
@@ -61,9 +62,10 @@ def merge_delivery(
 
     The current version (or ``base`` for the first merge) is merged with the
     winning delivered rows and committed as one new version tagged with the
-    delivery's fingerprint; quarantined lines are stored beside it. Running
-    the same delivery again finds its tag on the current version and changes
-    nothing. Returns (merged table, quarantine).
+    delivery's fingerprint; quarantined lines are stored beside it. The newest
+    line behind each key is stored too, so an older delivery that arrives late
+    does not win, and a delivery that was merged before changes nothing. Returns
+    (merged table, quarantine).
     """
     spark = lines.sparkSession
     relevant = lines.where(F.col("file_name") == f"{table}.txt")
@@ -72,12 +74,21 @@ def merge_delivery(
     good, quarantine = merges.split_delivery(relevant, table)
     quarantined, _ = stage_once(spark, lambda: quarantine, quarantine_root)
     current = latest_version(spark, store_root)
-    if current is not None and current[1] == tag:
+    if current is not None and has_version(spark, store_root, tag):
         return spark.read.parquet(current[2]), quarantined
     if current is None and base is None:
         raise FileNotFoundError(f"no stored version under {store_root} and no base table given")
     stored = spark.read.parquet(current[2]) if current is not None else base
-    merged = merges.upsert(stored.select(*CATALOG_LAYOUTS[table]), merges.winners(good, table), table)
+    key, stamps = merges.key_of(table), f"{store_root}/_newest"
+    delivered = merges.winners(good, table)
+    if latest_version(spark, stamps):
+        newest = read_latest(spark, stamps)
+        delivered = merges.not_outdated(delivered, newest, key)
+    else:
+        newest = delivered.limit(0)
+    # Stored first: a run stopped before the table's new version can be repeated.
+    publish_version(merges.latest_lines(newest, delivered, key), stamps)
+    merged = merges.upsert(stored.select(*CATALOG_LAYOUTS[table]), delivered, table)
     publish_version(merged, store_root, tag=tag)
     return read_latest(spark, store_root), quarantined
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracksmith.sinks.storage import input_fingerprint, stage_once, workspace
+from tracksmith.sinks.storage import input_fingerprint, publish_version, workspace
 from tracksmith.sources import landing
 from tracksmith.sources.tables import read_table
 
@@ -44,10 +44,11 @@ SELECT 'unexpected', f.path, f.length FROM landed_files f WHERE f.path NOT IN (S
 """
 
 
-def fetch_manifest(spark: SparkSession, root: str, dest: str | None = None, fetch=landing.copy_url) -> DataFrame:
-    """Land every manifest URL not yet landed; one status row per URL, stored once.
+def fetch_manifest(spark: SparkSession, root: str, dest: str | None = None, fetch=landing.copy_url, partitions: int | None = 16) -> DataFrame:
+    """Land every manifest URL not yet landed; one status row per URL.
 
-    A stopped run resumes: a partially written status table is ignored.
+    Each run stores its own statuses. Files that are present are skipped, so a
+    later run fetches again only what failed or what a stopped run left out.
 
     ``dest`` defaults to a ``landing`` folder under the shared folder; it must
     be a path every executor can write through the local file system.
@@ -56,9 +57,13 @@ def fetch_manifest(spark: SparkSession, root: str, dest: str | None = None, fetc
     landed = read_table(spark, root, "landed_files")
     run = workspace(spark, "fetch_manifest", input_fingerprint(manifest, landed))
     target = dest or _local_path(workspace(spark, "landing"))
-    status, _ = stage_once(spark, lambda: landing.fetch_manifest(manifest, landed, target, fetch, partitions=16), f"{run}/status")
-    return status
+    status = landing.fetch_manifest(manifest, landed, target, fetch, partitions=partitions)
+    return spark.read.parquet(publish_version(status, f"{run}/status"))
 
 
 def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+    """The path of a ``file:`` URI; other stores are refused, since files are landed through the local file system."""
+    path = uri[len("file:"):] if uri.startswith("file:") else uri
+    if "://" in path:
+        raise ValueError(f"files cannot be landed in {uri}; name a folder that every executor can write as dest")
+    return path

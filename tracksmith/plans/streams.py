@@ -1,25 +1,33 @@
 """Streaming jobs run to completion over the delivered lines and responses.
 
 Each job streams ``<root>/<table>.parquet`` with a checkpoint under the
-shared folder (keyed by the input's file fingerprint), runs until all
+shared folder (named after the source folder), runs until all
 available input is processed (``availableNow``), and returns the stored
 result. Running it again resumes from its checkpoint and finds nothing new.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracksmith.operators import labels
 from tracksmith.plans.sql_parts import SPLIT_LINES_CTE, labelled_artists_cte
-from tracksmith.sinks.storage import input_fingerprint, workspace
+from tracksmith.sinks.storage import workspace
 from tracksmith.sources.tables import read_table, table_path
 from tracksmith.streaming import deliveries as streams
 from tracksmith.streaming.changelog import current_view
 
 
+def _source_key(*inputs: DataFrame) -> str:
+    """Names a checkpoint after the folders it reads, so new files continue it."""
+    folders = sorted({f.rpartition("/")[0] for df in inputs for f in df.inputFiles()})
+    return hashlib.sha1("\n".join(folders).encode()).hexdigest()[:16]
+
+
 def _base(spark: SparkSession, name: str, *inputs: DataFrame) -> str:
-    return workspace(spark, "streams", name, input_fingerprint(*inputs))
+    return workspace(spark, "streams", name, _source_key(*inputs))
 
 
 def _lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

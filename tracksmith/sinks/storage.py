@@ -164,6 +164,11 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str, str] | Non
     return found[-1] if found else None
 
 
+def has_version(spark: SparkSession, root: str, tag: str) -> bool:
+    """Whether any committed version under ``root`` carries ``tag``."""
+    return any(t == tag for _, t, _ in _versions(spark, root))
+
+
 def publish_version(
     df: DataFrame,
     root: str,
@@ -215,14 +220,15 @@ def content_fingerprint(df: DataFrame, *cols: str) -> str:
 def input_fingerprint(*dfs: DataFrame) -> str:
     """Fingerprint of the files behind file-based DataFrames (paths, sizes, times).
 
-    Reads only file metadata, so it is cheap at any scale; a changed input
-    gives a new fingerprint and therefore a fresh output location.
+    Reads only file metadata, with one listing per folder whatever the number of
+    files; a changed input gives a new fingerprint and so a fresh output location.
     """
     parts = []
     for df in dfs:
-        spark = df.sparkSession
-        for f in sorted(df.inputFiles()):
-            fs, jpath = file_system(spark, f)
-            st = fs.getFileStatus(jpath)
-            parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+        wanted = set(df.inputFiles())
+        for folder in sorted({f.rpartition("/")[0] for f in wanted}):
+            fs, jpath = file_system(df.sparkSession, folder)
+            found = {f"{folder}/{st.getPath().toUri().getRawPath().rpartition('/')[2]}": st for st in fs.listStatus(jpath)}
+            for f in sorted(wanted & found.keys()):
+                parts.append(f"{f}:{found[f].getLen()}:{found[f].getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]

@@ -93,14 +93,16 @@ def _lander(dest: str, fetch: Callable[[str, str], int]):
         for batch in batches:
             statuses, sizes, errors = [], [], []
             for url, name in zip(batch["url"], batch["basename"]):
+                target = os.path.join(dest, name)
                 try:
-                    sizes.append(fetch(url, os.path.join(dest, name)))
-                    statuses.append("downloaded")
+                    present = os.path.exists(target)
+                    sizes.append(os.path.getsize(target) if present else fetch(url, target))
+                    statuses.append("skipped" if present else "downloaded")
                     errors.append(None)
                 except Exception as exc:  # one failed URL does not stop the rest
                     sizes.append(None)
                     statuses.append("failed")
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield batch.assign(status=statuses, bytes=pd.array(sizes, dtype="Int64"), error=errors)
 
     return run
@@ -117,7 +119,8 @@ def fetch_manifest(
     """Land every URL planned for download; one status row per manifest URL.
 
     Rows planned as ``skipped``, ``invalid`` or ``conflict`` keep that status;
-    the rest become ``downloaded`` or ``failed`` with the error text.
+    the rest become ``downloaded`` or ``failed`` with the error text. A file that
+    is already in ``dest``, from an earlier run or a retried task, is ``skipped``.
     ``partitions`` bounds the number of concurrent downloads.
     """
     plan = plan_downloads(manifest, landed, prefix)
