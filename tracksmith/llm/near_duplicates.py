@@ -16,10 +16,9 @@ everything reachable over links.
    meets the most others over all bands, not each with each. A candidate pair
    first passes a joint likelihood estimate from both sketches, then the exact
    test on the full sets.
-5. Members that their hub did not tie to its group are then compared with the
-   rest of their buckets, so no link that could join two groups is left out.
-   Shingles that only one of these texts has can be in no overlap; they bound how
-   similar it can be to any other text, and most pairs are ruled out by that.
+5. Members that their hub did not tie to its group could still be linked to other
+   members, and a lost link would part a group. Sets that similar share one of
+   their rarest shingles, so these members meet over those, not each with each.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracksmith.llm.hashing import Words, blocks, mix, runs
@@ -118,7 +117,35 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for node, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             shingles = np.frombuffer(packed.as_buffer(), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), node)), pa.array(shingles)], ["node", "shingle"])
+            n = len(shingles)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, node)), pa.array(np.full(n, n)), pa.array(shingles)], ["node", "n", "shingle"])
+
+
+def sharing_rare_shingles(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different labels that hold every pair of at least ``percent`` similarity.
+
+    ``sets`` has ``node, shingles`` and ``labels`` has ``node, label``. Shingles are put in one order,
+    rare ones first. The first shingle that two sets share has all their others behind it in both, so
+    ``rest``, the shingles from it to the end, must reach the least overlap of two such sets. Few
+    shingles of a set have so many behind them, and those are its rarest.
+    """
+    elements = sets.join(labels.select("node"), "node").select("node", "shingles").mapInArrow(_elements, "node long, n long, shingle long")
+    shared = elements.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    common_first = Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle"))
+    heads = (
+        elements.join(shared, "shingle").withColumn("rest", F.row_number().over(common_first))
+        .where(f"100 * rest >= {percent} * n").join(labels, "node").select("shingle", "node", "n", "rest", "label")
+    )
+    heads = Scratch(sets.sparkSession, "rare-shingles").keep(heads, "heads")
+    between = heads.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
+    side = lambda c: heads.select("shingle", *(F.col(x).alias(f"{c}_{x}") for x in ("node", "n", "rest", "label")))
+    smaller = side("a").where(f"{100 + percent} * a_rest >= {2 * percent} * a_n").join(between, "shingle")
+    return (
+        smaller.join(side("b"), "shingle")
+        .where("a_label <> b_label AND (a_n < b_n OR a_n = b_n AND a_node < b_node)")
+        .where(f"{100 + percent} * least(a_rest, b_rest) >= {percent} * (a_n + b_n)")
+        .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
+    )
 
 
 def estimate(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -225,27 +252,11 @@ def near_duplicates(
 
     stars = confirm(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")), "stars")
     group = connected(stars, "a", "b")
-    labelled = scratch.keep(
-        members.join(group, "node", "left").select("bucket", "node", "hub", F.coalesce("label", "node").alias("label")),
-        "labelled",
-    )
-    hub_label = labelled.where("node = hub").select("bucket", F.col("label").alias("hub_label"))
-    mixed = labelled.join(hub_label, "bucket").where("label <> hub_label").select("bucket").distinct()
-    open_members = scratch.keep(labelled.join(mixed, "bucket"), "open")
-    alone = (
-        full.join(open_members.select("node").distinct(), "node").mapInArrow(_elements, "node long, shingle long")
-        .groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node")).where("texts = 1")
-        .groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
-    )
-    most = classes.select("node", "n").join(alone, "node", "left").selectExpr("node", "n", "n - coalesce(alone, 0) AS common")
-    bounded = open_members.join(most, "node").where(f"100 * common >= {percent} * n").join(hub_label, "bucket")
-    side = lambda c: bounded.select("bucket", "hub_label", *(F.col(x).alias(f"{c}_{x}") for x in ("node", "n", "common", "label")))
-    overlap = "least(a_common, b_common)"
-    rest = (
-        side("a").where("a_label <> hub_label").drop("hub_label").join(side("b").drop("hub_label"), "bucket")
-        .where(f"a_label <> b_label AND 100 * {overlap} >= {percent} * (a_n + b_n - {overlap})")
-        .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
-    )
+    labelled = members.join(group, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+    labelled = scratch.keep(labelled, "labelled")
+    parted = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
+    still_open = scratch.keep(labelled.join(parted, "bucket").select("node", "label").distinct(), "open")
+    rest = sharing_rare_shingles(full, still_open, percent)
     links = stars.union(confirm(rest, "bridges"))
     component = connected(links, "a", "b")
     by_content = classes.join(component, "node", "left").select("content", F.coalesce("label", "node").alias("label"))
