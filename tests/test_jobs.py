@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, duck
 from tracksmith.operators import labels, lookups
 from tracksmith.plans import catalog_jobs, deliveries
+from tracksmith.plans import lookups as lookup_jobs
 from tracksmith.sinks.reports import read_report
 from tracksmith.sinks.storage import IncompleteOutputError, child_dirs
 from tracksmith.sources import landing
@@ -180,6 +181,24 @@ def test_offline_fetch_reports_misses_as_failed(spark):
     assert row.body is None and row.error.startswith("ConnectionError: offline")
 
 
+def test_lookup_job_fetches_again_only_what_failed(spark):
+    root = data_dir("sf0.001")
+    offline = {(r.kind, r.key): r for r in lookup_jobs.batch_lookup(spark, root).collect()}
+    failed = {k for k, r in offline.items() if r.error}
+    assert failed
+    calls = spark.sparkContext.accumulator(0)
+
+    def answer(url):
+        calls.add(1)
+        return 200, "{}"
+
+    for _ in range(2):  # the second call finds everything answered
+        online = {(r.kind, r.key): r for r in lookup_jobs.batch_lookup(spark, root, answer).collect()}
+        assert online.keys() == offline.keys() and not any(r.error for r in online.values())
+        assert {k for k, r in online.items() if r.source == "fetch"} == failed
+        assert calls.value == len(failed)
+
+
 def test_retry_plan_backoff_and_failure_kinds(spark):
     import datetime as dt
 

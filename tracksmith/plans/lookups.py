@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksmith.functions.urls import DEFAULT_DOCS_PREFIX, DEFAULT_SEARCH_API, search_url
 from tracksmith.operators import labels, lookups
 from tracksmith.plans.sql_parts import LEXICON_CTE, TOKEN_EXPR
-from tracksmith.sinks.storage import input_fingerprint, stage_once, workspace
+from tracksmith.sinks.storage import input_fingerprint, latest_version, publish_version, read_latest, stage_once, workspace
 from tracksmith.sources.tables import read_table
 
 
@@ -291,38 +291,49 @@ def enrich_with_udf(spark: SparkSession, root: str) -> DataFrame:
     return lookups.enrich_with_udf(artists, "artistname", _script_of, "script")
 
 
+def _responses(
+    spark: SparkSession, folder: str, keys: DataFrame, key: str, url: Column, fetch, partitions: int | None, cache: DataFrame
+) -> DataFrame:
+    """One stored response per key; keys whose last fetch failed, and new ones, are fetched again."""
+    if latest_version(spark, folder) is None:
+        publish_version(lookups.batch_lookup(keys, key, url, fetch, partitions, cache=cache), folder)
+        return read_latest(spark, folder)
+    stored = read_latest(spark, folder)
+    answered = stored.where("source = 'cache' OR http_status BETWEEN 200 AND 299")
+    due = keys.join(answered.select(key), key, "left_anti")
+    if due.isEmpty():
+        return stored
+    fetched = lookups.batch_lookup(due, key, url, fetch, partitions, cache=cache)
+    publish_version(answered.unionByName(fetched), folder)
+    return read_latest(spark, folder)
+
+
 def batch_lookup(
     spark: SparkSession, root: str, fetch=lookups.offline_fetch, partitions: int | None = None
 ) -> DataFrame:
-    """Search response per distinct name and entity document per first hit, stored once.
+    """Search response per distinct name and entity document per first hit.
 
     The logged search responses and entity documents serve as a response
     cache; keys they lack go to ``fetch``. By default nothing is sent over the
     network (those keys are reported as failed rows); pass
     ``lookups.default_fetch`` to query the live endpoints, and ``partitions``
-    to bound the number of concurrent requests. Both rounds are
-    stored write-once under the shared folder, keyed by the input files.
+    to bound the number of concurrent requests. Responses are stored under the
+    shared folder, keyed by the input files; a later call fetches only what
+    failed before.
     """
     artists = read_table(spark, root, "unique_artists")
     responses = read_table(spark, root, "search_responses")
     docs = read_table(spark, root, "entity_docs")
     names = artists.select("artistname").where(F.col("artistname").isNotNull()).distinct()
     run = workspace(spark, "batch_lookup", input_fingerprint(artists, responses, docs))
-    searches, _ = stage_once(
-        spark,
-        lambda: lookups.batch_lookup(names, "artistname", search_url(F.col("artistname")), fetch, partitions, cache=responses),
-        f"{run}/search_responses",
+    searches = _responses(
+        spark, f"{run}/search_responses", names, "artistname", search_url(F.col("artistname")), fetch, partitions, responses
     )
     hits = lookups.parse_search_responses(searches).where(F.col("first_id").isNotNull())
-    doc_cache = docs.withColumn("http_status", F.lit(200))
-    fetched_docs, _ = stage_once(
-        spark,
-        lambda: lookups.batch_lookup(
-            hits.select(F.col("first_id").alias("entity_id")), "entity_id",
-            F.concat(F.lit(DEFAULT_DOCS_PREFIX), F.col("entity_id"), F.lit(".json")), fetch, partitions,
-            cache=doc_cache,
-        ),
-        f"{run}/entity_docs",
+    entities = hits.select(F.col("first_id").alias("entity_id")).distinct()
+    doc_url = F.concat(F.lit(DEFAULT_DOCS_PREFIX), F.col("entity_id"), F.lit(".json"))
+    fetched_docs = _responses(
+        spark, f"{run}/entity_docs", entities, "entity_id", doc_url, fetch, partitions, docs.withColumn("http_status", F.lit(200))
     )
     cols = ["url", "http_status", "error", "fetched_at", "source"]
     return searches.select(F.lit("search").alias("kind"), F.col("artistname").alias("key"), *cols).unionByName(
