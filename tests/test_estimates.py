@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir, duck
+from tracksmith.operators.sketches import heavy_hitters
 from tracksmith.plans import estimates
 
 
@@ -54,16 +55,15 @@ def test_heavy_hitters_complete_and_close(spark, tables):
         assert abs(est - true[name]) <= 0.001 * n
 
 
-def test_heavy_hitters_small_summaries_keep_bound(spark):
-    """With tiny summaries (k=3) the undercount stays within N/(k+1)."""
+def test_heavy_hitters_small_sketches_keep_bound(spark):
+    """With a sketch of 24 values the overcount stays within an eighth of the rows."""
     rows = [("hot",)] * 400 + [("warm",)] * 150 + [(f"cold{i}",) for i in range(450)] + [(None,)] * 20
     df = spark.createDataFrame(rows, "artistname string").repartition(4)
-    from tracksmith.operators.sketches import heavy_hitters
-
-    got = {r.artistname: r.est_tracks for r in heavy_hitters(df, "artistname", support=0.3, k=3).collect()}
+    got = {r.artistname: r.est_tracks for r in heavy_hitters(df, "artistname", support=0.3, items=24).collect()}
     true = {"hot": 400, "warm": 150}
     assert "hot" in got
     for name, est in got.items():
-        # Nothing below support - 1/(k+1) of the rows, undercount at most N/(k+1).
-        assert true.get(name, 1) >= (0.3 - 0.25) * 1020
-        assert true[name] - 1020 / 4 <= est <= true[name]
+        assert true.get(name, 1) >= (0.3 - 0.125) * 1020
+        assert true[name] <= est <= true[name] + 1020 / 8
+    assert heavy_hitters(df.where("artistname IS NULL"), "artistname").count() == 0
+    assert heavy_hitters(df.limit(0), "artistname").count() == 0

@@ -5,17 +5,16 @@
   a shuffle of every (year, name) pair;
 * quantiles of tracks per name: Greenwald-Khanna (``percentile_approx``) with
   rank error 1/accuracy;
-* heavy hitters: Misra-Gries summaries of at most ``k`` counters per partition,
-  merged by summing and filtered against ``N`` from a scalar subquery; only
-  ``k`` rows per partition reach the shuffle;
+* heavy hitters: ``approx_top_k``, one mergeable sketch of bounded size per
+  partition, in the same scan that counts the rows;
 * samples: the keyed draw, so a track is in or out of every run and year.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,40 +51,18 @@ def count_quantiles(
     )
 
 
-def _misra_gries(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counters = counters.add(batch[column].dropna().value_counts(), fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame(
-            {"item": counters.index.astype(object), "cnt": counters.values.astype("int64"), "total": False}
-        )
-        yield pd.concat(
-            [out, pd.DataFrame({"item": [None], "cnt": [total], "total": [True]})], ignore_index=True
-        )
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, items: int = 10_000) -> DataFrame:
     """Values holding at least ``support`` of all rows, with estimated counts.
 
-    Estimates undercount by at most N/(k+1); every value with a true share of
-    ``support`` or more is returned, and none below ``support - 1/(k+1)``.
+    Estimates overcount by at most 3/``items`` of the rows; every value with a
+    true share of ``support`` or more is returned, and none below
+    ``support - 3/items``. NULL is not a value but counts as a row.
     """
-    summaries = df.select(column).mapInPandas(
-        _misra_gries(column, k), schema="item string, cnt long, total boolean"
-    )
-    n_rows = summaries.where("total").agg(F.sum("cnt").alias("n"))
-    est = summaries.where(~F.col("total")).groupBy("item").agg(F.sum("cnt").alias("est"))
-    threshold = (support - 1.0 / (k + 1)) * n_rows.scalar()
-    return est.where(F.col("est") >= threshold).select(
-        F.col("item").alias(column), F.col("est").cast("bigint").alias("est_tracks")
+    most = min(items, math.ceil(1 / max(support - 3 / items, 1 / items)))
+    top = F.expr(f"approx_top_k(`{column}`, {most}, {items}) FILTER (WHERE `{column}` IS NOT NULL)")
+    counted = df.agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    return counted.select("n", F.inline("top")).where(F.col("count") >= support * F.col("n")).select(
+        F.col("item").alias(column), F.col("count").cast("bigint").alias("est_tracks")
     )
 
 

@@ -27,7 +27,7 @@ def approx_tracks_per_artist_quantiles(spark: SparkSession, root: str) -> DataFr
 def heavy_hitter_artists(spark: SparkSession, root: str) -> DataFrame:
     """Credited names holding at least 1% of track rows, with estimated counts."""
     tracks = read_table(spark, root, "unique_tracks")
-    return sketches.heavy_hitters(tracks, "artistname", support=0.01, k=2000)
+    return sketches.heavy_hitters(tracks, "artistname", support=0.01)
 
 
 def sample_tracks_by_year(spark: SparkSession, root: str) -> DataFrame:
