@@ -12,7 +12,7 @@ from tracksmith.operators import labels, lookups
 from tracksmith.plans import catalog_jobs, deliveries
 from tracksmith.plans import lookups as lookup_jobs
 from tracksmith.sinks.reports import read_report
-from tracksmith.sinks.storage import IncompleteOutputError, child_dirs
+from tracksmith.sinks.storage import IncompleteOutputError, child_dirs, workspace
 from tracksmith.sources import landing
 from tracksmith.sources.tables import read_delimited, read_table
 
@@ -44,6 +44,44 @@ def test_ingest_is_write_once_and_returns_stored_rows(spark, scratch_dir):
     assert sum(t.count() for t in again.values()) == total
 
 
+def test_ingest_keeps_lines_of_other_files(spark, scratch_dir):
+    lines = spark.createDataFrame(
+        [(1, "unique_tracks.txt", "t<SEP>s<SEP>a<SEP>x"), (2, "labels.txt", "p<SEP>q"), (3, None, "r")],
+        "line_id long, file_name string, value string",
+    ).withColumn("received_at", F.lit("2024-01-01").cast("timestamp"))
+    rows = catalog_jobs.as_fields(catalog_jobs.ingest_to(lines, os.path.join(scratch_dir, "ingest"))).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (1, "unique_tracks", "t", "s", "a", "x"), (2, "labels", "p", "q", None, None), (3, None, "r", None, None, None)
+    ]
+
+
+def test_reports_in_one_folder_follow_their_input(spark):
+    counts = []
+    for tables in ("sf0.001", "odd", "sf0.001"):
+        rows = catalog_jobs.build_reports(spark, data_dir(tables)).where("report = 'gender_count'")
+        published = read_report(spark, workspace(spark, "build_reports"), "gender_count")
+        counts.append(sorted((r.gender or "", r["count"]) for r in published.collect()))
+        assert counts[-1] == sorted((r.gender or "", r["count"]) for r in rows.collect())
+    assert counts[0] == counts[2] != counts[1]
+
+
+def test_an_older_delivery_never_wins(spark, scratch_dir):
+    def delivery(line_id, title, day):
+        row = (line_id, "unique_tracks.txt", f"t1<SEP>s<SEP>a<SEP>{title}", day)
+        return spark.createDataFrame([row], "line_id long, file_name string, value string, day string").select(
+            "line_id", "file_name", "value", F.to_timestamp("day").alias("received_at")
+        )
+
+    base = spark.createDataFrame([("t1", "s", "a", "stored"), ("t2", "s", "b", "kept")], "trackid string, songid string, artistname string, songtitle string")
+    store = os.path.join(scratch_dir, "merged")
+    old, new = delivery(1, "old", "2024-01-01"), delivery(2, "new", "2024-01-02")
+    titles = []
+    for lines in (old, new, old, delivery(0, "older", "2023-12-31")):
+        merged, _ = deliveries.merge_delivery(lines, "unique_tracks", store, base)
+        titles.append(sorted(r.songtitle for r in merged.collect()))
+    assert titles == [["kept", "old"], ["kept", "new"], ["kept", "new"], ["kept", "new"]]
+
+
 def test_enrich_rejects_partial_output(spark, scratch_dir):
     root = data_dir("sf0.001")
     path = os.path.join(scratch_dir, "unique_artists_with_gender")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tracksmith.operators import labels
+from tracksmith.plans import streams as stream_jobs
 from tracksmith.sources.tables import read_table
 from tracksmith.streaming import deliveries as streams
 from tracksmith.streaming.changelog import changelog_sink, committed_rows, compact, current_view
@@ -90,6 +91,31 @@ def test_gender_and_dedupe_streams_match_batch(spark, scratch_dir):
     assert {r.line_id for r in view.collect()} == want_ids
 
 
+def test_very_common_name_counts_exactly(spark, scratch_dir):
+    rows = [(i, "tracks_per_year.txt", f"{1999 + i % 2}<SEP>u{i}<SEP>{'hot' if i % 10 else 'rare'}<SEP>x") for i in range(500)]
+    src = os.path.join(scratch_dir, "incoming")
+    _deliver(spark.createDataFrame(rows, "line_id long, file_name string, value string"), src, 0)
+    labelled = spark.createDataFrame([("hot", "male")] * 3 + [("hot", "female"), ("rare", "male")], "artistname string, gender string")
+    log = os.path.join(scratch_dir, "log")
+    streams.gender_year_stream(streams.file_stream(spark, src), labelled, log, os.path.join(scratch_dir, "cp")).awaitTermination()
+    view = current_view(spark, log, ["gender", "songyear"], ["count"], "gender string, songyear string, count long")
+    # Even ids hold all 50 rare lines and 200 hot ones, odd ids 250 hot ones.
+    assert {(r.gender, r.songyear): r["count"] for r in view.collect()} == {
+        ("male", "1999"): 650, ("female", "1999"): 200, ("male", "2000"): 750, ("female", "2000"): 250
+    }
+
+
+def test_stream_job_continues_when_a_file_arrives(spark, scratch_dir):
+    _, arrivals = _split_arrivals(spark, scratch_dir)
+    folder = os.path.join(scratch_dir, "delivery_lines.parquet")
+    seen = 0
+    for part in arrivals[:2]:
+        part.coalesce(1).write.mode("append").parquet(folder)
+        seen += part.count()
+        rows = stream_jobs.stream_ingest_deliveries(spark, scratch_dir)
+        assert rows.count() == rows.select("line_id").distinct().count() == seen
+
+
 def test_changelog_replay_of_committed_batch_writes_nothing(spark, scratch_dir):
     root = os.path.join(scratch_dir, "log")
     sink = changelog_sink(root)

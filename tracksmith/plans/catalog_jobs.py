@@ -4,7 +4,8 @@ Three stages, each usable alone or chained:
 
 * ingest: delivered lines -> ``unique_artists``, ``tracks_per_year`` and
   ``unique_tracks`` Parquet tables (fields split by position; ``line_id`` is
-  kept as a lineage column), write-once;
+  kept as a lineage column), write-once; lines of any other file are kept in
+  ``other_files``;
 * enrich: stored artists -> ``unique_artists_with_gender`` (raw lexicon
   class), write-once;
 * reports: labels normalized with the keyed draw, then artists per gender,
@@ -38,22 +39,30 @@ from tracksmith.sinks.storage import (
     workspace,
     write_once,
 )
-from tracksmith.sources.deliveries import lines_for_table
+from tracksmith.sources.deliveries import lines_for_table, split_lines
 from tracksmith.sources.tables import CATALOG_LAYOUTS, read_table
 
 CATALOG_FILES = {"unique_artists": 6, "tracks_per_year": 3, "unique_tracks": 3}
 ENRICHED_FILES = 6
+OTHER_FILES = "other_files"
 REPORT_NAMES = ("gender_count", "gender_yearly", "yearly_track_count_sorted")
 
 Store = Callable[[DataFrame, str, "int | None"], DataFrame]
 
 
 def ingest_lines(lines: DataFrame, store: Store, files: dict | None = CATALOG_FILES) -> dict[str, DataFrame]:
-    """Split delivered lines into the three catalogue tables and store each."""
+    """Split delivered lines into the three catalogue tables and store each.
+
+    Lines whose file is none of the three are stored as ``OTHER_FILES``, if there are any.
+    """
     out = {}
     for table, cols in CATALOG_LAYOUTS.items():
         rows = lines_for_table(lines, table).select("line_id", *cols)
         out[table] = store(rows, table, (files or {}).get(table))
+    known = F.col("file_name").isin(*[f"{table}.txt" for table in CATALOG_LAYOUTS])
+    other = lines.where(~F.coalesce(known, F.lit(False)))
+    if not other.isEmpty():
+        out[OTHER_FILES] = store(split_lines(other), OTHER_FILES, None)
     return out
 
 
@@ -61,6 +70,9 @@ def as_fields(tables: dict[str, DataFrame]) -> DataFrame:
     """Stored catalogue rows as ``line_id, table_name, field1..field4``."""
     parts = []
     for table, df in tables.items():
+        if table == OTHER_FILES:
+            parts.append(df)
+            continue
         cols = CATALOG_LAYOUTS[table]
         parts.append(df.select("line_id", F.lit(table).alias("table_name"),
                                *[F.col(c).alias(f"field{i + 1}") for i, c in enumerate(cols)]))
@@ -139,19 +151,21 @@ def build_reports_to(labelled: DataFrame, dated: DataFrame, reports_root: str, s
     return rows
 
 
-def refresh_to(lines: DataFrame, lexicon: DataFrame, run_root: str, seed: int = 42) -> DataFrame:
+def refresh_to(
+    lines: DataFrame, lexicon: DataFrame, run_root: str, seed: int = 42, files: dict | None = CATALOG_FILES
+) -> DataFrame:
     """Delivered lines to published reports as resumable, write-once stages."""
     spark = lines.sparkSession
 
     def staged(df: DataFrame, table: str, n: int | None) -> DataFrame:
         return stage_once(spark, lambda: df, f"{run_root}/ingest/{table}", n)[0]
 
-    tables = ingest_lines(lines, staged)
+    tables = ingest_lines(lines, staged, files)
     enriched, _ = stage_once(
         spark,
         lambda: labels.label_artists(tables["unique_artists"].select(*CATALOG_LAYOUTS["unique_artists"]), lexicon, "gender"),
         f"{run_root}/enrich/unique_artists_with_gender",
-        ENRICHED_FILES,
+        ENRICHED_FILES if files else None,
     )
     dated = tables["tracks_per_year"].select(*CATALOG_LAYOUTS["tracks_per_year"])
     return build_reports_to(enriched, dated, f"{run_root}/reports", seed)

@@ -42,6 +42,10 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+# Parts into which the lines of each name are dealt before they meet its labels.
+NAME_PARTS = 16
+
+
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if once:
@@ -99,18 +103,22 @@ def gender_year_stream(
     """Pairs of streamed dated-track lines and labelled artist rows per gender and year.
 
     The static side is reduced to (name, gender, rows) first, so each streamed
-    line joins one row per gender of its name and the pair count is a sum.
+    line joins one row per gender of its name and the pair count is a sum. A
+    stream's joins are not split at run time, so the lines of every name are
+    dealt into ``NAME_PARTS`` parts and a very common name meets several tasks.
     """
     pieces = split_pieces(F.col("value"))
     dated = lines.where(F.col("file_name") == "tracks_per_year.txt").select(
-        F.get(pieces, 0).alias("songyear"), F.get(pieces, 2).alias("artistname")
+        F.get(pieces, 0).alias("songyear"), F.get(pieces, 2).alias("artistname"),
+        F.pmod(F.xxhash64("line_id"), F.lit(NAME_PARTS)).cast("int").alias("part"),
     ).where(F.col("artistname").isNotNull())
     # Stored once in the checkpoint folder: every micro-batch joins the stored
     # counts instead of relabelling the artist table.
     per_name = labelled.where(F.col("artistname").isNotNull()).groupBy("artistname", "gender").agg(
         F.count(F.lit(1)).alias("n")
     ).checkpoint()
-    pairs = dated.join(per_name, "artistname")
+    parts = per_name.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(NAME_PARTS - 1))))
+    pairs = dated.join(parts, ["artistname", "part"])
     agg = pairs.groupBy("gender", "songyear").agg(F.sum("n").alias("count"))
     return _update(agg, ["gender", "songyear"], out_root, checkpoint, once)
 
