@@ -124,10 +124,11 @@ def _disclosing(scratch: Scratch, docs: DataFrame, mentions: DataFrame, close: D
     )
     pairs = scratch.keep(seen, "pairs")
     wanted = scratch.keep(pairs.select("term").distinct(), "terms")
-    words = docs.select(F.xxhash64("text").alias("mark"), F.monotonically_increasing_id().alias("row"), F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
+    # Each term once per text, so that texts are counted before the shuffle.
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     if wanted.count() <= BROADCAST_TERMS:
         wanted = F.broadcast(wanted)
-    n_term = words.join(wanted, "term").groupBy("term").agg(F.countDistinct("row").alias("n_term"))
+    n_term = words.join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     n_entity = mentions.groupBy("kind", "value").agg(F.countDistinct("row").alias("n_entity"))
     n = F.lit(float(docs.count()))
     share = F.log(n * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(n / F.col("n_entity"))
