@@ -10,8 +10,9 @@ close to e, the term's disclosure is
 
 the pointwise mutual information against all the information that e carries: 0
 for a term that tells nothing, 1 for one that is only ever seen with e. Terms
-above one threshold are generalised, above a second one removed. Everything
-runs as DataFrame expressions.
+above one threshold are generalised, above a second one removed, and that at all
+of their places in all texts: a term gives the person away also where the entity
+is not named. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -37,10 +38,11 @@ KINDS = (*PATTERNS, "term")
 WINDOW = 100  # characters on each side of an entity in which a term counts as close
 LEAST_TEXTS = 3  # different texts that must show a term close to an entity
 GENERALISE, REMOVE = 0.6, 0.9
-# Terms up to this number are sent to every task that counts them; more are joined by a shuffle.
+# Terms up to this number are sent to every task that counts or marks them; more are joined by a shuffle.
 BROADCAST_TERMS = 500_000
 # A word of letters between white space, with at most one punctuation mark after it.
-TERM = r"(?<!\S)\p{L}{3,}+(?=[.,;:!?]?(?:\s|$))"
+_BEFORE_TERM, _AFTER_TERM = r"(?<!\S)", r"(?=[.,;:!?]?(?:\s|$))"
+TERM = rf"{_BEFORE_TERM}\p{{L}}{{3,}}+{_AFTER_TERM}"
 
 
 def _luhn(digits: Column) -> Column:
@@ -96,24 +98,20 @@ def _mentions(matches: DataFrame) -> DataFrame:
 
 
 def _close_terms(mentions: DataFrame) -> DataFrame:
-    """The terms on both sides of each mention, with their bounds: row, mark, kind, value, term, start, end."""
+    """The terms on both sides of each mention: row, mark, kind, value, term."""
     sides = F.array(
-        F.struct(F.col("before").alias("side"), (F.col("start") - F.char_length("before")).alias("from"), F.lit(True).alias("left")),
-        F.struct(F.col("after").alias("side"), F.col("end").alias("from"), F.lit(False).alias("left")),
+        F.struct(F.col("before").alias("side"), F.lit(True).alias("left")), F.struct(F.col("after").alias("side"), F.lit(False).alias("left"))
     )
     part = lambda i: F.regexp_extract_all("side", F.lit(rf"(?s)\G(.*?)({TERM})"), F.lit(i))
     sided = mentions.select("row", "mark", "kind", "value", F.inline(sides))
     found = F.array(F.struct(part(1).alias("gaps"), part(2).alias("terms")))
     size = lambda a, i: F.aggregate(F.slice(a, F.lit(1), i), F.lit(0), lambda n, x: n + F.char_length(x))
-    split = sided.select("row", "mark", "kind", "value", "side", "from", "left", F.inline(found))
-    each = split.select("row", "mark", "kind", "value", "side", "from", "left", "gaps", "terms", F.posexplode("terms").alias("i", "term"))
+    split = sided.select("row", "mark", "kind", "value", "side", "left", F.inline(found))
+    each = split.select("row", "mark", "kind", "value", "side", "left", "gaps", "terms", F.posexplode("terms").alias("i", "term"))
     at = size("gaps", F.col("i") + 1) + size("terms", F.col("i"))
     # A side of full length may begin or end inside a word.
     cut = (F.char_length("side") == WINDOW) & F.when(F.col("left"), F.col("at") == 0).otherwise(F.col("at") + F.char_length("term") == WINDOW)
-    return each.withColumn("at", at).where(~cut).select(
-        "row", "mark", "kind", "value", F.lower("term").alias("term"), (F.col("from") + F.col("at")).alias("start"),
-        (F.col("from") + F.col("at") + F.char_length("term")).alias("end"),
-    )
+    return each.withColumn("at", at).where(~cut).select("row", "mark", "kind", "value", F.lower("term").alias("term"))
 
 
 def _disclosing(scratch: Scratch, docs: DataFrame, mentions: DataFrame, close: DataFrame) -> DataFrame:
@@ -138,26 +136,55 @@ def _disclosing(scratch: Scratch, docs: DataFrame, mentions: DataFrame, close: D
     )
 
 
+def _holder() -> Column:
+    """Stands for a row's id and text; rows that share both have the same spans."""
+    return F.xxhash64("id", "mark").alias("holder")
+
+
+def _places(rows: DataFrame, telling: DataFrame) -> DataFrame:
+    """``holder, terms`` of the texts that hold terms of ``telling`` (term, disclosure), with the spans of all their places."""
+    texts = rows.select(_holder(), "text")
+    # Each spelling once per text; only texts with a telling term are searched for its places.
+    word = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("word")
+    told = lambda words, terms: words.join(terms, F.lower("word") == terms["term"])
+    if telling.count() <= BROADCAST_TERMS:
+        held = told(texts.select("holder", "text", word), F.broadcast(telling))
+    else:
+        held = texts.join(told(texts.select("holder", word), telling).select("holder", "word", "disclosure").distinct(), "holder")
+    between = F.split("text", F.concat(F.lit(_BEFORE_TERM), "word", F.lit(_AFTER_TERM)), -1)
+    length = F.char_length("word")
+
+    def step(done: Column, piece: Column) -> Column:
+        start = done["next"] + F.char_length(piece)
+        return F.struct((start + length).alias("next"), F.array_append(done["starts"], start).alias("starts"))
+
+    # The last piece is followed by the end of the text.
+    none = F.struct(F.lit(0).alias("next"), F.array().cast("array<int>").alias("starts"))
+    starts = F.aggregate(between, none, step, lambda done: F.slice(done["starts"], F.lit(1), F.size(done["starts"]) - 1))
+    span = lambda at: F.struct(at.alias("start"), F.lit(len(PATTERNS)).alias("kind"), (at + length).alias("end"), F.col("disclosure").alias("disclosure"))
+    return held.select("holder", F.transform(starts, span).alias("terms")).groupBy("holder").agg(F.flatten(F.collect_set("terms")).alias("terms"))
+
+
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, spans`` for every row: an array of (start, kind, end, disclosure), in order.
 
     Bounds are code points, ends exclusive, and ``kind`` is a place in ``KINDS``.
     Matches of one pattern do not overlap and are taken from the left; one that
     fails its check is dropped and not tried again. ``disclosure`` is set for
-    terms. Null texts count as empty, and repeated rows get repeated results.
+    terms, which are marked wherever they stand. Null texts count as empty, and repeated rows get repeated results.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = texts.select("id", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("mark"), "text")
     found = scratch.keep(_matches(rows), "matches")
     mentions = scratch.keep(_mentions(found), "mentions")
-    close = scratch.keep(_close_terms(mentions), "close")
-    terms = close.join(_disclosing(scratch, texts, mentions, close), ["kind", "value", "term"])
-    spans = mentions.select("row", "start", "kind", "end", F.lit(None).cast("double").alias("disclosure")).union(
-        terms.groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure")).select("row", "start", F.lit(len(PATTERNS)), "end", "disclosure")
-    )
-    by_row = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "disclosure"))).alias("spans"))
-    return found.groupBy("row").agg(F.first("id").alias("id")).join(by_row, "row", "left").select(F.col("id").alias(id_col), F.coalesce("spans", F.array()).alias("spans"))
+    telling = _disclosing(scratch, texts, mentions, _close_terms(mentions)).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    terms = _places(rows, scratch.keep(telling, "telling"))
+    spans = mentions.select("row", F.struct("start", "kind", "end", F.lit(None).cast("double").alias("disclosure")).alias("span"))
+    by_row = spans.groupBy("row").agg(F.collect_list("span").alias("spans"))
+    every = found.groupBy("row").agg(F.first("id").alias("id"), F.first("mark").alias("mark")).join(by_row, "row", "left")
+    both = every.select("id", "spans", _holder()).join(terms, "holder", "left")
+    return both.select(F.col("id").alias(id_col), F.array_sort(F.concat(F.coalesce("spans", F.array()), F.coalesce("terms", F.array()))).alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
