@@ -1,8 +1,11 @@
 """Quality rules that clean line by line before they judge a document.
 
-Every line is tested on its own: markup-like symbols, shouting, navigation
-(items set apart by bars), missing sentence structure, one word said over and
-over, and lines already seen in the text. Lines that fail are taken out. A
+Every line is tested: markup-like symbols, shouting, navigation (items set apart
+by bars, or one a line), notices on licences, copyright and cookies, missing
+sentence structure or sentence ends, one word said over and over, and lines
+already seen in the text. Lines that fail are taken out. Sentence ends are only
+asked for in texts that have them at most of their line ends: verse, code and
+text with fixed line lengths do not. A
 document is kept when it is long enough, does not repeat itself, and keeps most
 of its text after cleaning.
 """
@@ -27,6 +30,26 @@ MAX_LOST_SHARE = 0.3
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 SPACES = re.compile(r"[ \t-\r]+")
 BARS = re.compile(r"(?:^|\s)[|>»·•](?:\s|$)")
+# Two or more items without spaces around their bars.
+TIGHT_BARS = re.compile(r"[|»·•](?<=[^\s|>»·•].)(?=[^\s|>»·•])")
+SENTENCE_END = re.compile(r"""[.!?:;…。！？：；।؟۔]["'”’»«)\]}*_]*\s*$""")
+# Phrases of notices that stand on many pages and say nothing of their subject.
+NOTICE = re.compile(
+    r"all rights reserved|(?:©|\(c\)|copyright)\s*(?:©|\(c\))?\s*(?:19|20)\d\d|\b(?:licen[sc]ed|released|distributed) under (?:the|a)\b.*\blicen[sc]e"
+    r"|\b(?:uses?|accept|reject|allow|of) (?:all |our )?cookies\b|\bcookie (?:policy|settings|preferences)\b|\bprivacy policy\b"
+    r"|\bterms (?:of (?:use|service)|and conditions)\b"
+    r"|tous droits réservés|\butilise(?:nt|z)? des cookies\b|politique de confidentialité|mentions légales"
+    r"|todos los derechos reservados|\b(?:utiliza|usa)(?:mos)? cookies\b|política de (?:privacidad|cookies)"
+    r"|alle rechte vorbehalten|\bverwende[nt] cookies\b|datenschutzerklärung",
+    re.IGNORECASE,
+)
+# Every notice holds one of these; looking for them first is faster.
+NOTICE_SIGNS = (
+    "reserved", "copyright", "©", "(c)", "licen", "cookie", "privacy", "terms", "réservés", "confidentialité", "légales", "reservados",
+    "privacidad", "vorbehalten", "datenschutz",
+)
+NOTICE_WORDS = 40  # a longer line needs one phrase for each so many words, so a paragraph that mentions one stays
+MENU_LINES = 6  # short lines without a sentence end, one after the other, that make a menu
 
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -41,6 +64,11 @@ def line_fault(line: str, seen: bool) -> str | None:
         return None
     if seen:
         return "repeated"
+    low = line.lower()
+    if any(sign in low for sign in NOTICE_SIGNS) and (notices := len(NOTICE.findall(line))) and notices * NOTICE_WORDS >= len(words):
+        return "notice"
+    if (bars := len(TIGHT_BARS.findall(line))) >= 2 and bars * 6 >= len(words):
+        return "navigation"
     if len(words) < 4:
         return None
     if len(BARS.findall(line)) * 6 >= len(words):
@@ -58,11 +86,34 @@ def line_fault(line: str, seen: bool) -> str | None:
     return None
 
 
+def unended(lines: list[str]) -> dict[int, str]:
+    """Faults of lines that lack a sentence end: those of menus, and longer ones in a text whose lines mostly end with one."""
+    faults: dict[int, str] = {}
+    menu: list[int] = []
+    full, broken = 0, []
+    for i, line in enumerate([*lines, "."]):
+        if not (n := len(line.split(None, 4))):
+            continue
+        ended = SENTENCE_END.search(line[-40:]) is not None
+        if n < 4 and not ended:
+            menu.append(i)
+            continue
+        if len(menu) >= MENU_LINES:
+            faults |= dict.fromkeys(menu, "navigation")
+        menu = []
+        if n >= 4:
+            full += ended
+            broken += [] if ended else [i]
+    return faults | dict.fromkeys(broken, "no sentence end") if full > len(broken) else faults
+
+
 def clean(text: str) -> tuple[str, int, int]:
     """The text without failing lines, the characters they held, and the number of repeated lines."""
     stay, lost, repeated, before = [], 0, 0, set()
-    for line in text.split("\n"):
-        fault = line_fault(line, line in before)
+    lines = text.split("\n")
+    open_ended = unended(lines)
+    for i, line in enumerate(lines):
+        fault = line_fault(line, line in before) or open_ended.get(i)
         before.add(line)
         repeated += fault == "repeated"
         if fault:
