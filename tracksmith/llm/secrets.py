@@ -5,7 +5,8 @@ strings. Beside them, source code and configuration are read as assignments: a
 small lexer yields pairs of a name and a literal (``name = "x"``, ``name: x``,
 ``{"name": "x"}``, ``<name>x</name>``), constants are followed from one name to
 the next (``a = "x"`` and later ``password = a``), and each literal is scored by
-how sensitive the names are that it reaches.
+how sensitive the names are that it reaches. Private key blocks count under any
+name, and phrases under names of passwords.
 """
 
 from __future__ import annotations
@@ -27,14 +28,21 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
+# Possessive parts read names and literals of any length in one pass.
 # name = "text", name := 'text', "name": "text", name: text, name=other and <name>text</name>
 PAIR = re.compile(
-    r"""(?:(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,63})["'\]]{0,2}[ \t]{0,8}(?::=|=>|[:=](?![:=]))[ \t]{0,8}"""
-    r"""|<(?P<tag>[A-Za-z_][\w.-]{0,63})>)"""
-    r"""(?:"(?P<double>[^"\n]{1,4096})"|'(?P<single>[^'\n]{1,4096})'|(?P<bare>[^\s"'<>,;(){}\[\]]{1,4096}))""",
+    r"""(?:(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?::=|=>|[:=](?![:=]))[ \t]*+"""
+    r"""|<(?P<tag>[A-Za-z_][\w.-]*+)>)"""
+    r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[^\s"'<>,;(){}\[\]]++))""",
     re.ASCII,
 )
-IDENTIFIER = re.compile(r"[A-Za-z_]\w{0,63}", re.ASCII)
+IDENTIFIER = re.compile(r"[A-Za-z_]\w*+", re.ASCII)
+# A line that gives a name several plain words without quotes.
+PHRASE = re.compile(
+    r"^[ \t]*+(?:export[ \t]++|-[ \t]++)?(?P<name>[A-Za-z_][\w.-]*+)[ \t]*+[:=][ \t]*+(?P<phrase>[\w'-]++(?:[ \t]++[\w'-]++){2,}+)[ \t\r]*+$", re.MULTILINE
+)
+KEY_START = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----")
+KEY_BLOCK = re.compile(KEY_START.pattern + r"(?:[^-]|-(?!----))*+-----END [^-\n]*+-----")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 PLACEHOLDER = re.compile(r"^(?:x+|\*+|\.+|<.*>|\$\{?.*|%.*%|changeme|example|your.*|none|null|true|false|undefined)$", re.IGNORECASE)
 
@@ -45,6 +53,7 @@ SENSITIVE = {
     "encryption": 0.3, "client": 0.1, "api": 0.4, "key": 0.4,
 }
 THRESHOLD = 1.2
+PASSWORDS = {"password", "passwd", "passphrase", "pwd"}
 
 
 class Span(NamedTuple):
@@ -68,15 +77,34 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(p.lower(), 0) for p in set(PARTS.findall(name))))
 
 
+def names_password(name: str) -> bool:
+    return any(p.lower() in PASSWORDS for p in PARTS.findall(name))
+
+
 def literal_score(value: str) -> float:
-    """How much a literal looks like a made secret rather than a word: length, mixture and entropy."""
-    if len(value) < 8 or PLACEHOLDER.match(value) or " " in value:
+    """How much a literal looks like a made secret rather than a word: length, mixture and entropy.
+
+    Among several words, as in ``Bearer 4f9...``, the one that looks most like a secret counts, if it is long and has digits.
+    """
+    if len(value) < 8 or PLACEHOLDER.match(value):
         return 0.0
+    if " " in value:
+        return max((literal_score(w) for w in value.split() if len(w) >= 16 and any(map(str.isdigit, w))), default=0.0)
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     mixed = sum(any(t(c) for c in value) for t in (str.islower, str.isupper, str.isdigit)) + any(not c.isalnum() for c in value)
     return min(1.0, entropy / 5 + 0.15 * (mixed - 1))
 
 
+def is_secret(value: str, names: set[str]) -> bool:
+    """Whether a literal is secret, by its own look and the names that it reaches."""
+    if KEY_START.search(value):
+        return True
+    if " " in value.strip() and len(value) >= 8 and not PLACEHOLDER.match(value) and any(map(names_password, names)):
+        return True
+    look, name = literal_score(value), max(map(name_score, names))
+    return look > 0 and name >= 0.6 and name + look >= THRESHOLD
+
+
 def literal_spans(text: str) -> list[Span]:
     """Literals whose own look and the names that they reach say that they are secret."""
     names: dict[str, set[str]] = {}  # each constant's own name and those that it was passed on to
@@ -93,17 +121,20 @@ def literal_spans(text: str) -> list[Span]:
         key = f"{name}@{m.start()}"
         names[key], origin[name] = {name}, key
         literals.append((key, value, m.start(kind), m.end(kind)))
-    return [
-        Span(start, 3, end) for key, value, start, end in literals
-        if (look := literal_score(value)) and max(map(name_score, names[key])) >= 0.6
-        and max(map(name_score, names[key])) + look >= THRESHOLD
-    ]
+    found = [Span(start, 3, end) for key, value, start, end in literals if is_secret(value, names[key])]
+    found += [Span(m.start("phrase"), 3, m.end("phrase")) for m in PHRASE.finditer(text) if is_secret(m["phrase"], {m["name"]})]
+    found += [Span(m.start(), 3, m.end()) for m in KEY_BLOCK.finditer(text)]
+    whole: list[Span] = []
+    for s in sorted(found, key=lambda s: (s.start, -s.end)):
+        if not whole or s.end > whole[-1].end:
+            whole.append(s)
+    return whole
 
 
 def find(text: str) -> tuple[list[Span], list[Span]]:
     """Base findings, and all findings; a literal inside a base finding adds nothing and is left out."""
     base = base_spans(text)
-    more = [s for s in literal_spans(text) if not any(b.start <= s.start and s.end <= b.end for b in base)] if "=" in text or ":" in text or "</" in text else []
+    more = [s for s in literal_spans(text) if not any(b.start <= s.start and s.end <= b.end for b in base)] if any(sign in text for sign in ("=", ":", "</", "-----BEGIN ")) else []
     return base, sorted(base + more)
 
 
