@@ -5,8 +5,11 @@ Pages of a host share a template. Each page scores its containers (``article``,
 links. The scores are votes for the container's path of tags and classes, added
 up per host in Spark. Every page is then read again, and the text under its
 host's winning path is taken, or under its own best path if it lacks that one.
+As titles and leads often stand beside the container of the running text, the path
+is widened to the article around it, or to what holds all running text of the page.
 Menus, forms, notices, adverts, comments and other side matter are left out by
-tag, role and class in both passes.
+tag, role and class in both passes. A class does not count as a sign of side
+matter where the page would have next to no text without it.
 """
 
 from __future__ import annotations
@@ -52,6 +55,8 @@ BLOCKS = {
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "header"}
 # Text counts in full for the container that holds it and less for each one further out.
 OUTWARD = 0.7
+# With less than this share of its running text outside side matter, a page has next to no text.
+LEAST_LEFT = 0.1
 
 
 def _path_part(tag: str, named: dict[str, str]) -> str:
@@ -65,16 +70,43 @@ def _is_side(tag: str, named: dict[str, str], inside: list[str]) -> bool:
         return True
     if tag == "header":
         return not any(t in ("article", "main") for t in inside)
-    if tag in ("html", "body", "main", "article"):
-        return False
-    parts = {p.lower() for p in NAME_PART.findall(f"{named.get('class', '')} {named.get('id', '')}")}
-    return bool(parts & SIDE_NAMES)
+    return tag not in BLOCKS and _side_class(tag, named) is not None
 
 
-def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
+def _side_class(tag: str, named: dict[str, str]) -> str | None:
+    """The class and id of an element if they are those of side matter."""
+    if tag in ("html", "body", "main", "article", "header"):
+        return None
+    name = f"{named.get('class', '')} {named.get('id', '')}"
+    return name if SIDE_NAMES & {p.lower() for p in NAME_PART.findall(name)} else None
+
+
+def _running(text: str, linked: int) -> float:
+    """How much running text a block holds: its characters, less those of links."""
+    return max(len(text) - 2.0 * linked, 0.0)
+
+
+def text_blocks(html: str) -> list[tuple[str, str, int]]:
     """(container path, text, characters in links) of each block outside side matter, in page order."""
+    blocks = list(_all_blocks(html))
+    total = sum(_running(text, linked) for _, text, linked, _ in blocks)
+    plain: set[str] = set()  # classes that name side matter but hold the page's own text
+    while True:
+        held: dict[str, float] = defaultdict(float)
+        for _, text, linked, classes in blocks:
+            held[next((c for c in classes if c not in plain), "")] += _running(text, linked)
+        left = held.pop("", 0.0)
+        most = max(held, key=lambda c: held[c], default="")
+        if left >= LEAST_LEFT * total or not most or 2 * held[most] <= total:
+            return [(path, text, linked) for path, text, linked, classes in blocks if plain.issuperset(classes)]
+        plain.add(most)
+
+
+def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[str, ...]]]:
+    """Blocks as in ``text_blocks``, also those in elements that only their class marks as side matter, with these classes from the outside in."""
     tags: list[str] = []
     paths: list[str] = []
+    marks: list[tuple[str, ...]] = []
     side = 0  # the depth of the outermost open element of side matter
     links = 0
     held: list[str] = []
@@ -90,39 +122,41 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
-        if tag in BLOCKS or tag in SIDE:
+        depth = len(tags) - 1 - tags[::-1].index(tag) if m["end"] and tag in tags else len(tags)
+        if tag in BLOCKS or tag in SIDE or depth < len(tags) and marks[-1] != (marks[depth - 1] if depth else ()):
             if text := " ".join(unescape("".join(held)).split()):
-                yield (paths[-1] if paths else ""), text, linked
+                yield (paths[-1] if paths else ""), text, linked, (marks[-1] if marks else ())
             held, linked = [], 0
         if m["end"]:
-            if tag in tags:
-                depth = len(tags) - 1 - tags[::-1].index(tag)
+            if depth < len(tags):
                 links -= tags[depth:].count("a")
-                del tags[depth:], paths[depth:]
+                del tags[depth:], paths[depth:], marks[depth:]
                 side = 0 if depth < side else side
         elif tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
         elif tag not in VOID and not m["attributes"].endswith("/"):
             if tag in ("p", "li", "a", "td", "tr") and tags and tags[-1] == tag:
-                tags.pop(), paths.pop()
+                tags.pop(), paths.pop(), marks.pop()
                 links -= tag == "a"
             named = {k.lower(): a or b or c for k, a, b, c in NAMED.findall(m["attributes"])} if m["attributes"] else {}
             if not side and _is_side(tag, named, tags):
                 side = len(tags) + 1
-            outer = paths[-1] if paths else ""
+            outer, around = (paths[-1], marks[-1]) if paths else ("", ())
+            side_class = _side_class(tag, named) if named and not side else None
             tags.append(tag)
+            marks.append(around if side_class is None else (*around, side_class))
             paths.append(f"{outer}/{_path_part(tag, named)}" if tag in CONTAINERS else outer)
             links += tag == "a"
     if text := " ".join(unescape("".join(held)).split()):
-        yield (paths[-1] if paths else ""), text, linked
+        yield (paths[-1] if paths else ""), text, linked, (marks[-1] if marks else ())
 
 
 def path_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
     """How much running text each container path of a page holds."""
     scores: dict[str, float] = defaultdict(float)
     for path, text, linked in blocks:
-        worth = max(len(text) - 2.0 * linked, 0.0)
+        worth = _running(text, linked)
         while path:
             scores[path] += worth
             worth *= OUTWARD
@@ -130,10 +164,32 @@ def path_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
     return scores
 
 
+def widened(path: str, blocks: list[tuple[str, str, int]]) -> str:
+    """The article or main element around ``path``; without one, the container of all running text if most of it is under ``path``."""
+    steps = path.split("/")
+    for i in range(len(steps), 0, -1):
+        if steps[i - 1].partition(".")[0] in ("article", "main"):
+            return "/".join(steps[:i])
+    inside = lambda p, top: p == top or p.startswith(f"{top}/")
+    running = [(p, worth) for p, text, linked in blocks if (worth := _running(text, linked))]
+    if 2 * sum(worth for p, worth in running if inside(p, path)) <= sum(worth for _, worth in running):
+        return path
+    top = path
+    while top and not all(inside(p, top) for p, _ in running):
+        top = top.rpartition("/")[0]
+    return top or path
+
+
 def extract(html: str, path: str | None) -> str:
-    """The text under ``path``, or under the page's own best container if it has no text there."""
-    blocks = list(text_blocks(html))
-    under = lambda top: " ".join(t for p, t, _ in blocks if p == top or p.startswith(f"{top}/"))
+    """The text under ``path``, widened, or under the page's own best container if it has no text there."""
+    blocks = text_blocks(html)
+
+    def under(path: str) -> str:
+        if not any(p == path or p.startswith(f"{path}/") for p, _, _ in blocks):
+            return ""
+        top = widened(path, blocks)
+        return " ".join(t for p, t, _ in blocks if p == top or p.startswith(f"{top}/"))
+
     found = under(path) if path else ""
     if not found and (scores := path_scores(blocks)):
         found = under(max(scores, key=lambda p: (scores[p], p)))
@@ -144,7 +200,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], float] = defaultdict(float)
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            scores = path_scores(list(text_blocks(html.as_py() or "")))
+            scores = path_scores(text_blocks(html.as_py() or ""))
             best = max(scores.values(), default=0) or 1
             for path, score in scores.items():
                 votes[host, path] += score / best
