@@ -3,8 +3,11 @@
 A seed is a fixed mask over neighbouring words: it hashes some positions and
 ignores the others, so a replaced word under an ignored position does not hide a
 passage. Seeds of the benchmark and of the documents are joined. Around each hit
-the whole benchmark item is laid over the document and compared word by word; it
-counts as contained when at least half of its words stand at their places.
+the whole benchmark item is laid over the document and compared word by word. If
+at least half of its words stand at their places, all of these count; otherwise
+those of the best stretch, in which few words are replaced. Inserted and left-out
+words move the rest of a passage, so what is found at neighbouring places is added
+up. A document holds an item with half of its words, or with a passage of 13.
 """
 
 from __future__ import annotations
@@ -17,6 +20,9 @@ from tracksmith.llm.scratch import Scratch
 # Hashed word positions of each mask.
 MASKS = ((0, 1, 3, 4, 5), (0, 2, 3, 6, 7))
 LEAST_SHARE = 0.5
+LEAST_PASSAGE = 13  # words of an item that count as copied, however long the item is
+REPLACED = 2  # matching words that a stretch must hold for each replaced one
+NEIGHBOURS = 8  # inserted or left-out words between parts of one passage
 SPACES = r"[ \t-\r]+"
 # Seeds up to this number, of about 40 bytes each, are sent to every task; more are joined by a shuffle.
 BROADCAST_SEEDS = 500_000
@@ -36,13 +42,31 @@ def _seeds(rows: DataFrame, at: str) -> DataFrame:
     return placed.select("*", F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
 
 
+def _matched(same: Column, skipped: Column) -> Column:
+    """Places in the item of the words that count, for ``same``: whether each word from the ``skipped``-th on matches."""
+    zero = lambda *names: [F.lit(0).alias(n) for n in names]
+    none = F.struct(*zero("score", "from", "at"), F.struct(*zero("score", "from", "to")).alias("best"))
+
+    def step(done: Column, match: Column) -> Column:
+        score = F.greatest(done["score"] + F.when(match, 1).otherwise(-REPLACED), F.lit(0))
+        start = F.when(score > 0, done["from"]).otherwise(done["at"] + 1)
+        found = F.struct(score.alias("score"), start.alias("from"), done["at"].alias("to"))
+        best = F.when(score > done["best"]["score"], found).otherwise(done["best"])
+        return F.struct(score.alias("score"), start.alias("from"), (done["at"] + 1).alias("at"), best.alias("best"))
+
+    places = F.filter(F.transform(same, lambda match, i: F.when(match, i)), lambda i: i.isNotNull())
+    whole = F.size(places) >= LEAST_SHARE * F.size("item")
+    stretch = F.transform(F.array(F.aggregate(same, none, step)["best"]), lambda b: F.filter(places, lambda i: i.between(b["from"], b["to"])))
+    return F.transform(F.when(whole, places).otherwise(F.flatten(stretch)), lambda i: i + skipped)
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``id, item_id, matched, item_words, share, start`` for each benchmark item that a document holds.
 
     ``docs`` has ``id_col`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``. ``matched`` words of the item stand at their places when it begins
-    at word ``start`` of the document (below 0 when the document begins inside
-    the item). An item found at several places is reported at its best one; rows
+    ``text``. ``matched`` words of the item are found when it begins at word
+    ``start`` of the document, or up to ``NEIGHBOURS`` words beside it (below 0 when
+    the document begins inside the item). An item found at several places is reported at its best one; rows
     that share an id are reported as one. Items of fewer than six words fit no
     mask and are not searched for. Null texts hold nothing.
     """
@@ -56,15 +80,17 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> D
     own = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item") - skipped)
     same = F.zip_with(own, F.slice("item", skipped + 1, F.size("item")), lambda a, b: a == b)
     # As a generated column the comparison stays behind the join, where only hits are left.
-    matched = F.explode(F.array(F.size(F.filter(same, lambda x: x)))).alias("matched")
-    compared = hits.select("id", "item_id", F.size("item").alias("item_words"), start.alias("start"), matched)
-    best = (
-        compared.where(F.col("matched") >= LEAST_SHARE * F.col("item_words"))
-        .groupBy("id", "item_id").agg(F.max(F.struct("matched", -F.col("start"), "item_words")).alias("best"))
-    )
+    laid = hits.select("id", "item_id", "item", start.alias("start"), skipped.alias("skipped"), F.explode(F.array(F.transform(same, lambda x: F.coalesce(x, F.lit(False))))).alias("same"))
+    parts = laid.select("id", "item_id", F.size("item").alias("item_words"), F.struct("start", _matched(F.col("same"), F.col("skipped")).alias("places")).alias("part"))
+    found = parts.groupBy("id", "item_id", "item_words").agg(F.collect_set("part").alias("parts"))
+    beside = lambda p: F.filter("parts", lambda q: F.abs(q["start"] - p["start"]) <= NEIGHBOURS)
+    total = lambda p: F.size(F.array_distinct(F.flatten(F.transform(beside(p), lambda q: q["places"]))))
+    sums = F.transform("parts", lambda p: F.struct(total(p).alias("matched"), F.size(p["places"]).alias("own"), (-p["start"]).alias("before")))
+    summed = found.select("id", "item_id", "item_words", F.array_max(sums).alias("best"))
+    best = summed.where((F.col("best.matched") >= LEAST_SHARE * F.col("item_words")) | (F.col("best.matched") >= LEAST_PASSAGE))
     return best.select(
-        F.col("id").alias(id_col), "item_id", F.col("best.matched").alias("matched"), F.col("best.item_words").alias("item_words"),
-        (F.col("best.matched") / F.col("best.item_words")).alias("share"), (-F.col("best.col2")).alias("start"),
+        F.col("id").alias(id_col), "item_id", F.col("best.matched").alias("matched"), "item_words",
+        (F.col("best.matched") / F.col("item_words")).alias("share"), (-F.col("best.before")).alias("start"),
     )
 
 
