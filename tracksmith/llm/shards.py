@@ -4,9 +4,11 @@ Rows with the same group value are linked. Every row starts in a shard given by
 its hash. In each round the members of a group want to join the shard that
 already holds most of them, and a shard admits only as many as its capacity has
 room for. Rows of one group in one shard move alike, so the rounds join a table
-of such cells and not the rows. At the end rows are put in order of shard and
-group and cut into ranges of equal length: row counts differ by one at most, and
-a cut parts at most one group.
+of such cells and not the rows. Groups that found no room stay spread over
+several shards in the rounds; each is then gathered where most of it is. At the
+end rows are put in order of shard and group and cut into ranges of equal length:
+row counts differ by one at most, and as every group lies in one piece, a cut
+parts at most one.
 """
 
 from __future__ import annotations
@@ -51,6 +53,13 @@ def _propagate(scratch: Scratch, cells: DataFrame, rows: int, shards: int, round
     return cells
 
 
+def _gathered(cells: DataFrame) -> DataFrame:
+    """``_group, _origin, _label`` of the cells, with one label for each group: the shard that holds most of it."""
+    here = cells.groupBy("_group", "shard").agg(F.sum("n").alias("here"))
+    home = here.groupBy("_group").agg(F.max(F.struct("here", F.xxhash64("_group", "shard").alias("even"), "shard")).alias("top"))
+    return cells.select("_group", "_origin").join(home, "_group").select("_group", "_origin", F.col("top.shard").alias("_label"))
+
+
 def balanced_shards(
     rows: DataFrame, group: str, key: str, shards: int = SHARDS, rounds: int = ROUNDS, shard: str = "shard", slot: str = "slot"
 ) -> DataFrame:
@@ -71,7 +80,7 @@ def balanced_shards(
     settled = _propagate(scratch, scratch.keep(cells, "linked"), total, shards, rounds)
     # Only keys and counts are put in order; the rows themselves move once, to meet their places.
     keys = named.groupBy("_group", "_key", "_origin").agg(F.count(F.lit(1)).alias("n"))
-    labelled = keys.join(settled.select("_group", "_origin", F.col("shard").alias("_label")), ["_group", "_origin"], "left")
+    labelled = keys.join(_gathered(settled), ["_group", "_origin"], "left")
     labelled = labelled.withColumn("_single", F.col("_label").isNull()).withColumn("_label", F.coalesce("_label", "_origin"))
     ordered = in_order(scratch, labelled, "ordered", "_label", "_single", "_group", "_key")
     places = scratch.keep(with_running_sum(ordered, F.col("n"), "_first", []).select("_group", "_key", "_first"), "places")
