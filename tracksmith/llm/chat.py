@@ -1,10 +1,12 @@
 """Chats in one training format, whatever layout they come in.
 
-A record's layout is the set of its nested field paths. The paths are hashed,
-and the hash picks a declarative mapping to canonical turns (role, text):
-message lists, prompt and completion pairs, instruction records, and rows that
-hold one turn each. New layouts are added to ``LAYOUTS`` by a sample of their
-paths and a mapping.
+A record's layout is known by its nested field paths: the first entry of
+``LAYOUTS`` whose paths are all among them gives a declarative mapping to
+canonical turns (role, text). There are message lists, prompt and completion
+pairs, instruction records, and rows that hold one turn each; further fields of a
+record, such as an id or a source, do not matter. New layouts are added by the
+paths that they need and a mapping. Records that fit none are reported with a
+hash of their paths.
 
 The template marks each turn as ``<|start|>role``, a line break, the text and
 ``<|end|>``. Control strings inside texts get a backslash after their first
@@ -39,15 +41,14 @@ def _instruction(record: Column) -> Column:
     return F.array(_turn("user", F.when(more != "", F.concat_ws("\n", task, more)).otherwise(task)), _turn("assistant", _text(record, "$.output")))
 
 
-# Field paths of each known layout, and how its records become turns.
+# Field paths that each known layout needs, and how its records become turns. Whole chats come before single turns.
 LAYOUTS = (
-    (("role", "text"), lambda r: F.array(_turn(_text(r, "$.role"), _text(r, "$.text")))),
     (("messages[].content", "messages[].role"), lambda r: _messages(r, "$.messages", "role", "content")),
     (("conversations[].from", "conversations[].value"), lambda r: _messages(r, "$.conversations", "from", "value")),
     (("instruction", "output"), _instruction),
-    (("input", "instruction", "output"), _instruction),
     (("completion", "prompt"), lambda r: F.array(_turn("user", _text(r, "$.prompt")), _turn("assistant", _text(r, "$.completion")))),
     (("prompt", "response"), lambda r: F.array(_turn("user", _text(r, "$.prompt")), _turn("assistant", _text(r, "$.response")))),
+    (("role", "text"), lambda r: F.array(_turn(_text(r, "$.role"), _text(r, "$.text")))),
 )
 # Other names of the canonical roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -75,8 +76,10 @@ def canonical_turns(record: Column) -> Column:
     A null record is of no known layout. A null text becomes an empty one, and a
     turn without a role is the user's.
     """
-    layout = fingerprint(field_paths(record))
-    turns = F.coalesce(*[F.when(layout == fingerprint(F.array(*map(F.lit, paths))), mapping(record)) for paths, mapping in LAYOUTS])
+    fits = lambda needed, paths: F.size(F.array_except(F.array(*map(F.lit, needed)), paths)) == 0
+    mapped = lambda paths: F.coalesce(*[F.when(fits(needed, paths), mapping(record)) for needed, mapping in LAYOUTS])
+    # As the item of an array the paths are read once, not once per layout.
+    turns = F.get(F.transform(F.array(field_paths(record)), mapped), F.lit(0))
     names = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
     role = lambda t: F.coalesce(F.get(F.array(names[F.lower(t["role"])]), F.lit(0)), t["role"], F.lit("user"))
     return F.transform(turns, lambda t: _turn(role(t), F.coalesce(t["text"], F.lit(""))))
@@ -99,18 +102,25 @@ def segments(role: Column, text: Column) -> Column:
 
 
 def formatted(rows: DataFrame, id_col: str = "conv_id", order_col: str = "turn", record_col: str = "record") -> DataFrame:
-    """``id, segments, formatted`` for each chat; ``rows`` holds variant records in ``record_col``.
+    """``id, segments, formatted, unknown`` for each chat; ``rows`` holds variant records in ``record_col``.
 
     Records with the same id make one chat, in the order of ``order_col``; equal
     places are put in order of their content, and a null place comes first.
-    Records of unknown layout add no turn. A chat is one string in the end, so its
+    Records of unknown layout add no turn; ``unknown`` lists them as (place,
+    fingerprint), with a null fingerprint for a null record. A chat is one string in the end, so its
     records meet in one row; they are formatted before that.
     """
-    turns = rows.select(F.col(id_col).alias("id"), F.col(order_col).alias("place"), F.posexplode_outer(canonical_turns(F.col(record_col))).alias("at", "turn"))
-    pieces = turns.select("id", F.struct("place", "at", F.when(F.col("turn").isNotNull(), segments(F.col("turn.role"), F.col("turn.text"))).alias("pieces")).alias("t"))
+    turns = rows.select(
+        F.col(id_col).alias("id"), F.col(order_col).alias("place"), F.col(record_col).alias("given"),
+        F.posexplode_outer(canonical_turns(F.col(record_col))).alias("at", "turn"),
+    )
+    known = F.col("turn").isNotNull()
+    layout = F.when(~known & F.col("given").isNotNull(), fingerprint(field_paths(F.col("given"))))
+    pieces = turns.select("id", F.struct("place", "at", F.when(known, segments(F.col("turn.role"), F.col("turn.text"))).alias("pieces"), layout.alias("layout")).alias("t"))
     chats = pieces.groupBy("id").agg(F.array_sort(F.collect_list("t")).alias("turns"))
-    joined = chats.select("id", F.flatten(F.filter(F.transform("turns", lambda t: t["pieces"]), lambda p: p.isNotNull())).alias("segments"))
-    return joined.select(F.col("id").alias(id_col), "segments", F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("formatted"))
+    unknown = F.transform(F.filter("turns", lambda t: t["pieces"].isNull()), lambda t: F.struct(t["place"].alias("place"), t["layout"].alias("fingerprint")))
+    joined = chats.select("id", F.flatten(F.filter(F.transform("turns", lambda t: t["pieces"]), lambda p: p.isNotNull())).alias("segments"), unknown.alias("unknown"))
+    return joined.select(F.col("id").alias(id_col), "segments", F.array_join(F.transform("segments", lambda s: s["text"]), "").alias("formatted"), "unknown")
 
 
 def read_back(text: Column) -> Column:
