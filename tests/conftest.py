@@ -31,6 +31,8 @@ CATALOG_TABLES = [
     "value_labels",
     "search_responses",
     "entity_docs",
+    "origin_docs",
+    "country_labels",
 ]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tracksmith.plans import audits, catalog_jobs, deliveries, estimates, labelling, landing, lookups, models, reports, streams
+from tracksmith.plans import audits, catalog_jobs, dashboard, deliveries, estimates, history, labelling, landing, lookups, models, reports, streams
 
 CASES = [
     ("classify_names", labelling.classify_names, labelling.CLASSIFY_NAMES_SQL),
@@ -80,6 +80,11 @@ CASES = [
     ("stream_latest_lookup_status", streams.stream_latest_lookup_status, streams.STREAM_LATEST_LOOKUP_STATUS_SQL),
     ("artist_identity_clusters", models.artist_identity_clusters, models.ARTIST_IDENTITY_CLUSTERS_SQL),
     ("label_agreement", lookups.label_agreement, lookups.LABEL_AGREEMENT_SQL),
+    ("catalog_history", history.catalog_history, history.CATALOG_HISTORY_SQL),
+    ("country_report", dashboard.country_report, dashboard.COUNTRY_REPORT_SQL),
+    ("build_song_facts", dashboard.build_song_facts, dashboard.BUILD_SONG_FACTS_SQL),
+    ("title_word_trends", dashboard.title_word_trends, dashboard.TITLE_WORD_TRENDS_SQL),
+    ("update_catalog_reports", dashboard.update_catalog_reports, dashboard.UPDATE_CATALOG_REPORTS_SQL),
 ]
 
 
