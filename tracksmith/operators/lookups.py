@@ -349,3 +349,33 @@ def label_agreement(lexicon_labelled: DataFrame, resolved: DataFrame, artist_row
     return both.groupBy("lexicon_label", "lookup_label").agg(
         F.count(F.lit(1)).alias("names"), F.sum("rows").alias("artist_rows")
     )
+
+
+def usable_answers(responses: DataFrame) -> DataFrame:
+    """The search responses that answer their request: JSON with a ``search`` array, even an empty one."""
+    return responses.where(first_search_hit(F.col("body"))["hits"].isNotNull())
+
+
+def usable_documents(docs: DataFrame) -> DataFrame:
+    """The entity documents that are JSON."""
+    return docs.where(F.try_parse_json("body").isNotNull())
+
+
+def asked_names(artists: DataFrame) -> DataFrame:
+    """The distinct names that can be searched for: neither NULL nor blank."""
+    return artists.where(F.col("artistname").isNotNull() & (trim_ws(F.col("artistname")) != "")).select("artistname").distinct()
+
+
+def finished_lookups(names: DataFrame, searches: DataFrame, documents: DataFrame, value_labels: DataFrame) -> DataFrame:
+    """What is known of each name after some runs, and how many requests it took.
+
+    ``searches`` and ``documents`` log every request, with a NULL body for each that failed: ``artistname`` or
+    ``entity_id``, ``body`` and ``fetched_at``. ``doc_requests`` is NULL for a name without a first hit.
+    """
+    answers, docs = (log.where(F.col("body").isNotNull()) for log in (searches, documents))
+    resolved = resolve_names(names, answers, docs, value_labels)
+    sent = searches.groupBy("artistname").agg(F.count(F.lit(1)).cast("int").alias("searches"))
+    fetched = documents.groupBy("entity_id").agg(F.count(F.lit(1)).cast("int").alias("doc_requests"))
+    return resolved.join(sent, "artistname", "left").join(fetched, "entity_id", "left").select(
+        "artistname", F.coalesce("searches", F.lit(0)).alias("searches"), "doc_requests", "entity_id", "value_id", "label", "status"
+    )

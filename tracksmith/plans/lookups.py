@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tracksmith.functions.urls import DEFAULT_DOCS_PREFIX, DEFAULT_SEARCH_API, search_url
 from tracksmith.operators import labels, lookups
 from tracksmith.plans.sql_parts import LEXICON_CTE, TOKEN_EXPR
-from tracksmith.sinks.storage import input_fingerprint, latest_version, publish_version, read_latest, stage_once, workspace
+from tracksmith.sinks.storage import input_fingerprint, latest_version, publish_version, read_latest, stage_once, versions, workspace
 from tracksmith.sources.tables import read_table
 
 
@@ -313,8 +314,8 @@ def batch_lookup(
 ) -> DataFrame:
     """Search response per distinct name and entity document per first hit.
 
-    The logged search responses and entity documents serve as a response
-    cache; keys they lack go to ``fetch``. By default nothing is sent over the
+    The logged search responses and entity documents that are usable serve as a
+    response cache; keys without one go to ``fetch``. By default nothing is sent over the
     network (those keys are reported as failed rows); pass
     ``lookups.default_fetch`` to query the live endpoints, and ``partitions``
     to bound the number of concurrent requests. Responses are stored under the
@@ -327,15 +328,61 @@ def batch_lookup(
     names = artists.select("artistname").where(F.col("artistname").isNotNull()).distinct()
     run = workspace(spark, "batch_lookup", input_fingerprint(artists, responses, docs))
     searches = _responses(
-        spark, f"{run}/search_responses", names, "artistname", search_url(F.col("artistname")), fetch, partitions, responses
+        spark, f"{run}/search_responses", names, "artistname", search_url(F.col("artistname")), fetch, partitions, lookups.usable_answers(responses)
     )
     hits = lookups.parse_search_responses(searches).where(F.col("first_id").isNotNull())
     entities = hits.select(F.col("first_id").alias("entity_id")).distinct()
     doc_url = F.concat(F.lit(DEFAULT_DOCS_PREFIX), F.col("entity_id"), F.lit(".json"))
     fetched_docs = _responses(
-        spark, f"{run}/entity_docs", entities, "entity_id", doc_url, fetch, partitions, docs.withColumn("http_status", F.lit(200))
+        spark, f"{run}/entity_docs", entities, "entity_id", doc_url, fetch, partitions, lookups.usable_documents(docs).withColumn("http_status", F.lit(200))
     )
     cols = ["url", "http_status", "error", "fetched_at", "source"]
     return searches.select(F.lit("search").alias("kind"), F.col("artistname").alias("key"), *cols).unionByName(
         fetched_docs.select(F.lit("entity").alias("kind"), F.col("entity_id").alias("key"), *cols)
     )
+
+
+# A service answers a table of distinct keys with rows of key and body; a key without a body is a failed request.
+Service = Callable[[DataFrame], DataFrame]
+
+
+def over_http(key: str, url: Column, fetch=lookups.default_fetch, partitions: int | None = 16) -> Service:
+    """A service that sends one request per key, each failure on its own."""
+
+    def ask(keys: DataFrame) -> DataFrame:
+        answered = lookups.batch_lookup(keys, key, url, fetch, partitions)
+        return answered.select(key, F.when(F.col("http_status").between(200, 299), F.col("body")).alias("body"))
+
+    return ask
+
+
+def _requests(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """All requests logged under ``folder``."""
+    paths = [path for _, _, path in versions(spark, folder)]
+    schema = f"{key} string, body string, fetched_at timestamp"
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _ask_missing(keys: DataFrame, key: str, service: Service, usable: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Ask for the keys that have no stored answer, log these requests with their usable answers, and return the whole log."""
+    spark = keys.sparkSession
+    answered = _requests(spark, folder, key).where(F.col("body").isNotNull()).select(key)
+    due = keys.join(answered, key, "left_anti")
+    if not due.isEmpty():
+        answers = usable(service(due)).groupBy(key).agg(F.max("body").alias("body"))
+        publish_version(due.join(answers, key, "left").select(key, "body", F.current_timestamp().alias("fetched_at")), folder)
+    return _requests(spark, folder, key)
+
+
+def lookup_run(artists: DataFrame, value_labels: DataFrame, search: Service, documents: Service, store: str) -> DataFrame:
+    """One run of the name lookups: ask only for what ``store`` lacks, first the searches, then their first hits' documents.
+
+    Usable answers are stored as soon as a service has answered, so a run that stops or finds a service down loses
+    nothing, and no request is sent again once it is answered. Returns each name's state after this run.
+    """
+    names = lookups.asked_names(artists)
+    searches = _ask_missing(names, "artistname", search, lookups.usable_answers, f"{store}/searches")
+    found = lookups.parse_search_responses(searches).where(F.col("first_id").isNotNull())
+    hits = found.join(names, "artistname", "left_semi").select(F.col("first_id").alias("entity_id")).distinct()
+    docs = _ask_missing(hits, "entity_id", documents, lookups.usable_documents, f"{store}/documents")
+    return lookups.finished_lookups(names, searches, docs, value_labels)

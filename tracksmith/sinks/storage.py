@@ -149,7 +149,8 @@ def stage_once(
 _VERSION = re.compile(r"^v=(\d{10})-(.+)$")
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+def versions(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """(number, tag, path) of all committed versions under ``root``, oldest first."""
     found = []
     for name in child_dirs(spark, root):
         m = _VERSION.match(name)
@@ -160,13 +161,13 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str, str] | None:
     """(number, tag, path) of the newest committed version under ``root``."""
-    found = _versions(spark, root)
+    found = versions(spark, root)
     return found[-1] if found else None
 
 
 def has_version(spark: SparkSession, root: str, tag: str) -> bool:
     """Whether any committed version under ``root`` carries ``tag``."""
-    return any(t == tag for _, t, _ in _versions(spark, root))
+    return any(t == tag for _, t, _ in versions(spark, root))
 
 
 def publish_version(

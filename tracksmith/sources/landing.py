@@ -10,6 +10,7 @@ be a POSIX path every executor can write (a shared mount on a cluster).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import uuid
@@ -65,22 +66,36 @@ def audit_landing(manifest: DataFrame, landed: DataFrame, prefix: str = LANDING_
     return missing.unionByName(unexpected)
 
 
+def is_landed(path: str) -> bool:
+    """Whether a file is there and holds something."""
+    return os.path.exists(path) and os.path.getsize(path) > 0
+
+
+def digest(path: str) -> str:
+    with open(path, "rb") as file:
+        return hashlib.file_digest(file, "md5").hexdigest()
+
+
 def copy_url(url: str, target: str, timeout: float = 60.0) -> int:
     """Stream ``url`` into ``target`` through a temporary name; returns the byte count.
 
-    An existing ``target`` is never replaced (the URL fails instead), and the
-    temporary file this call made is removed if the download breaks off.
+    An existing ``target`` is never replaced (the URL fails instead) unless it is
+    empty, as an interrupted download leaves it. The temporary file this call made
+    is removed if the download breaks off.
     """
     import urllib.request
 
-    if os.path.exists(target):
+    if is_landed(target):
         raise FileExistsError(f"{target} is already present")
     tmp = f"{target}.part-{uuid.uuid4().hex}"
     try:
         with urllib.request.urlopen(url, timeout=timeout) as src, open(tmp, "wb") as dst:
             shutil.copyfileobj(src, dst, 1 << 20)
         size = os.path.getsize(tmp)
-        os.link(tmp, target)  # fails instead of overwriting a file landed meanwhile
+        if os.path.exists(target) and not is_landed(target):
+            os.replace(tmp, target)
+        else:
+            os.link(tmp, target)  # fails instead of overwriting a file landed meanwhile
     finally:
         if os.path.exists(tmp):
             os.remove(tmp)
@@ -91,19 +106,19 @@ def _lander(dest: str, fetch: Callable[[str, str], int]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(dest, exist_ok=True)
         for batch in batches:
-            statuses, sizes, errors = [], [], []
+            rows = []
             for url, name in zip(batch["url"], batch["basename"]):
                 target = os.path.join(dest, name)
                 try:
-                    present = os.path.exists(target)
-                    sizes.append(os.path.getsize(target) if present else fetch(url, target))
-                    statuses.append("skipped" if present else "downloaded")
-                    errors.append(None)
+                    if is_landed(target):
+                        rows.append(("skipped", os.path.getsize(target), None, None))
+                    else:
+                        size = fetch(url, target)
+                        rows.append(("downloaded", size, digest(target), None))
                 except Exception as exc:  # one failed URL does not stop the rest
-                    sizes.append(None)
-                    statuses.append("failed")
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield batch.assign(status=statuses, bytes=pd.array(sizes, dtype="Int64"), error=errors)
+                    rows.append(("failed", None, None, f"{type(exc).__name__}: {exc}"))
+            status, size, md5, error = zip(*rows) if rows else ((),) * 4
+            yield batch.assign(status=status, bytes=pd.array(size, dtype="Int64"), md5=md5, error=error)
 
     return run
 
@@ -119,8 +134,9 @@ def fetch_manifest(
     """Land every URL planned for download; one status row per manifest URL.
 
     Rows planned as ``skipped``, ``invalid`` or ``conflict`` keep that status;
-    the rest become ``downloaded`` or ``failed`` with the error text. A file that
-    is already in ``dest``, from an earlier run or a retried task, is ``skipped``.
+    the rest become ``downloaded``, with size and MD5 digest, or ``failed`` with the
+    error text. A file that is already in ``dest``, from an earlier run or a retried
+    task, is ``skipped``; an empty one is fetched again.
     ``partitions`` bounds the number of concurrent downloads.
     """
     plan = plan_downloads(manifest, landed, prefix)
@@ -128,9 +144,19 @@ def fetch_manifest(
     if partitions:
         todo = todo.repartition(partitions, "url")
     fetched = todo.mapInPandas(
-        _lander(dest, fetch), schema="url string, basename string, status string, bytes long, error string"
+        _lander(dest, fetch), schema="url string, basename string, status string, bytes long, md5 string, error string"
     )
     rest = plan.where(F.col("status") != "download").select(
-        "url", "basename", "status", F.lit(None).cast("long").alias("bytes"), F.lit(None).cast("string").alias("error")
+        "url", "basename", "status", F.lit(None).cast("long").alias("bytes"), F.lit(None).cast("string").alias("md5"), F.lit(None).cast("string").alias("error")
     )
     return fetched.unionByName(rest)
+
+
+def runs_by_file(ledger: DataFrame) -> DataFrame:
+    """Per file: its status in each run, by run number, and size and digest since it landed.
+
+    ``ledger`` holds the rows of :func:`fetch_manifest` for several runs, numbered in ``run``.
+    """
+    landed = F.when(F.col("status") == "downloaded", F.struct("run", "bytes", "md5"))
+    per_file = ledger.groupBy("basename").agg(F.map_from_entries(F.collect_list(F.struct("run", "status"))).alias("runs"), F.max(landed).alias("landed"))
+    return per_file.select("basename", "runs", "landed.bytes", "landed.md5")
