@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tracksmith.operators import labels
 from tracksmith.plans import streams as stream_jobs
 from tracksmith.sources.tables import read_table
 from tracksmith.streaming import deliveries as streams
-from tracksmith.streaming.changelog import changelog_sink, committed_rows, compact, current_view
+from tracksmith.streaming.updates import current_rows, keep_updates
 
 
 def _deliver(lines, folder: str, part: int) -> None:
@@ -54,7 +55,7 @@ def test_yearly_count_stream_matches_batch_after_restart(spark, scratch_dir):
     _deliver(arrivals[0], src, 1)
     _deliver(arrivals[1], src, 2)
     streams.yearly_count_stream(streams.file_stream(spark, src, 1), log, cp).awaitTermination()
-    got = {r.songyear: r["count"] for r in current_view(spark, log, ["songyear"], ["count"], "songyear string, count long").collect()}
+    got = {r.songyear: r["count"] for r in current_rows(spark, log, ["songyear"], "songyear string, count long").collect()}
     dated = lines.where("file_name = 'tracks_per_year.txt'").select(
         F.split(F.regexp_replace("value", "\r$", ""), "<SEP>", -1)[0].alias("songyear")
     )
@@ -71,8 +72,8 @@ def test_gender_and_dedupe_streams_match_batch(spark, scratch_dir):
     labelled = labels.normalized_artists(read_table(spark, root, "unique_artists"), read_table(spark, root, "name_lexicon"))
     g_log, g_cp = os.path.join(scratch_dir, "g"), os.path.join(scratch_dir, "gcp")
     streams.gender_year_stream(streams.file_stream(spark, src, 1), labelled, g_log, g_cp).awaitTermination()
-    got = {(r.gender, r.songyear): r["count"] for r in current_view(
-        spark, g_log, ["gender", "songyear"], ["count"], "gender string, songyear string, count long").collect()}
+    got = {(r.gender, r.songyear): r["count"] for r in current_rows(
+        spark, g_log, ["gender", "songyear"], "gender string, songyear string, count long").collect()}
     pieces = F.split(F.regexp_replace("value", "\r$", ""), "<SEP>", -1)
     dated = lines.where("file_name = 'tracks_per_year.txt'").select(
         pieces[0].alias("songyear"), F.get(pieces, 2).alias("artistname"))
@@ -82,7 +83,7 @@ def test_gender_and_dedupe_streams_match_batch(spark, scratch_dir):
 
     d_log, d_cp = os.path.join(scratch_dir, "d"), os.path.join(scratch_dir, "dcp")
     streams.dedupe_stream(streams.file_stream(spark, src, 1), d_log, d_cp).awaitTermination()
-    view = current_view(spark, d_log, ["file_name", "text"], ["received_at", "line_id", "copies"],
+    view = current_rows(spark, d_log, ["file_name", "text"],
                         "file_name string, text string, received_at timestamp, line_id long, copies long")
     assert view.agg(F.sum("copies")).first()[0] == lines.count()
     first = lines.withColumn("text", F.regexp_replace("value", "\r$", "")).groupBy("file_name", "text").agg(
@@ -98,7 +99,7 @@ def test_very_common_name_counts_exactly(spark, scratch_dir):
     labelled = spark.createDataFrame([("hot", "male")] * 3 + [("hot", "female"), ("rare", "male")], "artistname string, gender string")
     log = os.path.join(scratch_dir, "log")
     streams.gender_year_stream(streams.file_stream(spark, src), labelled, log, os.path.join(scratch_dir, "cp")).awaitTermination()
-    view = current_view(spark, log, ["gender", "songyear"], ["count"], "gender string, songyear string, count long")
+    view = current_rows(spark, log, ["gender", "songyear"], "gender string, songyear string, count long")
     # Even ids hold all 50 rare lines and 200 hot ones, odd ids 250 hot ones.
     assert {(r.gender, r.songyear): r["count"] for r in view.collect()} == {
         ("male", "1999"): 650, ("female", "1999"): 200, ("male", "2000"): 750, ("female", "2000"): 250
@@ -116,43 +117,36 @@ def test_stream_job_continues_when_a_file_arrives(spark, scratch_dir):
         assert rows.count() == rows.select("line_id").distinct().count() == seen
 
 
-def test_changelog_replay_of_committed_batch_writes_nothing(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "log")
-    sink = changelog_sink(root)
-    batch = spark.createDataFrame([("1999", 3)], "songyear string, count long")
-    sink(batch, 0)
-    sink(batch, 0)  # the same batch replayed after a restart
-    sink(spark.createDataFrame([("1999", 5)], "songyear string, count long"), 1)
-    assert committed_rows(spark, root, "songyear string, count long").count() == 2
-    view = current_view(spark, root, ["songyear"], ["count"], "songyear string, count long").collect()
-    assert [(r.songyear, r["count"]) for r in view] == [("1999", 5)]
-
-
-def test_changelog_compaction_keeps_the_newest_row_per_key(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "compacted")
-    schema = "songyear string, count long"
-    sink = changelog_sink(root, ["songyear"], compact_every=2)
-    batches = [
-        [("1999", 1), ("2000", 1)],
-        [("1999", 2)],
-        [("2001", 7), (None, 3)],
-        [("2000", 4)],
-        [("1999", 9), (None, 5)],
-    ]
-    newest = {}
-    for i, rows in enumerate(batches):
-        sink(spark.createDataFrame(rows, schema), i)
-        newest.update(dict(rows))
-        view = current_view(spark, root, ["songyear"], ["count"], schema).collect()
-        assert {r.songyear: r["count"] for r in view} == newest
-    snapshots = sorted(d for d in os.listdir(root) if d.startswith("snapshot="))
-    assert [d.split("-")[0] for d in snapshots] == ["snapshot=000000000001", "snapshot=000000000003"]
-    # An unfinished snapshot (no commit marker) is never read.
-    os.makedirs(os.path.join(root, "snapshot=000000000009-0000"))
-    sink(spark.createDataFrame([("1999", 100)], schema), 4)  # a replay writes nothing
-    view = current_view(spark, root, ["songyear"], ["count"], schema).collect()
-    assert {r.songyear: r["count"] for r in view} == newest
-    assert compact(spark, root, ["songyear"], ["count"]).split("/")[-1].startswith("snapshot=000000000004")
-    view = current_view(spark, root, ["songyear"], ["count"], schema).collect()
-    assert {r.songyear: r["count"] for r in view} == newest
-    assert current_view(spark, os.path.join(scratch_dir, "empty"), ["songyear"], ["count"], schema).count() == 0
+def test_stream_jobs_start_afresh_when_a_table_was_rewritten(spark, scratch_dir):
+    def put(name, rows, schema):
+        made = os.path.join(scratch_dir, f"made-{len(os.listdir(scratch_dir))}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(made)
+        part = next(f for f in os.listdir(made) if f.startswith("part-"))
+        os.replace(os.path.join(made, part), os.path.join(scratch_dir, f"{name}.parquet"))
+
+    def lines(n):
+        rows = [(i, "tracks_per_year.txt", f"1999<SEP>u{i}<SEP>Ann<SEP>x", dt.datetime(2024, 1, 1)) for i in range(n)]
+        put("delivery_lines", rows, "line_id long, file_name string, value string, received_at timestamp")
+
+    def artist(token):
+        put("unique_artists", [("1", "", "", "Ann")], "artistid string, artistmbid string, trackid string, artistname string")
+        put("name_lexicon", [("ann", token)], "token string, label string")
+
+    artist("female")
+    for n in (2, 5, 3):
+        lines(n)
+        assert [tuple(r) for r in stream_jobs.stream_yearly_track_count(spark, scratch_dir).collect()] == [("1999", n)]
+        assert stream_jobs.stream_ingest_deliveries(spark, scratch_dir).count() == n
+        assert [tuple(r) for r in stream_jobs.stream_gender_yearly_count(spark, scratch_dir).collect()] == [("female", "1999", n)]
+    artist("male")  # the streamed table stays as it is
+    assert [tuple(r) for r in stream_jobs.stream_gender_yearly_count(spark, scratch_dir).collect()] == [("male", "1999", 3)]
+
+
+def test_a_replayed_batch_replaces_itself_and_the_latest_one_counts(spark, scratch_dir):
+    table, schema = os.path.join(scratch_dir, "updates"), "songyear string, count long"
+    assert current_rows(spark, table, ["songyear"], schema).count() == 0
+    keep = keep_updates(table)
+    for batch_id, rows in [(0, [("1999", 3), (None, 1)]), (0, [("1999", 4), (None, 1)]), (1, []), (10, [("1999", 6)]), (9, [("1999", 5)])]:
+        keep(spark.createDataFrame(rows, schema), batch_id)
+    assert dict(current_rows(spark, table, ["songyear"], schema).collect()) == {"1999": 6, None: 1}
+    assert spark.read.parquet(table).count() == 4

@@ -1,33 +1,38 @@
 """Streaming jobs run to completion over the delivered lines and responses.
 
 Each job streams ``<root>/<table>.parquet`` with a checkpoint under the
-shared folder (named after the source folder), runs until all
-available input is processed (``availableNow``), and returns the stored
-result. Running it again resumes from its checkpoint and finds nothing new.
+shared folder, runs until all available input is processed (``availableNow``),
+and returns the stored result. Running it again continues from its checkpoint
+and reads only files that were added. If a file that it has read was rewritten or
+is gone, or a table that the stream is joined with has changed, it starts afresh.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracksmith.operators import labels
 from tracksmith.plans.sql_parts import SPLIT_LINES_CTE, labelled_artists_cte
-from tracksmith.sinks.storage import workspace
+from tracksmith.sinks.storage import file_states, input_fingerprint, latest_version, publish_version, workspace
 from tracksmith.sources.tables import read_table, table_path
 from tracksmith.streaming import deliveries as streams
-from tracksmith.streaming.changelog import current_view
+from tracksmith.streaming.updates import current_rows
 
 
-def _source_key(*inputs: DataFrame) -> str:
-    """Names a checkpoint after the folders it reads, so new files continue it."""
-    folders = sorted({f.rpartition("/")[0] for df in inputs for f in df.inputFiles()})
-    return hashlib.sha1("\n".join(folders).encode()).hexdigest()[:16]
-
-
-def _base(spark: SparkSession, name: str, *inputs: DataFrame) -> str:
-    return workspace(spark, "streams", name, _source_key(*inputs))
+def _base(spark: SparkSession, name: str, source: DataFrame, *joined: DataFrame) -> str:
+    """The folder of a stream's checkpoint and result, which is a new one unless ``source`` has only gained files."""
+    files = file_states(source)
+    folders = "\n".join(sorted({path.rpartition("/")[0] for path in files}))
+    root = workspace(spark, "streams", name, hashlib.sha1(folders.encode()).hexdigest()[:16], input_fingerprint(*joined))
+    last = latest_version(spark, f"{root}/files")
+    known = {r.path: r.state for r in spark.read.parquet(last[2]).collect()} if last else {}
+    start = last[1] if last and known.items() <= files.items() else uuid.uuid4().hex
+    if not last or start != last[1] or len(known) < len(files):
+        publish_version(spark.createDataFrame(list(files.items()), "path string, state string"), f"{root}/files", tag=start, files=1)
+    return f"{root}/{start}"
 
 
 def _lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -46,8 +51,8 @@ def stream_yearly_track_count(spark: SparkSession, root: str) -> DataFrame:
     """Dated-track lines per year string, kept current per micro-batch."""
     stream, batch = _lines(spark, root)
     base = _base(spark, "yearly_track_count", batch)
-    streams.yearly_count_stream(stream, f"{base}/changelog", f"{base}/checkpoint").awaitTermination()
-    return current_view(spark, f"{base}/changelog", ["songyear"], ["count"], "songyear string, count long")
+    streams.yearly_count_stream(stream, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    return current_rows(spark, f"{base}/updates", ["songyear"], "songyear string, count long")
 
 
 STREAM_YEARLY_TRACK_COUNT_SQL = "WITH " + SPLIT_LINES_CTE + """
@@ -62,10 +67,8 @@ def stream_gender_yearly_count(spark: SparkSession, root: str) -> DataFrame:
     lexicon = read_table(spark, root, "name_lexicon")
     labelled = labels.normalized_artists(artists, lexicon, seed=42)
     base = _base(spark, "gender_yearly_count", batch, artists, lexicon)
-    streams.gender_year_stream(stream, labelled, f"{base}/changelog", f"{base}/checkpoint").awaitTermination()
-    return current_view(
-        spark, f"{base}/changelog", ["gender", "songyear"], ["count"], "gender string, songyear string, count long"
-    )
+    streams.gender_year_stream(stream, labelled, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    return current_rows(spark, f"{base}/updates", ["gender", "songyear"], "gender string, songyear string, count long")
 
 
 STREAM_GENDER_YEARLY_COUNT_SQL = "WITH " + SPLIT_LINES_CTE + ", " + labelled_artists_cte("unique_artists") + """,
@@ -78,9 +81,9 @@ def stream_delivery_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """First arrival of each distinct line text per file, with its copy count."""
     stream, batch = _lines(spark, root)
     base = _base(spark, "delivery_dedupe", batch)
-    streams.dedupe_stream(stream, f"{base}/changelog", f"{base}/checkpoint").awaitTermination()
-    view = current_view(
-        spark, f"{base}/changelog", ["file_name", "text"], ["received_at", "line_id", "copies"],
+    streams.dedupe_stream(stream, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    view = current_rows(
+        spark, f"{base}/updates", ["file_name", "text"],
         "file_name string, text string, received_at timestamp, line_id long, copies long",
     )
     return view.select("line_id", "file_name", "text", "received_at", "copies")
@@ -100,9 +103,9 @@ def stream_hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Delivered lines per file in hourly event-time windows, late lines included."""
     stream, batch = _lines(spark, root)
     base = _base(spark, "hourly_arrivals", batch)
-    streams.hourly_stream(stream, f"{base}/changelog", f"{base}/checkpoint").awaitTermination()
-    return current_view(
-        spark, f"{base}/changelog", ["window_start", "window_end", "file_name"], ["lines"],
+    streams.hourly_stream(stream, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    return current_rows(
+        spark, f"{base}/updates", ["window_start", "window_end", "file_name"],
         "window_start timestamp, window_end timestamp, file_name string, lines long",
     )
 
@@ -119,9 +122,9 @@ def stream_latest_lookup_status(spark: SparkSession, root: str) -> DataFrame:
     stream = streams.file_stream(spark, table_path(root, "search_responses"))
     batch = read_table(spark, root, "search_responses")
     base = _base(spark, "latest_lookup_status", batch)
-    streams.latest_status_stream(stream, f"{base}/changelog", f"{base}/checkpoint").awaitTermination()
-    return current_view(
-        spark, f"{base}/changelog", ["artistname"], ["fetched_at", "http_status", "first_id", "status", "attempts"],
+    streams.latest_status_stream(stream, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    return current_rows(
+        spark, f"{base}/updates", ["artistname"],
         "artistname string, fetched_at timestamp, http_status int, first_id string, status string, attempts long",
     )
 

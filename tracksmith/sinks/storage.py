@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the stored layouts (tables, stream state, report rows). Raise it
 # when a job's output columns or streaming plan change, so new runs never
 # resume from state or reuse write-once output of an older layout.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
@@ -218,18 +218,23 @@ def content_fingerprint(df: DataFrame, *cols: str) -> str:
     return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}{s:016x}"
 
 
-def input_fingerprint(*dfs: DataFrame) -> str:
-    """Fingerprint of the files behind file-based DataFrames (paths, sizes, times).
-
-    Reads only file metadata, with one listing per folder whatever the number of
-    files; a changed input gives a new fingerprint and so a fresh output location.
-    """
-    parts = []
+def file_states(*dfs: DataFrame) -> dict[str, str]:
+    """Length and modification time of every file behind file-based DataFrames, with one listing per folder."""
+    states = {}
     for df in dfs:
         wanted = set(df.inputFiles())
         for folder in sorted({f.rpartition("/")[0] for f in wanted}):
             fs, jpath = file_system(df.sparkSession, folder)
             found = {f"{folder}/{st.getPath().toUri().getRawPath().rpartition('/')[2]}": st for st in fs.listStatus(jpath)}
-            for f in sorted(wanted & found.keys()):
-                parts.append(f"{f}:{found[f].getLen()}:{found[f].getModificationTime()}")
+            states |= {f: f"{found[f].getLen()}:{found[f].getModificationTime()}" for f in sorted(wanted & found.keys())}
+    return states
+
+
+def input_fingerprint(*dfs: DataFrame) -> str:
+    """Fingerprint of the files behind file-based DataFrames (paths, sizes, times).
+
+    Reads only file metadata; a changed input gives a new fingerprint and so a
+    fresh output location.
+    """
+    parts = [f"{path}:{state}" for df in dfs for path, state in file_states(df).items()]
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]

@@ -8,7 +8,7 @@ and restarting resumes after the last committed micro-batch:
   partitioned by table, whose commit log makes each line land exactly once;
 * the aggregations (:func:`yearly_count_stream`, :func:`gender_year_stream`,
   :func:`dedupe_stream`, :func:`hourly_stream`, :func:`latest_status_stream`)
-  run in update mode into a changelog (:mod:`tracksmith.streaming.changelog`).
+  run in update mode into a table of updates (:mod:`tracksmith.streaming.updates`).
 
 No aggregation uses a watermark that would drop late rows: their state is
 bounded by their key domain (years, labels, hours, names, distinct lines),
@@ -26,7 +26,7 @@ from tracksmith.functions.text import split_pieces, strip_one_cr
 from tracksmith.sinks.storage import file_system
 from tracksmith.sources.deliveries import split_lines
 from tracksmith.sources.tables import CATALOG_LAYOUTS
-from tracksmith.streaming.changelog import changelog_sink
+from tracksmith.streaming.updates import keep_updates
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,8 +84,8 @@ def ingested_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     return rows.select("line_id", *[F.col(f"field{i + 1}").alias(c) for i, c in enumerate(cols)])
 
 
-def _update(agg: DataFrame, keys: list[str], out_root: str, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(changelog_sink(out_root, keys))
+def _update(agg: DataFrame, out_root: str, checkpoint: str, once: bool) -> StreamingQuery:
+    writer = agg.writeStream.outputMode("update").foreachBatch(keep_updates(out_root))
     return _run(writer, checkpoint, once)
 
 
@@ -94,7 +94,7 @@ def yearly_count_stream(lines: DataFrame, out_root: str, checkpoint: str, once:
     dated = lines.where(F.col("file_name") == "tracks_per_year.txt").select(
         F.get(split_pieces(F.col("value")), 0).alias("songyear")
     )
-    return _update(dated.groupBy("songyear").agg(F.count(F.lit(1)).alias("count")), ["songyear"], out_root, checkpoint, once)
+    return _update(dated.groupBy("songyear").agg(F.count(F.lit(1)).alias("count")), out_root, checkpoint, once)
 
 
 def gender_year_stream(
@@ -120,7 +120,7 @@ def gender_year_stream(
     parts = per_name.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(NAME_PARTS - 1))))
     pairs = dated.join(parts, ["artistname", "part"])
     agg = pairs.groupBy("gender", "songyear").agg(F.sum("n").alias("count"))
-    return _update(agg, ["gender", "songyear"], out_root, checkpoint, once)
+    return _update(agg, out_root, checkpoint, once)
 
 
 def dedupe_stream(lines: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -130,7 +130,7 @@ def dedupe_stream(lines: DataFrame, out_root: str, checkpoint: str, once: bool =
         F.min(F.struct("received_at", "line_id")).alias("first"), F.count(F.lit(1)).alias("copies")
     ).select("file_name", "text", F.col("first.received_at").alias("received_at"),
              F.col("first.line_id").alias("line_id"), "copies")
-    return _update(agg, ["file_name", "text"], out_root, checkpoint, once)
+    return _update(agg, out_root, checkpoint, once)
 
 
 def hourly_stream(lines: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -138,7 +138,7 @@ def hourly_stream(lines: DataFrame, out_root: str, checkpoint: str, once: bool =
     agg = lines.groupBy(F.window("received_at", "1 hour").alias("w"), "file_name").agg(
         F.count(F.lit(1)).alias("lines")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "file_name", "lines")
-    return _update(agg, ["window_start", "window_end", "file_name"], out_root, checkpoint, once)
+    return _update(agg, out_root, checkpoint, once)
 
 
 def latest_status_stream(responses: DataFrame, out_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -158,4 +158,4 @@ def latest_status_stream(responses: DataFrame, out_root: str, checkpoint: str, o
         F.col("best.status").alias("status"),
         "attempts",
     )
-    return _update(agg, ["artistname"], out_root, checkpoint, once)
+    return _update(agg, out_root, checkpoint, once)
