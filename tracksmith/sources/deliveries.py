@@ -7,10 +7,11 @@ A delivery is a table of raw lines ``(line_id, file_name, value, received_at)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracksmith.functions.text import DEFAULT_SEP, split_pieces, strip_one_cr
+from tracksmith.sinks.storage import file_system
 from tracksmith.sources.tables import CATALOG_LAYOUTS, KEY_FIELD
 
 
@@ -57,27 +58,33 @@ def bad_line_reason(table: str) -> Column:
     )
 
 
-def validate_lines(lines: DataFrame, sep: str = DEFAULT_SEP) -> DataFrame:
-    """One status row per delivered line against its file's four-field layout.
+def line_status(value: Column, file_name: Column, sep: str = DEFAULT_SEP) -> Column:
+    """Status of a delivered line against its file's four-field layout.
 
-    status: ``blank`` (empty line), ``short`` (under four fields), ``extra``
-    (over four), ``empty_key`` (key field is ``''``; the second field for
-    dated-track files) or ``ok``. Flags: trailing CR, leading byte-order mark,
-    and padded fields on ``ok``/``extra`` lines.
+    ``blank`` (empty line), ``short`` (under four fields), ``extra`` (over four),
+    ``empty_key`` (key field is ``''``; the second field for dated-track files) or ``ok``.
     """
-    text = strip_one_cr(F.col("value"))
-    pieces = split_pieces(F.col("value"), sep)
+    pieces = split_pieces(value, sep)
     n = F.size(pieces)
-    key = F.when(F.col("file_name") == "tracks_per_year.txt", F.get(pieces, 1)).otherwise(
-        F.get(pieces, 0)
-    )
-    status = (
-        F.when(text == "", F.lit("blank"))
+    key = F.when(file_name == "tracks_per_year.txt", F.get(pieces, 1)).otherwise(F.get(pieces, 0))
+    return (
+        F.when(strip_one_cr(value) == "", F.lit("blank"))
         .when(n < 4, F.lit("short"))
         .when(n > 4, F.lit("extra"))
         .when(key == "", F.lit("empty_key"))
         .otherwise(F.lit("ok"))
     )
+
+
+def validate_lines(lines: DataFrame, sep: str = DEFAULT_SEP) -> DataFrame:
+    """One status row per delivered line, see :func:`line_status`.
+
+    Flags: trailing CR, leading byte-order mark, and padded fields on ``ok`` and
+    ``extra`` lines.
+    """
+    pieces = split_pieces(F.col("value"), sep)
+    n = F.size(pieces)
+    status = line_status(F.col("value"), F.col("file_name"), sep)
     padded_piece = F.exists(pieces, lambda p: p.rlike(r"^\s|\s$"))
     return lines.select(
         "line_id",
@@ -91,3 +98,41 @@ def validate_lines(lines: DataFrame, sep: str = DEFAULT_SEP) -> DataFrame:
 
 
 QUARANTINE_STATUSES = ("blank", "short", "empty_key")
+
+
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Places from which the lines of all text files under ``folder`` can be numbered: ``file, block, row, value, size``.
+
+    ``row`` rises by one from line to line within a block, and ``size`` is the file's. Only a line feed ends a line.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), "value", F.col("_metadata.file_size").alias("size"),
+    )
+
+
+def bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """File, line number, status and text of every line under ``folder`` that cannot be loaded.
+
+    ``file`` is the path below ``folder``, and its last part gives the line's layout. Lines are counted per block of a
+    file in one scan, and only bad lines of the other scan meet these counts, so no file is read as a whole by one task
+    and no good line is shuffled. Both scans cut files into the same blocks.
+    """
+    base = file_system(spark, folder)[1].toUri().getRawPath()
+    lines = numbered_lines(spark, folder)
+    blocks = lines.groupBy("file", "block").agg(
+        F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("value") + 1).alias("bytes"), F.max("size").alias("size")
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # The reader drops a byte-order mark from a file's first line, which is then three bytes longer than it seems.
+    marked = F.max("size").over(Window.partitionBy("file")) - F.sum("bytes").over(Window.partitionBy("file")) >= 2
+    placed = blocks.select("file", "block", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"), marked.alias("marked"))
+    name = F.substring_index("file", "/", -1)
+    suspects = lines.withColumn("status", line_status(F.col("value"), name)).where(F.col("status").isin(*QUARANTINE_STATUSES))
+    numbered = suspects.join(placed, ["file", "block"]).withColumn("line_number", F.col("row") - F.col("first") + F.col("before") + 1)
+    whole = F.when(F.col("marked") & (F.col("line_number") == 1), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
+    checked = numbered.withColumn("value", whole).withColumn("status", line_status(F.col("value"), name))
+    below = F.substring_index("file", f"{base}/", -1)
+    relative = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return checked.where(F.col("status").isin(*QUARANTINE_STATUSES)).select(relative.alias("file"), "line_number", "status", "value")
