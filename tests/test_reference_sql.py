@@ -78,6 +78,7 @@ CASES = [
     ("stream_delivery_dedupe", streams.stream_delivery_dedupe, streams.STREAM_DELIVERY_DEDUPE_SQL),
     ("stream_hourly_arrivals", streams.stream_hourly_arrivals, streams.STREAM_HOURLY_ARRIVALS_SQL),
     ("stream_latest_lookup_status", streams.stream_latest_lookup_status, streams.STREAM_LATEST_LOOKUP_STATUS_SQL),
+    ("stream_lookup_retries", streams.stream_lookup_retries, streams.STREAM_LOOKUP_RETRIES_SQL),
     ("artist_identity_clusters", models.artist_identity_clusters, models.ARTIST_IDENTITY_CLUSTERS_SQL),
     ("label_agreement", lookups.label_agreement, lookups.LABEL_AGREEMENT_SQL),
     ("catalog_history", history.catalog_history, history.CATALOG_HISTORY_SQL),

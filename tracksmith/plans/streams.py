@@ -19,6 +19,7 @@ from tracksmith.plans.sql_parts import SPLIT_LINES_CTE, labelled_artists_cte
 from tracksmith.sinks.storage import file_states, input_fingerprint, latest_version, publish_version, workspace
 from tracksmith.sources.tables import read_table, table_path
 from tracksmith.streaming import deliveries as streams
+from tracksmith.streaming.retries import current_failures, retry_stream
 from tracksmith.streaming.updates import current_rows
 
 
@@ -147,3 +148,23 @@ SELECT line_id, regexp_replace(file_name, '\\.txt$', '') AS table_name,
        parts[1] AS field1, parts[2] AS field2, parts[3] AS field3, parts[4] AS field4
 FROM split
 """
+
+
+def stream_lookup_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Every failed lookup and when it is due again, kept current as responses stream in and time passes."""
+    stream = streams.file_stream(spark, table_path(root, "search_responses"))
+    base = _base(spark, "lookup_retries", read_table(spark, root, "search_responses"))
+    retry_stream(stream, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    return current_failures(spark, f"{base}/updates")
+
+
+STREAM_LOOKUP_RETRIES_SQL = """
+WITH r AS (SELECT artistname, fetched_at, bool_or(coalesce(json_type(CASE WHEN json_valid(body) THEN body END, '$.search') = 'ARRAY', false)) AS usable
+           FROM search_responses GROUP BY 1, 2),
+n AS (SELECT *, lead(fetched_at) OVER t AS following, count(*) FILTER (usable) OVER t AS answers FROM r WINDOW t AS (PARTITION BY artistname ORDER BY fetched_at)),
+f AS (SELECT *, row_number() OVER (PARTITION BY artistname, answers ORDER BY fetched_at) AS attempt FROM n WHERE NOT usable),
+d AS (SELECT *, fetched_at + INTERVAL 1 DAY * CAST(least(2 ** (attempt - 1), 16) AS INTEGER) AS due_at FROM f)
+SELECT artistname, fetched_at AS failed_at, CAST(attempt AS INTEGER) AS attempt, due_at,
+       CASE WHEN following <= due_at THEN 'superseded' WHEN due_at <= (SELECT max(fetched_at) FROM search_responses) THEN 'due' ELSE 'waiting' END AS status
+FROM d
+"""
