@@ -78,13 +78,15 @@ def _matches(texts: DataFrame) -> DataFrame:
     by_kind = texts.select("id", "row", "mark", "text", F.inline_outer(found))
     width = F.char_length(F.array_join("gaps", "")) + F.char_length(F.array_join("values", ""))
     tailed = by_kind.withColumn("tail", F.when(F.col("kind").isNotNull(), F.col("text").substr(width + 1, F.lit(WINDOW))))
-    each = tailed.select("id", "row", "mark", "kind", "gaps", "tail", F.posexplode_outer("values").alias("at", "match"))
+    # One small struct per match, so that no row carries all gaps of its text.
+    around = F.transform("values", lambda match, i: F.struct(
+        match.alias("match"), F.char_length(F.get("gaps", i)).alias("gap"), F.right(F.get("gaps", i), F.lit(WINDOW)).alias("before"),
+        F.left(F.coalesce(F.get("gaps", i + 1), "tail"), F.lit(WINDOW)).alias("after"),
+    ))
+    each = tailed.select("id", "row", "mark", "kind", F.posexplode_outer(around).alias("at", "one")).select("id", "row", "mark", "kind", "at", "one.*")
     valid = F.element_at(F.array(*[F.struct(_valid(k, F.col("match")).alias("ok")) for k in PATTERNS]), F.col("kind") + 1)["ok"]
-    gap = F.get("gaps", F.col("at"))
     return each.select(
-        "id", "row", "mark", "kind", "at", F.char_length(gap).alias("gap"), F.char_length("match").alias("length"),
-        F.when(valid, F.col("match")).alias("value"), F.right(gap, F.lit(WINDOW)).alias("before"),
-        F.left(F.coalesce(F.get("gaps", F.col("at") + 1), "tail"), F.lit(WINDOW)).alias("after"),
+        "id", "row", "mark", "kind", "at", "gap", F.char_length("match").alias("length"), F.when(valid, F.col("match")).alias("value"), "before", "after"
     )
 
 
@@ -121,12 +123,9 @@ def _disclosing(scratch: Scratch, docs: DataFrame, mentions: DataFrame, close: D
         .groupBy("kind", "value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("rows").alias("n_both")).where(f"texts >= {LEAST_TEXTS}")
     )
     pairs = scratch.keep(seen, "pairs")
-    wanted = scratch.keep(pairs.select("term").distinct(), "terms")
-    # Each term once per text, so that texts are counted before the shuffle.
+    # Each term once per text. Texts are counted before the shuffle, and one row per term meets the pairs.
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    if wanted.count() <= BROADCAST_TERMS:
-        wanted = F.broadcast(wanted)
-    n_term = words.join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    n_term = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     n_entity = mentions.groupBy("kind", "value").agg(F.countDistinct("row").alias("n_entity"))
     n = F.lit(float(docs.count()))
     share = F.log(n * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(n / F.col("n_entity"))
