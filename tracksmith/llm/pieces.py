@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a blank in pieces
 UNKNOWN = " ⁇ "
-REMEMBERED = 1 << 20  # words, and pairs of pieces, that a worker keeps before it starts afresh
+REMEMBERED = 1 << 18  # words, and pairs of pieces, that a worker keeps in each of two generations
 
 
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -44,15 +44,20 @@ codecs.register_error("each-byte", _each_byte)
 
 
 class Remembered(dict):
-    """Answers of a function, forgotten all at once when they become many."""
+    """Answers of a function. When they become many, those that are not asked for again are forgotten."""
 
     def __init__(self, answer: Callable) -> None:
         self.answer = answer
+        self.earlier: dict = {}
 
     def __missing__(self, key):
         if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
-        self[key] = value = self.answer(key)
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.answer(key)
+        self[key] = value
         return value
 
 
