@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ def store_by_name(tables: dict[str, DataFrame], folder: str, parts: int) -> dict
     for table, df in tables.items():
         spark, root, name = df.sparkSession, f"{folder}/{table}", _table_name(folder, table)
         last = latest_version(spark, root)
-        path = f"{root}/v={(last[0] if last else 0) + 1:010d}-{parts}"
+        # A folder of its own, so that nothing is overwritten, not even what a stopped run left.
+        path = f"{root}/v={(last[0] if last else 0) + 1:010d}-{parts}-{uuid.uuid4().hex}"
         # Dealt as the buckets are, so that each bucket is one sorted file.
         dealt = df.repartition(parts, "artistname")
         dealt.write.mode("overwrite").bucketBy(parts, "artistname").sortBy("artistname").option("path", path).saveAsTable(name)
@@ -35,7 +37,8 @@ def attach_by_name(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The latest tables that :func:`store_by_name` stored under ``folder``, in a session that does not know them."""
     attached = {}
     for table in TABLES:
-        name, (_, parts, path) = _table_name(folder, table), latest_version(spark, f"{folder}/{table}")
+        name, (_, tag, path) = _table_name(folder, table), latest_version(spark, f"{folder}/{table}")
+        parts = tag.partition("-")[0]
         columns = ", ".join(f"`{c}` STRING" for c in CATALOG_LAYOUTS[table])
         spark.sql(f"DROP TABLE IF EXISTS {name}")  # forgets the name; the files of an external table stay
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (artistname) SORTED BY (artistname) INTO {parts} BUCKETS LOCATION '{path}'")
