@@ -37,3 +37,11 @@ def test_long_texts_are_read_in_one_pass():
     for piece in ("a", "a=", "a='", 'a="b', "password: a ", "-----BEGIN PRIVATE KEY-----", "<a>", "a \t"):
         secrets.literal_spans(piece * (200_000 // len(piece)))
     assert time.monotonic() - start < 20
+
+
+def test_time_grows_with_the_findings():
+    text = "".join(f'password = "Zx9kQ2mVt7Lp{i}"\n' for i in range(100_000))
+    start = time.monotonic()
+    base, every = secrets.find(text)
+    assert len(base) == 100_000 and time.monotonic() - start < 30
+    assert all(any(b.start <= s.start and s.end <= b.end for b in base[i : i + 1]) for i, s in enumerate(every[:50]))

@@ -134,7 +134,15 @@ def literal_spans(text: str) -> list[Span]:
 def find(text: str) -> tuple[list[Span], list[Span]]:
     """Base findings, and all findings; a literal inside a base finding adds nothing and is left out."""
     base = base_spans(text)
-    more = [s for s in literal_spans(text) if not any(b.start <= s.start and s.end <= b.end for b in base)] if any(sign in text for sign in ("=", ":", "</", "-----BEGIN ")) else []
+    more: list[Span] = []
+    if any(sign in text for sign in ("=", ":", "</", "-----BEGIN ")):
+        at = reach = 0  # how many base findings begin by now, and how far they go
+        for s in literal_spans(text):
+            while at < len(base) and base[at].start <= s.start:
+                reach = max(reach, base[at].end)
+                at += 1
+            if s.end > reach:
+                more.append(s)
     return base, sorted(base + more)
 
 
