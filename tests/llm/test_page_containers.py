@@ -25,3 +25,13 @@ def test_title_and_lead_stay_with_the_text(page):
 def test_long_comments_stay_side_matter():
     page = f"<body><div class=post><p>{TEXT}</p></div><div class=comments>{'Nice. ' * 500}</div></body>"
     assert main_text.extract(page, None) == TEXT.strip()
+
+
+@pytest.mark.parametrize("wrap", ["<article>{}</article>", "<div class=post>{}</div>"])
+def test_headings_and_code_are_not_judged_by_class(wrap):
+    inside = (
+        f"<div class='entry-header'><h1>Title</h1></div><h2 class='section-header'>Part</h2><p>{TEXT}</p>"
+        "<pre><code>x = 1 <span class='hljs-comment'># one</span></code></pre><div class='share'>Share</div>"
+    )
+    page = f"<body><div class='site-header'>Site</div>{wrap.format(inside)}<div class=footer>End</div></body>"
+    assert main_text.extract(page, None) == f"Title Part {TEXT.strip()} x = 1 # one"

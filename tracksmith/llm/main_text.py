@@ -8,7 +8,8 @@ host's winning path is taken, or under its own best path if it lacks that one.
 As titles and leads often stand beside the container of the running text, the path
 is widened to the article around it, or to what holds all running text of the page.
 Menus, forms, notices, adverts, comments and other side matter are left out by
-tag, role and class in both passes. A class does not count as a sign of side
+tag, role and class in both passes. Only classes of whole blocks count: headings,
+inline elements and code are never judged by theirs. A class does not count as a sign of side
 matter where the page would have next to no text without it.
 """
 
@@ -52,6 +53,14 @@ BLOCKS = {
     "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary",
     "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+# Elements whose class says nothing about side matter: outer ones, headings, and those inside a line of text.
+UNJUDGED = {
+    "html", "body", "main", "article", "header", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "a", "abbr", "b", "bdi", "bdo", "cite",
+    "code", "del", "dfn", "em", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time",
+    "u", "var",
+}
+# Beside "header" in a class these name the head of an article, which holds its title.
+ARTICLE_NAMES = {"article", "blog", "content", "entry", "post", "section", "story", "title"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "header"}
 # Text counts in full for the container that holds it and less for each one further out.
 OUTWARD = 0.7
@@ -70,15 +79,20 @@ def _is_side(tag: str, named: dict[str, str], inside: list[str]) -> bool:
         return True
     if tag == "header":
         return not any(t in ("article", "main") for t in inside)
-    return tag not in BLOCKS and _side_class(tag, named) is not None
+    return tag not in BLOCKS and _side_class(tag, named, inside) is not None
 
 
-def _side_class(tag: str, named: dict[str, str]) -> str | None:
+def _side_class(tag: str, named: dict[str, str], inside: list[str]) -> str | None:
     """The class and id of an element if they are those of side matter."""
-    if tag in ("html", "body", "main", "article", "header"):
+    if tag in UNJUDGED or not named or "pre" in inside:
         return None
     name = f"{named.get('class', '')} {named.get('id', '')}"
-    return name if SIDE_NAMES & {p.lower() for p in NAME_PART.findall(name)} else None
+    for word in name.split():
+        parts = {p.lower() for p in NAME_PART.findall(word)}
+        side = SIDE_NAMES & parts
+        if side and not (side == {"header"} and (parts & ARTICLE_NAMES or "article" in inside)):
+            return name
+    return None
 
 
 def _running(text: str, linked: int) -> float:
@@ -143,7 +157,7 @@ def _all_blocks(html: str) -> Iterator[tuple[str, str, int, tuple[str, ...]]]:
             if not side and _is_side(tag, named, tags):
                 side = len(tags) + 1
             outer, around = (paths[-1], marks[-1]) if paths else ("", ())
-            side_class = _side_class(tag, named) if named and not side else None
+            side_class = _side_class(tag, named, tags) if not side else None
             tags.append(tag)
             marks.append(around if side_class is None else (*around, side_class))
             paths.append(f"{outer}/{_path_part(tag, named)}" if tag in CONTAINERS else outer)
