@@ -1,12 +1,13 @@
 """Chats in one training format, whatever layout they come in.
 
-A record's layout is known by its nested field paths: the first entry of
-``LAYOUTS`` whose paths are all among them gives a declarative mapping to
-canonical turns (role, text). There are message lists, prompt and completion
-pairs, instruction records, and rows that hold one turn each; further fields of a
-record, such as an id or a source, do not matter. New layouts are added by the
-paths that they need and a mapping. Records that fit none are reported with a
-hash of their paths.
+A record's layout is known by a hash of its nested field paths, of which only
+those count that some mapping reads. Each hash that occurs is looked up once: the
+first entry of ``LAYOUTS`` whose paths are all there gives a declarative mapping
+to canonical turns (role, text), and every record gets its mapping by its hash.
+There are message lists, prompt and completion pairs, instruction records, and
+rows that hold one turn each; further fields of a record, such as an id or a
+source, do not matter. New layouts are added by the paths that they need and a
+mapping. Records that fit none are reported with a hash of all their paths.
 
 The template marks each turn as ``<|start|>role``, a line break, the text and
 ``<|end|>``. Control strings inside texts get a backslash after their first
@@ -70,16 +71,27 @@ def fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_join(paths, "\n"))
 
 
-def canonical_turns(record: Column) -> Column:
-    """The turns of a variant record, or null if its layout is not known.
+def mapped_paths(record: Column) -> Column:
+    """Those of a record's field paths that some mapping reads."""
+    return F.array_intersect(field_paths(record), F.array(*[F.lit(p) for p in sorted({p for needed, _ in LAYOUTS for p in needed})]))
 
-    A null record is of no known layout. A null text becomes an empty one, and a
-    turn without a role is the user's.
+
+def known_layouts(prints: DataFrame) -> DataFrame:
+    """``print, layout`` for each hash in ``prints`` (print, paths) that has a mapping: its place in ``LAYOUTS``.
+
+    There are at most as many hashes as sets of paths that mappings read, however many records there are.
+    """
+    fits = lambda needed: F.size(F.array_except(F.array(*map(F.lit, needed)), "paths")) == 0
+    found = prints.groupBy("print").agg(F.first("paths").alias("paths"))
+    return found.select("print", F.coalesce(*[F.when(fits(needed), i) for i, (needed, _) in enumerate(LAYOUTS)]).alias("layout")).where("layout IS NOT NULL")
+
+
+def canonical_turns(record: Column, layout: Column) -> Column:
+    """The turns of a variant record by the mapping at place ``layout``, or null without one.
+
+    A null text becomes an empty one, and a turn without a role is the user's.
     """
-    fits = lambda needed, paths: F.size(F.array_except(F.array(*map(F.lit, needed)), paths)) == 0
-    mapped = lambda paths: F.coalesce(*[F.when(fits(needed, paths), mapping(record)) for needed, mapping in LAYOUTS])
-    # As the item of an array the paths are read once, not once per layout.
-    turns = F.get(F.transform(F.array(field_paths(record)), mapped), F.lit(0))
+    turns = F.coalesce(*[F.when(layout == i, mapping(record)) for i, (_, mapping) in enumerate(LAYOUTS)])
     names = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
     role = lambda t: F.coalesce(F.get(F.array(names[F.lower(t["role"])]), F.lit(0)), t["role"], F.lit("user"))
     return F.transform(turns, lambda t: _turn(role(t), F.coalesce(t["text"], F.lit(""))))
@@ -110,9 +122,11 @@ def formatted(rows: DataFrame, id_col: str = "conv_id", order_col: str = "turn",
     fingerprint), with a null fingerprint for a null record. A chat is one string in the end, so its
     records meet in one row; they are formatted before that.
     """
-    turns = rows.select(
-        F.col(id_col).alias("id"), F.col(order_col).alias("place"), F.col(record_col).alias("given"),
-        F.posexplode_outer(canonical_turns(F.col(record_col))).alias("at", "turn"),
+    records = rows.select(F.col(id_col).alias("id"), F.col(order_col).alias("place"), F.col(record_col).alias("given"), mapped_paths(F.col(record_col)).alias("paths"))
+    records = records.withColumn("print", fingerprint(F.col("paths")))
+    layouts = known_layouts(records.select("print", "paths"))
+    turns = records.join(F.broadcast(layouts), "print", "left").select(
+        "id", "place", "given", F.posexplode_outer(canonical_turns(F.col("given"), F.col("layout"))).alias("at", "turn")
     )
     known = F.col("turn").isNotNull()
     layout = F.when(~known & F.col("given").isNotNull(), fingerprint(field_paths(F.col("given"))))
