@@ -29,3 +29,11 @@ def test_menu_with_one_item_a_line_falls():
 ])
 def test_text_stays(text):
     assert quality.clean(text)[0] == text
+
+
+@pytest.mark.parametrize("line", [
+    "Terms and conditions of the peace treaty were agreed in 1648.", "By then the river had reached the mill." + " " * 60,
+    "မြစ်ရေ သည် ညအချိန် တွင် မြင့်တက် လာပြီး ကြိတ်စက် သို့ ရောက်ရှိ ခဲ့သည်။",
+])
+def test_sentences_stay(line):
+    assert quality.clean(f"{STORY}\n{line}")[0] == f"{STORY}\n{line}"

@@ -13,6 +13,7 @@ of its text after cleaning.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,12 +33,12 @@ SPACES = re.compile(r"[ \t-\r]+")
 BARS = re.compile(r"(?:^|\s)[|>»·•](?:\s|$)")
 # Two or more items without spaces around their bars.
 TIGHT_BARS = re.compile(r"[|»·•](?<=[^\s|>»·•].)(?=[^\s|>»·•])")
-SENTENCE_END = re.compile(r"""[.!?:;…。！？：；।؟۔]["'”’»«)\]}*_]*\s*$""")
+SENTENCE_END = re.compile(r"""[.!?:;…。！？：；।؟۔။]["'”’»«)\]}*_]*\s*$""")
 # Phrases of notices that stand on many pages and say nothing of their subject.
 NOTICE = re.compile(
     r"all rights reserved|(?:©|\(c\)|copyright)\s*(?:©|\(c\))?\s*(?:19|20)\d\d|\b(?:licen[sc]ed|released|distributed) under (?:the|a)\b.*\blicen[sc]e"
     r"|\b(?:uses?|accept|reject|allow|of) (?:all |our )?cookies\b|\bcookie (?:policy|settings|preferences)\b|\bprivacy policy\b"
-    r"|\bterms (?:of (?:use|service)|and conditions)\b"
+    r"|\bterms of (?:use|service)\b|\b(?:our|these|accept|agree to) (?:the )?terms and conditions\b|\bterms and conditions(?: (?:apply|of (?:use|service|sale))\b|\W*$)"
     r"|tous droits réservés|\butilise(?:nt|z)? des cookies\b|politique de confidentialité|mentions légales"
     r"|todos los derechos reservados|\b(?:utiliza|usa)(?:mos)? cookies\b|política de (?:privacidad|cookies)"
     r"|alle rechte vorbehalten|\bverwende[nt] cookies\b|datenschutzerklärung",
@@ -77,7 +78,9 @@ def line_fault(line: str, seen: bool) -> str | None:
         return "symbols"
     if len(words) >= 8:
         letters = sum(c.isalpha() for c in line)
-        if letters * 2 < len(line) - len(words) + 1:
+        few = sum(map(len, words))
+        # Scripts such as Burmese write vowels as marks on letters.
+        if letters * 2 < few and 2 * (letters + sum(unicodedata.category(c)[0] == "M" for c in line)) < few:
             return "no words"
         if sum(c.isupper() for c in line) * 2 > letters:
             return "shouting"
@@ -94,7 +97,7 @@ def unended(lines: list[str]) -> dict[int, str]:
     for i, line in enumerate([*lines, "."]):
         if not (n := len(line.split(None, 4))):
             continue
-        ended = SENTENCE_END.search(line[-40:]) is not None
+        ended = SENTENCE_END.search(line.rstrip()[-40:]) is not None
         if n < 4 and not ended:
             menu.append(i)
             continue
