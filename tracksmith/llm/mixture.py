@@ -86,7 +86,8 @@ def mixed(docs: DataFrame) -> DataFrame:
     turn = F.floor((F.col("_rank") + 1) * part + 0.5) - F.floor(F.col("_rank") * part + 0.5)
     plan = scratch.keep(ranked.withColumn("copies", F.least(F.floor("rate") + turn, F.lit(MOST_COPIES)).cast("long")), "copies-0")
     for again in range(CORRECTIONS):
-        taken = plan.groupBy("_source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+        # Stored, so that its size is known: a small table is sent to the rows, and a large source stays spread over many tasks.
+        taken = scratch.keep(plan.groupBy("_source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")), f"gaps-{again}")
         with_gap = plan.join(taken, "_source")
         more, less = F.col("gap") > 0, F.col("gap") < 0
         fits = (F.col("size") > 0) & (F.col("size") * 4 <= F.abs("gap")) & ((more & (F.col("copies") < MOST_COPIES)) | (less & (F.col("copies") > 0)))
