@@ -237,16 +237,19 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", to
 
     Blocks are joined by one space, and white space inside them is one space. A
     null page has no text. Pages without a host go by their own best container.
-    A column of ``pages`` named like the new one is replaced.
+    A column of ``pages`` named like the new one is replaced; others may have any name.
     """
     scratch = Scratch(pages.sparkSession, "main-text")
     votes = pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).where("host IS NOT NULL").mapInArrow(
         _votes, "host string, path string, votes double"
     )
     ranked = votes.groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
-    winners = ranked.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("top")).select(F.col("host").alias("_host"), F.col("top.path").alias("_path"))
+    winners = ranked.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("top")).select("host", F.col("top.path").alias("path"))
     paths = scratch.keep(winners, "paths")
-    return pages.join(paths, host(pages[url_col]) == paths["_host"], "left").withColumn(to, _extract(F.col(html_col), "_path")).drop("_host", "_path")
+    # As one struct the given columns cannot clash with those added here.
+    whole = pages.select(F.struct("*").alias("page"), F.col(html_col).alias("html"), host(F.col(url_col)).alias("host"))
+    texts = whole.join(paths, "host", "left").select("page", _extract("html", "path").alias("text"))
+    return texts.select(*[F.col("page")[c].alias(c) for c in pages.columns if c != to], F.col("text").alias(to))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

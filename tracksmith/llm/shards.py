@@ -67,12 +67,14 @@ def balanced_shards(
 
     Rows with equal ``group`` (nulls are equal) are kept together as far as even
     counts allow. ``key`` spreads rows at the start; repeated rows are placed one
-    by one. Columns of ``rows`` named like the new ones are replaced.
+    by one. Columns of ``rows`` named like the new ones are replaced; others may have any name.
     """
     spark = rows.sparkSession
     scratch = Scratch(spark, "shards")
     first = F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(shards)).cast("int")
-    named = rows.drop(shard, slot).withColumn("_group", F.xxhash64(F.col(group))).withColumn("_key", F.xxhash64(F.col(key))).withColumn("_origin", first)
+    given = [c for c in rows.columns if c not in (shard, slot)]
+    # As one struct the given columns cannot clash with those added here.
+    named = rows.select(F.struct(*[rows[c] for c in given]).alias("_row_given"), F.xxhash64(F.col(group)).alias("_group"), F.xxhash64(F.col(key)).alias("_key"), first.alias("_origin"))
     counted = scratch.keep(named.groupBy("_group", "_origin").agg(F.count(F.lit(1)).alias("n")), "cells")
     total = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n
     several = counted.groupBy("_group").agg(F.sum("n").alias("all")).where("all > 1").select("_group")
@@ -90,10 +92,8 @@ def balanced_shards(
     edge = longer * (size + 1)  # the first shards hold one row more
     where = F.when(F.col("_rank") < edge, F.expr(f"_rank DIV {size + 1}")).otherwise(F.expr(f"{longer} + (_rank - {edge}) DIV {max(size, 1)}"))
     start = F.col(shard) * size + F.least(F.col(shard), F.lit(longer))
-    return (
-        ranked.withColumn(shard, where.cast("int")).withColumn(slot, (F.col("_rank") - start).cast("long"))
-        .drop("_group", "_key", "_origin", "_first", "_rank")
-    )
+    placed = ranked.select("_row_given", "_rank", where.cast("int").alias(shard))
+    return placed.select("_row_given.*", shard, (F.col("_rank") - start).cast("long").alias(slot))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
