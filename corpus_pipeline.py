@@ -7,7 +7,7 @@
 5. ``shards``: places the documents in 16 shards of equal counts.
 
 The first four return the columns of ``docs``; the last adds ``shard`` and ``slot``.
-Columns that the stages do not know pass through. A null text counts as an empty
+Columns that the stages do not know pass through, whatever their names. A null text counts as an empty
 one, and rows without an id are never taken for copies of each other.
 """
 
@@ -29,6 +29,11 @@ def _mark() -> Column:
     return F.xxhash64("text")
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """``doc, id, mark``: each row as one struct, whose columns cannot clash with those of a stage."""
+    return docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), _mark().alias("mark"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5. A null text is scored as an empty one."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
@@ -39,12 +44,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each near-duplicate group; repeated rows count as copies too."""
     groups = near_duplicates(docs)
     kept = Scratch(spark, "kept").keep(
-        groups.where("kept AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows")), "ids"
+        groups.where("kept AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("rows")), "ids"
     )
-    found = docs.join(kept, docs["doc_id"] == kept["_id"])
-    single = found.where("_rows = 1").drop("_id", "_rows")
-    repeated = found.where("_rows > 1").withColumn("_mark", _mark()).dropDuplicates(["doc_id", "_mark"]).drop("_id", "_rows", "_mark")
-    return single.union(repeated).union(docs.where("doc_id IS NULL"))
+    found = _whole(docs).join(kept, "id")
+    single = found.where("rows = 1").select("doc")
+    repeated = found.where("rows > 1").dropDuplicates(["id", "mark"]).select("doc")
+    return single.union(repeated).union(_whole(docs).where("id IS NULL").select("doc")).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +62,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mixture takes it. Repeated rows are taken equally often."""
-    plan = mixed(docs).groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).agg(F.min("copies").cast("int").alias("_copies"))
-    plan = Scratch(spark, "copies").keep(plan.where("_copies > 0"), "plan")
-    taken = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]) & (_mark() == plan["_mark"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    plan = mixed(docs).groupBy("doc_id", "mark").agg(F.min("copies").cast("int").alias("copies"))
+    plan = Scratch(spark, "copies").keep(plan.where("copies > 0"), "plan")
+    rows = _whole(docs)
+    taken = rows.join(plan, F.col("id").eqNullSafe(F.col("doc_id")) & (rows["mark"] == plan["mark"]))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
