@@ -39,16 +39,17 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     v = F.col("value")
     spark = stacked.sparkSession
     columns = spark.createDataFrame([(name, c) for name, df in tables.items() for c in df.columns], "table_name string, column_name string")
-    # The list of columns keeps those of empty tables in the result.
-    profiled = columns.join(per_value, ["table_name", "column_name"], "left")
-    return profiled.groupBy("table_name", "column_name").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.coalesce(F.sum(F.when(v == "", F.col("n"))), F.lit(0)).alias("empties"),
-        F.coalesce(F.sum(F.when((v != "") & v.rlike(WHITESPACE_EDGE), F.col("n"))), F.lit(0)).alias("padded"),
+    profiled = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(v.isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(v == "", F.col("n"))).alias("empties"),
+        F.sum(F.when((v != "") & v.rlike(WHITESPACE_EDGE), F.col("n"))).alias("padded"),
         F.count(v).alias("distinct_values"),
         F.max(F.char_length(v)).cast("int").alias("max_length"),
     )
+    # One row per column by now; the list of columns keeps those of empty tables in the result.
+    counts = ["rows", "nulls", "empties", "padded", "distinct_values"]
+    return columns.join(profiled, ["table_name", "column_name"], "left").na.fill(0, counts).select("table_name", "column_name", *counts, "max_length")
 
 
 def duplicate_ids(df: DataFrame, key: str, name: str = "artistname") -> DataFrame:
