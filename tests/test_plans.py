@@ -7,8 +7,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tracksmith.operators.names import one_edit_pairs
 from tracksmith.plans import audits, deliveries, estimates, labelling, lookups, reports
 
 
@@ -51,6 +53,16 @@ def test_name_normalization_is_arrow_batched(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_similar_names_are_never_collected_on_the_driver(spark):
+    # Made-up names, few enough for Spark to broadcast them if it may.
+    names = spark.range(300).select(F.format_string("singer %03d", "id").alias("name"))
+    pairs = one_edit_pairs(names)
+    # Each number differs in one digit from 9 others per digit: 9 + 9 + 2 within 000 to 299.
+    assert len(pairs.collect()) == 300 * 20 // 2
+    plan = plan_of(pairs)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_top_names_limit_runs_before_the_shuffle(spark):
     plan = plan_of(reports.top_artists_by_year(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan

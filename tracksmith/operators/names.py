@@ -38,35 +38,37 @@ def spelling_variants(artists: DataFrame, tracks: DataFrame) -> DataFrame:
 def one_edit_pairs(names: DataFrame, name: str = "name", min_length: int = 6) -> DataFrame:
     """Unordered pairs of distinct names at Levenshtein distance exactly one.
 
-    Uses deletion neighbourhoods instead of comparing all pairs: two distinct
-    strings are one substitution apart exactly when deleting the same
-    position from both gives the same string, and one insertion apart exactly
-    when the shorter equals the longer with one position deleted. Each name
-    emits its deletions (one per code point), and equi-joins on those keys
-    find every pair. Every candidate found this way is at distance exactly one,
-    so work grows with the name lengths and the number of true pairs.
+    Uses deletion neighbourhoods instead of comparing all pairs: two strings
+    one substitution apart are equal once the same position is deleted from
+    both, and of two strings one insertion apart the shorter equals the longer
+    with one position deleted. Each name emits the hashes of itself and of its
+    deletions (one per code point), one equi-join on those finds every pair,
+    and the distance is checked on the few names that meet there.
+
+    The deletions are many times larger than the names, which Spark's size
+    estimates do not see, so the join is always a merge join: a broadcast
+    would collect them on the driver.
     """
     base = names.select(F.col(name).alias("s")).where(F.char_length("s") >= min_length).distinct()
-    positions = F.sequence(F.lit(1), F.char_length("s"))
-    deletions = base.select(
-        "s",
-        F.explode(positions).alias("pos"),
-    ).select(
-        "s",
-        "pos",
-        F.concat(F.substring("s", F.lit(1), F.col("pos") - 1), F.substring("s", F.col("pos") + 1, F.lit(1 << 30))).alias("key"),
+    pos = F.col("pos")
+    # Position 0 deletes nothing. Deleting any of several equal neighbours gives
+    # the same string, so only the last of them is deleted.
+    last_of_run = F.substring("s", pos, F.lit(1)) != F.substring("s", pos + 1, F.lit(1))
+    deletions = (
+        base.select("s", F.explode(F.sequence(F.lit(0), F.char_length("s"))).alias("pos"))
+        .where((pos == 0) | last_of_run)
+        .select(
+            "s",
+            F.xxhash64(
+                F.concat(F.substring("s", F.lit(1), pos - 1), F.substring("s", pos + 1, F.lit(1 << 30)))
+            ).alias("key"),
+        )
     )
-    # Substitutions: same deletion at the same position from two different names.
-    d1 = deletions.alias("d1")
-    d2 = deletions.alias("d2")
-    subs = d1.join(
-        d2, (F.col("d1.key") == F.col("d2.key")) & (F.col("d1.pos") == F.col("d2.pos")) & (F.col("d1.s") < F.col("d2.s"))
-    ).select(F.col("d1.s").alias("name_a"), F.col("d2.s").alias("name_b"))
-    # Insertions: a name equals a deletion of a name one code point longer.
-    indels = deletions.join(base.withColumnRenamed("s", "short"), F.col("key") == F.col("short")).select(
-        F.least("s", "short").alias("name_a"), F.greatest("s", "short").alias("name_b")
-    )
-    return subs.unionByName(indels).distinct()
+    a, b = deletions.alias("a"), deletions.alias("b")
+    # Every name also meets itself; comparing the names first spares those the distance.
+    one_edit = (F.col("a.s") < F.col("b.s")) & (F.levenshtein("a.s", "b.s") == 1)
+    pairs = a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & one_edit)
+    return pairs.select(F.col("a.s").alias("name_a"), F.col("b.s").alias("name_b")).distinct()
 
 
 def guest_pairs(tracks: DataFrame) -> DataFrame:
