@@ -9,7 +9,7 @@ from tests.conftest import data_dir, normalize_rows
 from tracksmith.plans.streams import stream_lookup_retries
 from tracksmith.sources.tables import read_table
 from tracksmith.streaming.deliveries import file_stream
-from tracksmith.streaming.retries import current_failures, retry_stream
+from tracksmith.streaming.retries import FAILURES, current_failures, retry_stream
 
 SCHEMA = "artistname string, body string, fetched_at timestamp"
 ANSWER = '{"search":[]}'
@@ -42,3 +42,21 @@ def test_arrivals_in_portions_give_the_result_of_one(spark, scratch_dir):
         responses.where(f"pmod(xxhash64(artistname, fetched_at, body), 3) = {part}").coalesce(1).write.mode("append").parquet(os.path.join(scratch_dir, "search_responses.parquet"))
         got = stream_lookup_retries(spark, scratch_dir)
     assert normalize_rows(tuple(r) for r in got.collect()) == want
+
+
+def test_only_failures_are_stored(spark, scratch_dir):
+    rows = [
+        ("Ann", ANSWER, day(0)), ("Ann", ANSWER, day(0)), ("Bob", ANSWER, day(1)), ("Bob", None, None), (None, ANSWER, day(1)),
+        ("Cyd", ANSWER, day(0)), ("Cyd", "busy", day(1)), ("Cyd", "busy", day(1)),
+    ]
+
+    def stored(*rows):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        retry_stream(file_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+        updates = spark.read.schema(f"{FAILURES}, batch_id long").parquet(f"{scratch_dir}/out")
+        return {(r.artistname, r.failed_at, r.status) for r in updates.collect()}, current_failures(spark, f"{scratch_dir}/out").count()
+
+    assert stored(*rows[:5]) == (set(), 0)
+    assert stored(*rows[5:]) == ({("Cyd", day(1), "waiting")}, 1)
+    # Another body of the response is usable: that takes the failure back.
+    assert stored(("Cyd", ANSWER, day(1))) == ({("Cyd", day(1), "waiting"), ("Cyd", day(1), None)}, 0)
