@@ -63,6 +63,12 @@ def test_similar_names_are_never_collected_on_the_driver(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_songs_on_a_single_row_are_left_out_before_distinct_counts(spark):
+    plan = plan_of(audits.song_versions(spark, data_dir("sf0.001")))
+    # Plans are printed from the last step to the first.
+    assert plan.index("Expand") < plan.index("SortMergeJoin LeftSemi") and "Broadcast" not in plan
+
+
 def test_top_names_limit_runs_before_the_shuffle(spark):
     plan = plan_of(reports.top_artists_by_year(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan

@@ -50,6 +50,16 @@ def test_canonical_rows_with_a_hot_id(spark):
     assert out["AR2"].conflict and out["AR2"].artistname is None and out["AR2"].trackid is None
 
 
+def test_song_versions_with_a_hot_song_and_odd_rows(spark):
+    # Made-up tracks: one song on a third of them, repeated rows, and missing ids and texts.
+    rows = [("S0", f"T{i}", f"title {i % 5}", None) for i in range(1000)] + [(f"S{i}", f"U{i}", "t", "a") for i in range(1, 2000)]
+    rows += [("twice", "T", "t", "a")] * 2 + [("half", "T", "t", "a"), ("half", None, "t", "b")] + [(None, "A", "t", "a"), (None, "B", "t", "a")]
+    rows += [("pair", "A", None, "a"), ("pair", "B", None, "b"), ("pair", None, "t", "c"), ("", "A", "t", ""), ("", "B", "t", "")]
+    df = spark.createDataFrame(rows, "songid string, trackid string, songtitle string, artistname string")
+    assert {tuple(r) for r in quality.versions(df).collect()} == {("S0", 1000, 5, 0), ("pair", 2, 1, 3), ("", 2, 1, 1)}
+    assert quality.versions(df.limit(0)).count() == 0
+
+
 def test_upsert_drift_matches_counts_over_the_merged_table(spark):
     from collections import Counter
 

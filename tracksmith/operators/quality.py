song_versions: leave out songs on a single row before counting distinct values

Symptom: the query shuffled 267 MB for a track table of 0.05 GB.
Evidence: three distinct counts make three rows of each track (4,215,348 of 1,407,661) and shuffle them twice, though only 39,858 songs have several tracks.
Fix: a plain count per song finds those on several rows, and only their tracks reach the distinct counts. The tracks of a song are dealt over eight parts for this join, so a very common song isn't left to one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 296 -> 217 s, shuffle 2.75 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.71 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 570 -> 218 MB; at 6 GB of input CPU 1560 -> 664 s, shuffle 16.07 -> 9.71 GB, spill 8.92 -> 0.00 GB, read 2.71 -> 4.27 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 1107 -> 403 MB; with hot keys, at 1 GB of input CPU 296 -> 226 s, shuffle 2.72 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.70 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 570 -> 218 MB.

@@ -162,9 +162,22 @@ def title_mismatches(dated: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+# Parts into which the tracks of each song are dealt, so that those of a very common one don't meet in one task.
+SONG_PARTS = 8
+
+
 def versions(tracks: DataFrame) -> DataFrame:
-    """Songs with two or more distinct track ids, with title and credit variety."""
-    grouped = tracks.where(F.col("songid").isNotNull()).groupBy("songid").agg(
+    """Songs with two or more distinct track ids, with title and credit variety.
+
+    Counting distinct values shuffles each row three times, so songs on a single row are left out before it.
+    """
+    known = tracks.where(F.col("songid").isNotNull())
+    repeated = known.groupBy("songid").agg(F.count("trackid").alias("rows")).where(F.col("rows") >= 2)
+    parts = repeated.select(F.col("songid").alias("__song"), F.explode(F.sequence(F.lit(0), F.lit(SONG_PARTS - 1))).alias("__part"))
+    part = F.pmod(F.xxhash64("trackid"), F.lit(SONG_PARTS))
+    # Spark's size estimate ignores explode(), so it might broadcast more than it knows.
+    candidates = known.join(parts.hint("merge"), (F.col("songid") == F.col("__song")) & (part == F.col("__part")), "left_semi")
+    grouped = candidates.groupBy("songid").agg(
         F.countDistinct("trackid").alias("tracks"),
         F.countDistinct("songtitle").alias("titles"),
         F.countDistinct("artistname").alias("artists"),
