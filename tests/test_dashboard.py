@@ -40,6 +40,20 @@ def test_history_follows_arrival_times_not_line_order(spark):
     ]
 
 
+def test_history_of_stored_rows_that_repeat_differ_or_are_empty(spark):
+    stored = spark.createDataFrame(
+        [("same", "m", None, "Ann")] * 2 + [("differ", "m", "t", "Ann"), ("differ", "m", "t", None), ("empty", None, None, None), (None, "m", "t", "x")],
+        ARTISTS,
+    )
+    lines = ["differ<SEP>m<SEP>t<SEP>Ann", "empty<SEP><SEP><SEP>", "new<SEP>m<SEP>t<SEP>Bob", "new<SEP>m<SEP>t<SEP>Bob"]
+    rows = [(i, "unique_artists.txt", line, f"2024-01-0{i + 1}") for i, line in enumerate(lines)]
+    got = history.record_versions(stored, delivered(spark, rows), "unique_artists").select("key", "version", "field1", "field2", "field3", "field4").collect()
+    assert {tuple(r) for r in got} == {
+        ("same", 1, "same", "m", None, "Ann"), ("differ", 1, None, None, None, None), ("differ", 2, "differ", "m", "t", "Ann"),
+        ("empty", 1, "empty", None, None, None), ("empty", 2, "empty", "", "", ""), ("new", 1, "new", "m", "t", "Bob"),
+    } and len(got) == 6
+
+
 def test_last_versions_equal_the_merged_rows(spark, scratch_dir):
     root = data_dir("odd")
     versions = history.catalog_versions({"unique_tracks": read_table(spark, root, "unique_tracks")}, read_table(spark, root, "delivery_lines"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tracksmith.operators.names import one_edit_pairs
-from tracksmith.plans import audits, deliveries, estimates, labelling, lookups, reports
+from tracksmith.plans import audits, deliveries, estimates, history, labelling, lookups, reports
 
 
 def plan_of(df) -> str:
@@ -63,6 +63,12 @@ def test_similar_names_are_never_collected_on_the_driver(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_record_versions_shuffle_each_key_once(spark):
+    plan = plan_of(history.catalog_history(spark, data_dir("sf0.001")))
+    shuffled = re.findall(r"partial_m(?:in|ax)\(struct\(.*", plan)
+    assert len(shuffled) == 6 and not any(re.search(r"struct\([^)]*\b(artistid|uniqueID)\b", line) for line in shuffled)
+
+
 def test_songs_on_a_single_row_are_left_out_before_distinct_counts(spark):
     plan = plan_of(audits.song_versions(spark, data_dir("sf0.001")))
     # Plans are printed from the last step to the first.
